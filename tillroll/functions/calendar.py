@@ -26,13 +26,16 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def calendar_day(key: str | Column) -> Column:
+    """The date a ``yyyyMMdd`` key names (years 1000-9999), or NULL when it names no real day."""
+    k = _col(key)
+    return F.when(k.between(10000101, 99991231), F.try_to_date(k.cast("string"), "yyyyMMdd"))
+
+
 def day_of_key(key: str | Column, start: str = CALENDAR_START,
                end: str = CALENDAR_END) -> Column:
     """The date a ``yyyyMMdd`` key names, or NULL when it is not a day in [start, end]."""
-    k = _col(key)
-    decoded = F.try_to_date(k.cast("string"), "yyyyMMdd")
-    in_form = k.between(10000101, 99991231)
-    day = F.when(in_form, decoded)
+    day = calendar_day(key)
     return F.when(day.between(F.lit(start).cast("date"), F.lit(end).cast("date")), day)
 
 
