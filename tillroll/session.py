@@ -23,6 +23,7 @@ WAREHOUSE_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
 }
 
 
@@ -64,3 +65,17 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
 
 
 _FALLBACKS: dict[str, str] = {}
+
+
+def work_root(spark: SparkSession) -> str:
+    """Shared folder for tables the jobs write: ``spark.checkpoint.dir``.
+
+    In local mode, where a session often has no checkpoint folder, a fresh
+    temporary folder is installed; on a cluster the setting is required.
+    """
+    fallback = None
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+        fallback = tempfile.mkdtemp(prefix="tillroll-work-")
+    root = _FALLBACKS.get(spark.sparkContext.applicationId)
+    return root.rstrip("/") if root else checkpoint_root(spark, fallback)
