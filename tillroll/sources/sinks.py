@@ -107,18 +107,27 @@ def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_co
     emptied = (touched.select(F.col(touched.columns[0]).alias(partition_col)).distinct()
                .join(kept.select(partition_col).distinct(), partition_col, "left_anti"))
     gone = [r[0] for r in emptied.collect()]
-    if gone:
+    present = [v for v in gone if _partition_exists(spark, path, partition_col, v)]
+    if present:
         if path not in _CREATED:
-            raise ValueError(f"{len(gone)} partitions of {path} became empty; only tables "
+            raise ValueError(f"{len(present)} partitions of {path} became empty; only tables "
                              "created by this process can drop partitions")
-        _drop_partitions(spark, path, partition_col, gone)
+        _drop_partitions(spark, path, partition_col, present)
+
+
+def _partition_path(spark: SparkSession, path: str, column: str, value):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={value}")
+
+
+def _partition_exists(spark: SparkSession, path: str, column: str, value) -> bool:
+    part = _partition_path(spark, path, column, value)
+    return part.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(part)
 
 
 def _drop_partitions(spark: SparkSession, path: str, column: str, values: list) -> None:
-    jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for value in values:
-        part = jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={value}")
+        part = _partition_path(spark, path, column, value)
         part.getFileSystem(conf).delete(part, True)
 
 
