@@ -149,3 +149,34 @@ def test_conflicts_found_by_sweep(spark):
     out = {r.business_key: (r.current_versions, r.overlaps)
            for r in history.version_conflicts(dim, "t", "id").collect()}
     assert out == {"p": (1, 1), "r": (2, 1)}
+
+
+def test_stored_merge_rewrites_only_touched_buckets(spark, small_dir, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tests.conftest import rows_of
+    from tillroll.plans import customers
+    from tillroll.sources.tables import scan_table
+
+    dim = scan_table(spark, small_dir, "dim_customer")
+    feed = scan_table(spark, small_dir, "customer_feed")
+    ids = [r[0] for r in feed.select("customer_id").distinct().orderBy("customer_id")
+           .limit(5).collect()]
+    batch = feed.where(F.col("customer_id").isin(ids))
+    path = os.path.join(scratch, "dim_customer")
+    customers.store_customer_dimension(dim, path)
+    touched = {f"{customers.BUCKET}={r[0]}" for r in
+               batch.select(customers.customer_bucket()).distinct().collect()}
+
+    def files():
+        return {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path)
+                if d.startswith(customers.BUCKET)}
+
+    before = files()
+    merged = rows_of(customers.merge_stored_customer_history(spark, path, batch))
+    assert merged == rows_of(customers.merge_customer_history(dim, batch))
+    after = files()
+    assert {d for d in before if before[d] != after.get(d)} <= touched
+    assert rows_of(customers.merge_stored_customer_history(spark, path, batch)) == merged

@@ -116,14 +116,16 @@ def scd2_history(changes: DataFrame, key: str, ts: str, seq: str, tracked: Seque
 
 
 def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, ts: str, seq: str,
-               tracked: Sequence[str], surrogate: str) -> DataFrame:
+               tracked: Sequence[str], surrogate: str, start_after: int | None = None) -> DataFrame:
     """The dimension after applying ``batch``, rebuilding only touched business keys.
 
     A touched key's existing versions become states at their start (the
     greatest surrogate wins at equal starts); a batch change at the same time
     replaces that state. Rebuilt versions whose (key, start) existed keep
     their surrogate; the others get new keys above the dimension's maximum.
-    Rerunning the same batch leaves the dimension unchanged.
+    Rerunning the same batch leaves the dimension unchanged. ``start_after``
+    (default: the maximum of ``dim``) is the key above which new keys start,
+    for callers that pass only part of a stored dimension.
     """
     touched = batch.select(key).distinct()
     untouched = dim.join(touched, key, "left_anti")
@@ -142,7 +144,7 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, ts: str, seq: str,
         "left").drop("_k", "_f")
     reused = matched.where(F.col("_old").isNotNull()).withColumnRenamed("_old", surrogate)
     fresh = assign_keys(matched.where(F.col("_old").isNull()).drop("_old"), [key, FROM],
-                        surrogate, max_key(dim, surrogate))
+                        surrogate, max_key(dim, surrogate) if start_after is None else start_after)
     columns = dim.columns
     rebuilt = reused.select(*columns).unionByName(fresh.select(*columns))
     return untouched.select(*columns).unionByName(rebuilt)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import history
 from tillroll.operators.conform import clean_text, to_timestamp_ntz
+from tillroll.session import work_root
+from tillroll.sources import sinks
 from tillroll.sources.tables import scan_table, scan_tables
 
 #: Customer attributes whose change starts a new version, in table order.
@@ -25,10 +27,43 @@ def build_customer_history(feed: DataFrame) -> DataFrame:
                                 "customer_key")
 
 
-def merge_customer_history(dim: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_customer_history(dim: DataFrame, batch: DataFrame,
+                           start_after: int | None = None) -> DataFrame:
     """The customer dimension after a batch of changes, rebuilding only touched customers."""
     return history.scd2_merge(dim, batch, "customer_id", "changed_at", "seq", CUSTOMER_TRACKED,
-                              "customer_key")
+                              "customer_key", start_after)
+
+
+#: The stored customer dimension is partitioned by a hash bucket of customer_id, so a merge
+#: reads and rewrites only the buckets its batch touches.
+CUSTOMER_BUCKETS = 64
+BUCKET = "customer_bucket"
+
+
+def customer_bucket(column: str = "customer_id", buckets: int = CUSTOMER_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
+def store_customer_dimension(dim: DataFrame, path: str) -> None:
+    """Write ``dim`` as the stored customer dimension at ``path``, partitioned by bucket."""
+    sinks.write_table(dim.withColumn(BUCKET, customer_bucket()), path, [BUCKET])
+
+
+def merge_stored_customer_history(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+    """Apply ``batch`` to the stored dimension at ``path``, rewriting only touched buckets.
+
+    Only the touched buckets are read (partition pruning on the bucket
+    column) and overwritten; new keys start above the maximum of the whole
+    table. Returns the whole dimension as stored afterwards.
+    """
+    stored = spark.read.parquet(path)
+    touched = batch.select(customer_bucket().alias(BUCKET)).distinct().checkpoint(eager=True)
+    values = [r[0] for r in touched.collect()]
+    in_scope = stored.where(F.col(BUCKET).isin(values)).drop(BUCKET)
+    merged = merge_customer_history(in_scope, batch, history.max_key(stored, "customer_key"))
+    sinks.write_partitions(spark, merged.withColumn(BUCKET, customer_bucket()), path, BUCKET,
+                           touched)
+    return spark.read.parquet(path).drop(BUCKET)
 
 
 def assign_customer_keys(feed: DataFrame, dim: DataFrame) -> DataFrame:
@@ -104,8 +139,9 @@ def run_build_customer_history(spark, folder: str) -> DataFrame:
 
 
 def run_merge_customer_history(spark, folder: str) -> DataFrame:
-    return merge_customer_history(scan_table(spark, folder, "dim_customer"),
-                                  scan_table(spark, folder, "customer_feed"))
+    path = sinks.new_table(work_root(spark), "dim_customer")
+    store_customer_dimension(scan_table(spark, folder, "dim_customer"), path)
+    return merge_stored_customer_history(spark, path, scan_table(spark, folder, "customer_feed"))
 
 
 def run_assign_customer_keys(spark, folder: str) -> DataFrame:
