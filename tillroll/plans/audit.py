@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import schemas
 from tillroll.operators import access, feeds
+from tillroll.session import work_root
+from tillroll.sources import sinks
 from tillroll.sources.tables import scan_table
 
 _FEED_SQL = """
@@ -139,8 +142,43 @@ def run_feed_summary(spark, folder: str) -> DataFrame:
     return feeds.feed_summary(scan_table(spark, folder, "ip_feed_snapshots"))
 
 
+def store_allowlist(spark: SparkSession, snapshots: DataFrame, path: str,
+                    status_path: str) -> DataFrame:
+    """Apply fetched documents to the stored allowlist at ``path`` (partitioned by feed).
+
+    Only feeds whose list a good, newer document replaces are rewritten; a
+    status row per document (ok with its range count, or error with the
+    reason) is appended to ``status_path``. Applying the same documents again
+    leaves the table unchanged. Returns the stored allowlist.
+    """
+    current = sinks.read_table(spark, path, ALLOWLIST) if _exists(spark, path) else None
+    allowlist, status = feeds.refresh_allowlist(snapshots, current)
+    fixed = allowlist.checkpoint(eager=True)
+    if current is None:
+        sinks.write_table(fixed, path, ["feed"])
+    else:
+        changed = fixed.join(current, ["feed", "cidr", "snapshot_id"], "left_anti")
+        touched = changed.select("feed").distinct()
+        sinks.write_partitions(spark, fixed.join(touched, "feed", "left_semi"), path, "feed",
+                               touched)
+    sinks.insert_rows(status, status_path)
+    return sinks.read_table(spark, path, ALLOWLIST)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+#: Stored allowlist columns.
+ALLOWLIST = schemas._schema("feed string, cidr string, snapshot_id bigint, "
+                               "fetched_at timestamp_ntz")
+
+
 def run_refresh_allowlist(spark, folder: str) -> DataFrame:
-    return current_allowlist(scan_table(spark, folder, "ip_feed_snapshots"))
+    root = work_root(spark)
+    return store_allowlist(spark, scan_table(spark, folder, "ip_feed_snapshots"),
+                           sinks.new_table(root, "allowlist"), sinks.new_table(root, "feed_status"))
 
 
 def run_feed_range_changes(spark, folder: str) -> DataFrame:

@@ -183,8 +183,49 @@ def _stored_facts(spark: SparkSession, facts: DataFrame) -> str:
     return path
 
 
+def store_sales_batch(spark: SparkSession, loaded: DataFrame, path: str) -> DataFrame:
+    """Write batch fact rows into the stored fact table at ``path``, partitioned by date_key.
+
+    Only the date partitions the batch touches are rewritten: those of its
+    rows and those that held earlier images of its sale keys. A partition's
+    other rows are kept, so loading the same batch again gives the same table.
+    Returns the stored table.
+    """
+    rows = loaded.select(*SALES_COLUMNS).checkpoint(eager=True)
+    if not _exists(spark, path):
+        sinks.write_table(rows, path, ["date_key"])
+        return sinks.read_table(spark, path, schemas.FACT_SALES)
+    stored = sinks.read_table(spark, path, schemas.FACT_SALES)
+    moved = stored.join(rows.select("sale_key"), "sale_key", "left_semi").select("date_key")
+    touched = rows.select("date_key").unionByName(moved).distinct().checkpoint(eager=True)
+    kept = (stored.join(touched, "date_key", "left_semi")
+            .join(rows.select("sale_key"), "sale_key", "left_anti"))
+    sinks.write_partitions(spark, kept.unionByName(rows), path, "date_key", touched)
+    return sinks.read_table(spark, path, schemas.FACT_SALES)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def sales_quarantine(conformed: DataFrame, unresolved: DataFrame) -> DataFrame:
+    """Rejected landed records and unresolvable lines, each with its reasons as text."""
+    rejected = landing.rejected_rows(conformed).select(
+        "source_file", "record_no", "loaded_at", F.array_join("reasons", ",").alias("reason"))
+    return rejected.unionByName(
+        unresolved.select("source_file", "record_no", "loaded_at", "reason"))
+
+
 def run_load_sales_batch(spark, folder: str) -> DataFrame:
-    return _batch(spark, folder)[2]
+    t = scan_tables(spark, folder, "fact_sales", *_DIMS)
+    conformed = landing.conform_landed_sales(scan_table(spark, folder, "landed_sales"))
+    deduped = landing.dedupe_landed_sales(conformed)
+    loaded, unresolved = load_sales_batch(deduped, t["fact_sales"], t["dim_product"],
+                                          t["dim_customer"], t["dim_store"], t["dim_employee"])
+    root = work_root(spark)
+    sinks.write_table(sales_quarantine(conformed, unresolved), sinks.new_table(root, "quarantine"))
+    return store_sales_batch(spark, loaded, sinks.new_table(root, "fact_sales"))
 
 
 def run_upsert_fact_sales(spark, folder: str) -> DataFrame:
@@ -214,10 +255,25 @@ def run_append_sales_batch(spark, folder: str) -> DataFrame:
     return sinks.read_table(spark, path, schemas.FACT_SALES)
 
 
+def append_returns_batch(spark: SparkSession, rows: DataFrame, quarantine: DataFrame,
+                         path: str, quarantine_path: str) -> DataFrame:
+    """Append return fact rows to the table at ``path`` and the quarantine to its own table.
+
+    The rows are checkpointed first, so the keys written are the keys returned.
+    Returns the appended rows.
+    """
+    fixed = rows.checkpoint(eager=True)
+    sinks.insert_rows(quarantine, quarantine_path)
+    sinks.insert_rows(fixed, path)
+    return fixed
+
+
 def run_load_returns_batch(spark, folder: str) -> DataFrame:
     t = scan_tables(spark, folder, "landed_returns", "fact_sales", "fact_returns", "dim_product",
                     "dim_customer", "dim_store")
-    rows, _ = load_returns_batch(t["landed_returns"], t["fact_sales"], t["dim_product"],
-                                 t["dim_customer"], t["dim_store"],
-                                 history.max_key(t["fact_returns"], "return_key"))
-    return rows
+    rows, quarantine = load_returns_batch(t["landed_returns"], t["fact_sales"], t["dim_product"],
+                                          t["dim_customer"], t["dim_store"],
+                                          history.max_key(t["fact_returns"], "return_key"))
+    root = work_root(spark)
+    return append_returns_batch(spark, rows, quarantine, sinks.new_table(root, "fact_returns"),
+                                sinks.new_table(root, "returns_quarantine"))
