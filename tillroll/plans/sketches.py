@@ -1,6 +1,6 @@
 """Approximate distinct counts, quantiles and heavy hitters over the sales fact.
 
-Sketches merge across partitions (HyperLogLog++ registers, quantile
+Sketches merge across partitions (HyperLogLog sketches, quantile
 summaries), so each map task sends one small sketch per group and no group is
 ever gathered in one place.
 """
@@ -13,19 +13,25 @@ from pyspark.sql import functions as F
 from tillroll.operators.star import MONEY_TOTAL
 from tillroll.sources.tables import scan_table, scan_tables
 
-#: Relative standard deviation of the distinct-count sketch (errors beyond 5 % are
-#: five standard deviations away).
-DISTINCT_RSD = 0.01
+#: Size of the distinct-count sketch as log2 of its registers: 2^14 registers give a
+#: relative standard error of about 0.8 %, so an error beyond 5 % is six standard errors away.
+DISTINCT_LG_K = 14
 
 #: Accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_daily_distinct_customers(sales: DataFrame) -> DataFrame:
-    """Estimated distinct non-guest customers per sale day and store."""
+    """Estimated distinct non-guest customers per sale day and store.
+
+    A HyperLogLog sketch (DataSketches) per group: it holds a short list of
+    hashes while a group is small and switches to registers as it grows, so
+    the many small day-and-store groups cost little memory while a hot store
+    still merges one bounded sketch per map task. NULL customers are skipped.
+    """
     return sales.groupBy("date_key", "store_key").agg(
-        F.approx_count_distinct("customer_key", DISTINCT_RSD).cast("double")
-        .alias("distinct_customers"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", DISTINCT_LG_K)),
+                   F.lit(0)).cast("double").alias("distinct_customers"))
 
 
 def approx_order_value_quantiles(sales: DataFrame, stores: DataFrame) -> DataFrame:
