@@ -179,12 +179,28 @@ def stream_ingest_sales(spark: SparkSession, source: str, checkpoint: str, targe
 
 # Daily sales refresh --------------------------------------------------------------------------
 
+#: The sales facts kept by the daily sales stream are partitioned by sale month: a batch of
+#: changes rewrites the months it touches, a few dozen partitions rather than every day.
+SALE_MONTH = "sale_month"
+
+
+def sale_month(date_key: str = "date_key"):
+    return F.floor(F.col(date_key) / 100).cast("int")
+
+
+def store_sales_facts(facts: DataFrame, path: str) -> None:
+    """Write the sales facts that ``stream_refresh_daily_sales`` keeps, by sale month."""
+    sinks.write_table(facts.withColumn(SALE_MONTH, sale_month()), path, [SALE_MONTH])
+
+
 def stream_refresh_daily_sales(spark: SparkSession, source: str, checkpoint: str,
                                facts_path: str, target: str, dates: DataFrame,
-                               stores: DataFrame, products: DataFrame) -> DataFrame:
+                               stores: DataFrame, products: DataFrame,
+                               files_per_batch: int = 1) -> DataFrame:
     """Keep the stored daily sales current from a stream of sales row changes.
 
-    Per batch, the stored facts of the touched date keys are rewritten: DELETE
+    ``facts_path`` holds the sales facts as written by ``store_sales_facts``.
+    Per batch, the stored facts of the touched months are rewritten: DELETE
     images are removed, INSERT images replace any row of their key. Then the
     touched days of daily sales are rebuilt from the stored facts. Both steps
     are idempotent, and an update's two images may arrive in either order or
@@ -195,9 +211,9 @@ def stream_refresh_daily_sales(spark: SparkSession, source: str, checkpoint: str
 
     def write(batch: DataFrame, epoch: int) -> None:
         changes = batch.checkpoint(eager=True)
-        keys = changes.select("date_key").distinct()
-        stored = (sinks.read_table(spark, facts_path, schemas.FACT_SALES)
-                  .join(F.broadcast(keys), "date_key", "left_semi"))
+        keys = changes.select(sale_month().alias(SALE_MONTH)).distinct()
+        stored = (spark.read.parquet(facts_path)
+                  .join(F.broadcast(keys), SALE_MONTH, "left_semi").select(*cols))
         deletes = changes.where(F.col("action") == "DELETE").select(*cols)
         inserts = changes.where(F.col("action") == "INSERT").select(*cols)
         inserted_keys = inserts.select("sale_key").distinct()
@@ -206,9 +222,10 @@ def stream_refresh_daily_sales(spark: SparkSession, source: str, checkpoint: str
                             "left_anti")
                 .join(inserted_keys, "sale_key", "left_anti"))
         facts = kept.select(*cols).unionByName(inserts.dropDuplicates(["sale_key"]))
-        sinks.write_partitions(spark, facts, facts_path, "date_key", keys)
-        current = sinks.read_table(spark, facts_path, schemas.FACT_SALES)
+        sinks.write_partitions(spark, facts.withColumn(SALE_MONTH, sale_month()), facts_path,
+                               SALE_MONTH, keys)
+        current = spark.read.parquet(facts_path).select(*cols)
         maintenance.refresh_daily_sales(spark, target, current, changes, dates, stores, products)
 
-    drain(file_stream(spark, source, schema), checkpoint, write)
+    drain(file_stream(spark, source, schema, files_per_batch), checkpoint, write)
     return maintenance.read_daily_sales(spark, target)
