@@ -107,6 +107,16 @@ def delete_cancelled_sales(facts: DataFrame, deduped: DataFrame) -> DataFrame:
     return facts.join(cancel, _line_match(facts, cancel), "left_anti").select(*SALES_COLUMNS)
 
 
+DELETE_CANCELLED_SALES_SQL = f"""
+WITH d AS ({landing.DEDUPE_LANDED_SALES_SQL}),
+cancelled AS (SELECT DISTINCT order_id, order_line_number FROM d WHERE op = 'D')
+SELECT f.* FROM fact_sales f
+WHERE NOT EXISTS (SELECT 1 FROM cancelled c
+                  WHERE c.order_id = f.order_id
+                    AND c.order_line_number IS NOT DISTINCT FROM f.order_line_number)
+"""
+
+
 def append_sales_batch(facts: DataFrame, deduped: DataFrame, loaded: DataFrame) -> DataFrame:
     """The fact rows plus the batch's new order lines (landed op I, line not yet stored)."""
     inserts = _lines(deduped.where(F.col("op") == "I"))
