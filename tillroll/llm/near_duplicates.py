@@ -23,6 +23,7 @@ import functools
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.llm.common import connected_components, map_documents, small, staged
@@ -77,14 +78,17 @@ def signature(hashes: np.ndarray) -> bytes:
 
 
 def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    done = [0]
+
     def row(doc_id, text):
         hashes = shingle_set(text, words)
         n = len(hashes)
-        yield (doc_id, n, xxhash.xxh3_128_digest(hashes.tobytes()) if n else None,
+        done[0] += 1
+        yield (TaskContext.get().partitionId() << 40 | done[0], doc_id, n, xxhash.xxh3_128_digest(hashes.tobytes()) if n else None,
                head_overlap(n, percent) if n else 0, signature(hashes),
                hashes[:int(head_size(n, percent))].view(np.int64))
 
-    return map_documents(docs, [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("print", pa.binary()),
+    return map_documents(docs, [("row", pa.int64()), ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("print", pa.binary()),
                                 ("needed", pa.int64()), ("signature", pa.binary()),
                                 ("head", pa.list_(pa.int64()))], row)
 
@@ -205,19 +209,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Two documents are linked if their sets of ``words``-word shingles have a Jaccard
     similarity of at least ``percent`` in a hundred; component_id is the smallest id that
     links lead to. Texts of fewer words are one shingle. Null and empty texts have none and
-    stand alone. Rows that repeat an id get the same answer each.
+    stand alone. Of rows that share an id but not the shingles, one is compared with others.
     """
     described = staged(_described(docs, words, percent), "described")
-    classes = staged(described.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("first")),
-                     "classes")
-    sets = described.join(classes, (described["print"] == classes["print"]) & (F.col("doc_id") == F.col("first")),
-                          "left_semi").dropDuplicates(["doc_id"])
+    classes = staged(described.where("print is not null").groupBy("print")
+                     .agg(F.min(F.struct("doc_id", "row")).alias("first"))
+                     .select("print", F.col("first.doc_id").alias("first"), "first.row"), "classes")
+    compared = small(staged(classes.groupBy("first").agg(F.min("row").alias("row")).select("row"), "compared"))
+    sets = described.join(compared, "row", "left_semi")
     prefixes = staged(_prefixes(sets), "prefixes")
     wanted = small(prefixes.select("doc_id"))
     full = staged(map_documents(docs.select("doc_id", "text").join(wanted, "doc_id"),
                                 [("doc_id", pa.int64()), ("hashes", pa.binary())],
-                                lambda doc_id, text: [(doc_id, shingle_set(text, words).tobytes())])
-                  .dropDuplicates(["doc_id"]), "sets")
+                                lambda doc_id, text: [(doc_id, shingle_set(text, words).tobytes())]), "sets")
 
     links = groups = None
     for turn, every in enumerate((False, False, True)):
@@ -227,7 +231,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         links = found if links is None else links.union(found)
         groups = staged(connected_components(links), "groups")
 
-    members = (described.select("doc_id", "n_shingles", "print").join(classes, "print", "left")
+    members = (described.select("doc_id", "n_shingles", "print").join(classes.select("print", "first"), "print", "left")
                .join(groups, F.col("first") == F.col("node"), "left"))
     return members.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
 
