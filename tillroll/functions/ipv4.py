@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PART = r"([0-9]{1,3})"
-ADDRESS_PATTERN = rf"^{_PART}\.{_PART}\.{_PART}\.{_PART}$"
-RANGE_PATTERN = rf"^{_PART}\.{_PART}\.{_PART}\.{_PART}/([0-9]{{1,2}})$"
+ADDRESS_PATTERN = rf"^{_PART}\.{_PART}\.{_PART}\.{_PART}\z"
+RANGE_PATTERN = rf"^{_PART}\.{_PART}\.{_PART}\.{_PART}/([0-9]{{1,2}})\z"
 
 
 def _value(c: Column, pattern: str) -> Column:

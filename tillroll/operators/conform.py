@@ -12,7 +12,7 @@ Rules:
 * ``length`` - text longer than its declared length;
 * ``cast`` - a value that is not of its type (op not I/U/D, integers that are
   not a sign and digits fitting ``bigint``, times that are no real
-  ``yyyy-MM-dd HH:mm:ss``, money that is not a sign, digits and an optional
+  ``yyyy-MM-dd HH:mm:ss``, days that are no real ``yyyy-MM-dd``, money that is not a sign, digits and an optional
   fraction);
 * ``precision`` - money that, rounded half up to cents, has more integer
   digits than its type allows.
@@ -63,6 +63,7 @@ class LandedSpec:
     lengths: dict[str, int]
     integers: Sequence[str] = ()
     times: Sequence[str] = ()
+    days: Sequence[str] = ()
     money: dict[str, int] = field(default_factory=dict)
     codes: dict[str, Sequence[str]] = field(default_factory=dict)
     order: Sequence[str] = ()
@@ -84,6 +85,17 @@ LANDED_SALES = LandedSpec(
            "gross_amount", "net_amount", "payment_method"],
 )
 
+#: Landed staff records.
+LANDED_EMPLOYEES = LandedSpec(
+    text=["employee_id", "first_name", "last_name", "email", "job_role", "store_id"],
+    required=["employee_id"],
+    lengths={"employee_id": 50, "first_name": 100, "last_name": 100, "email": 255, "job_role": 100,
+             "store_id": 50},
+    days=["hire_date", "term_date"],
+    order=["employee_id", "first_name", "last_name", "email", "job_role", "store_id", "hire_date",
+           "term_date"],
+)
+
 
 def conform(df: DataFrame, spec: LandedSpec, keep: Sequence[str]) -> DataFrame:
     """Typed columns of ``spec.order`` plus ``accepted`` and ``reasons``.
@@ -108,6 +120,10 @@ def conform(df: DataFrame, spec: LandedSpec, keep: Sequence[str]) -> DataFrame:
             value = to_timestamp_ntz(raw)
             typed[name] = value
             problem = F.when(raw.isNotNull() & value.isNull(), "cast")
+        elif name in spec.days:
+            value = F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), to_timestamp_ntz(raw, "yyyy-MM-dd").cast("date"))
+            typed[name] = value
+            problem = F.when(raw.isNotNull() & value.isNull(), "cast")
         else:
             value = raw
             if name in spec.codes:

@@ -1,7 +1,7 @@
 """IP range feeds: extract, clean and summarise range lists from fetched documents.
 
 A feed document is JSON whose ``actions`` array lists CIDR strings. Every
-step is a column expression over the snapshot table (``from_json``, array
+step is a column expression over the snapshot table (``try_parse_json``, array
 filters, ``array_distinct``, ``array_sort``), so any number of landed
 documents is processed in one projection.
 """
@@ -10,19 +10,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillroll.operators.latest import latest_per_key
 
-_PAYLOAD = StructType([StructField("actions", ArrayType(StringType()))])
+
+def _array(payload: Column, field: str) -> Column:
+    """The array ``field`` of a payload that is one complete JSON object, otherwise NULL.
+
+    Brackets around the payload make text before or after the object a parse
+    error or a second element.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    objects = F.try_variant_get(whole, "$", "array<variant>")
+    return F.when(F.size(objects) == 1,
+                  F.try_variant_get(F.get(objects, F.lit(0)), f"$.{field}", "array<variant>"))
 
 
 def feed_entries(payload: Column, field: str = "actions") -> Column:
     """String elements of the payload's top-level ``field`` array; empty when absent or broken."""
-    schema = StructType([StructField(field, ArrayType(StringType()))])
-    parsed = F.from_json(payload, schema, {"mode": "PERMISSIVE"})
-    items = F.coalesce(parsed[field], F.array().cast("array<string>"))
-    return F.filter(items, lambda x: x.isNotNull())
+    strings = F.filter(_array(payload, field), lambda x: F.schema_of_variant(x) == "STRING")
+    return F.coalesce(F.transform(strings, lambda x: F.variant_get(x, "$", "string")),
+                      F.array().cast("array<string>"))
 
 
 def ipv4_ranges(entries: Column) -> Column:
@@ -51,13 +59,12 @@ def feed_summary(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_status(snapshots: DataFrame) -> DataFrame:
     """Per document: ``ok`` with its range count, or ``error`` with the reason."""
-    parsed = F.from_json(F.col("payload"), _PAYLOAD, {"mode": "PERMISSIVE"})
     entries = feed_entries(F.col("payload"))
     ranges = ipv4_ranges(entries)
     reason = (F.when(F.col("http_status") != 200,
                      F.concat(F.lit("http status "), F.col("http_status").cast("string")))
               .when(F.col("payload").isNull(), "empty payload")
-              .when(parsed.isNull() | parsed["actions"].isNull(), "no actions array")
+              .when(_array(F.col("payload"), "actions").isNull(), "no actions array")
               .when(F.size(entries) == 0, "empty actions")
               .when(F.size(ranges) == 0, "no ipv4 ranges"))
     return snapshots.select(

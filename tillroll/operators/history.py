@@ -116,7 +116,8 @@ def scd2_history(changes: DataFrame, key: str, ts: str, seq: str, tracked: Seque
 
 
 def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, ts: str, seq: str,
-               tracked: Sequence[str], surrogate: str, start_after: int | None = None) -> DataFrame:
+               tracked: Sequence[str], surrogate: str, start_after: int | None = None,
+               past_changes: DataFrame | None = None) -> DataFrame:
     """The dimension after applying ``batch``, rebuilding only touched business keys.
 
     A touched key's existing versions become states at their start (the
@@ -126,13 +127,20 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, ts: str, seq: str,
     Rerunning the same batch leaves the dimension unchanged. ``start_after``
     (default: the maximum of ``dim``) is the key above which new keys start,
     for callers that pass only part of a stored dimension.
+
+    Versions leave out states that repeat the one before, so a late change
+    between two equal states needs ``past_changes``, the changes applied
+    earlier: with them the result equals a build from all changes.
     """
     touched = batch.select(key).distinct()
     untouched = dim.join(touched, key, "left_anti")
     old = dim.join(touched, key, "left_semi")
     old_states = old.select(key, F.col(FROM).alias(ts), F.lit(0).alias("_prio"),
                             F.col(surrogate).alias("_rank"), *tracked)
-    new_states = (latest_states(batch.select(key, ts, seq, *tracked), key, ts, seq)
+    changes = batch.select(key, ts, seq, *tracked)
+    if past_changes is not None:
+        changes = changes.unionByName(past_changes.select(*changes.columns).join(touched, key, "left_semi"))
+    new_states = (latest_states(changes, key, ts, seq)
                   .select(key, ts, F.lit(1).alias("_prio"), F.col(seq).alias("_rank"),
                           *tracked))
     states = latest_per_key(old_states.unionByName(new_states), [key, ts], ["_prio", "_rank"])

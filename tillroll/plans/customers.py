@@ -28,10 +28,11 @@ def build_customer_history(feed: DataFrame) -> DataFrame:
 
 
 def merge_customer_history(dim: DataFrame, batch: DataFrame,
-                           start_after: int | None = None) -> DataFrame:
+                           start_after: int | None = None,
+                           past_changes: DataFrame | None = None) -> DataFrame:
     """The customer dimension after a batch of changes, rebuilding only touched customers."""
     return history.scd2_merge(dim, batch, "customer_id", "changed_at", "seq", CUSTOMER_TRACKED,
-                              "customer_key", start_after)
+                              "customer_key", start_after, past_changes)
 
 
 #: The stored customer dimension is partitioned by a hash bucket of customer_id, so a merge

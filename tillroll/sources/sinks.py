@@ -7,9 +7,8 @@ change is computed as a DataFrame and written back whole (or per partition):
   session's checkpoint folder) before overwriting, so a table can be
   rewritten from itself and a lost executor recomputes from the checkpoint.
 * ``write_partitions`` overwrites only the partitions present in the new rows
-  (dynamic partition overwrite) and removes partitions that became empty.
-* Folders are removed only when this process created them (``new_table``);
-  a path handed in from outside is never deleted.
+  (dynamic partition overwrite); partitions that became empty are overwritten
+  with no rows, so nothing depends on which process wrote the table.
 """
 
 from __future__ import annotations
@@ -21,14 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_CREATED: set[str] = set()
-
 
 def new_table(root: str, name: str) -> str:
-    """A fresh table folder under ``root`` that this process owns."""
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    _CREATED.add(path)
-    return path
+    """A path for a new table under ``root``."""
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def _by_partition(df: DataFrame, parts: list[str]) -> DataFrame:
@@ -98,7 +93,7 @@ def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_co
     """Rewrite the partitions in ``touched`` (one column of partition values) from ``df``.
 
     Partitions present in ``df`` are overwritten; touched partitions that
-    ``df`` leaves empty are removed (only in tables this process created).
+    ``df`` leaves empty are overwritten with no rows.
     """
     kept = df.checkpoint(eager=True)
     (_by_partition(kept, [partition_col]).write.mode("overwrite")
@@ -107,12 +102,10 @@ def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_co
     emptied = (touched.select(F.col(touched.columns[0]).alias(partition_col)).distinct()
                .join(kept.select(partition_col).distinct(), partition_col, "left_anti"))
     gone = [r[0] for r in emptied.collect()]
-    present = [v for v in gone if _partition_exists(spark, path, partition_col, v)]
-    if present:
-        if path not in _CREATED:
-            raise ValueError(f"{len(present)} partitions of {path} became empty; only tables "
-                             "created by this process can drop partitions")
-        _drop_partitions(spark, path, partition_col, present)
+    nothing = spark.createDataFrame([], kept.drop(partition_col).schema)
+    for value in gone:
+        if _partition_exists(spark, path, partition_col, value):
+            nothing.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
 
 
 def _partition_path(spark: SparkSession, path: str, column: str, value):
@@ -124,13 +117,6 @@ def _partition_exists(spark: SparkSession, path: str, column: str, value) -> boo
     return part.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(part)
 
 
-def _drop_partitions(spark: SparkSession, path: str, column: str, values: list) -> None:
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for value in values:
-        part = _partition_path(spark, path, column, value)
-        part.getFileSystem(conf).delete(part, True)
-
-
 def register_table(spark: SparkSession, database: str, name: str, path: str,
                    database_root: str) -> str:
     """Register the Parquet folder at ``path`` as ``database.name`` in the session catalog."""

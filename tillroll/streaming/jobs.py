@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillroll import schemas
 from tillroll.operators import access, feeds
@@ -113,16 +113,25 @@ def stream_customer_history(spark: SparkSession, source: str, checkpoint: str,
     """The versioned customer dimension, merged batch by batch from the change feed.
 
     Each batch rebuilds only the customers it touches (late changes restate
-    their customer's versions); surviving versions keep their keys.
+    their customer's versions); surviving versions keep their keys. All changes
+    are kept by batch beside the dimension, because a late change can bring back
+    a state that the versions had absorbed.
     """
     schema = spark.read.parquet(source).schema
+    changes_path = f"{target}_changes"
+    stored = StructType([*schema.fields, StructField("batch_id", IntegerType())])
 
     def write(batch: DataFrame, epoch: int) -> None:
         if _exists(spark, target):
             dim = sinks.read_table(spark, target, schemas.DIM_CUSTOMER)
         else:
             dim = spark.createDataFrame([], schemas.DIM_CUSTOMER)
-        sinks.replace_table(customers.merge_customer_history(dim, batch), target)
+        past = (spark.read.schema(stored).parquet(changes_path).where(F.col("batch_id") < epoch)
+                if _exists(spark, changes_path) else None)
+        merged = customers.merge_customer_history(dim, batch, past_changes=past)
+        sinks.write_partitions(spark, batch.withColumn("batch_id", F.lit(epoch)), changes_path,
+                               "batch_id", spark.range(1).select(F.lit(epoch)))
+        sinks.replace_table(merged, target)
 
     drain(file_stream(spark, source, schema), checkpoint, write)
     return sinks.read_table(spark, target, schemas.DIM_CUSTOMER)
@@ -146,6 +155,9 @@ def stream_ingest_sales(spark: SparkSession, source: str, checkpoint: str, targe
     own output.
     """
     schema = spark.read.parquet(source).schema
+    landed = conform(spark.createDataFrame([], schema), LANDED_SALES,
+                     ["source_file", "record_no", "loaded_at"]).select(*LANDED_COLUMNS).schema
+    stored = StructType([*landed.fields, StructField("batch_id", IntegerType())])
     history_path = f"{target}_accepted"
     delay = F.expr(f"INTERVAL {delay_hours} HOURS")
 
@@ -157,7 +169,7 @@ def stream_ingest_sales(spark: SparkSession, source: str, checkpoint: str, targe
         earliest = accepted.agg(F.min("loaded_at")).first()[0]
         earlier = accepted
         if earliest is not None and _exists(spark, history_path):
-            past = (spark.read.parquet(history_path)
+            past = (spark.read.schema(stored).parquet(history_path)
                     .where((F.col("batch_id") < epoch)
                            & (F.col("loaded_at") >= F.lit(earliest) - delay))
                     .select(*LANDED_COLUMNS))
@@ -174,7 +186,7 @@ def stream_ingest_sales(spark: SparkSession, source: str, checkpoint: str, targe
                                    "batch_id", spark.range(1).select(F.lit(epoch)))
 
     drain(file_stream(spark, source, schema), checkpoint, write)
-    return spark.read.parquet(target).select(*LANDED_COLUMNS)
+    return spark.read.schema(stored).parquet(target).select(*LANDED_COLUMNS)
 
 
 # Daily sales refresh --------------------------------------------------------------------------
@@ -212,8 +224,9 @@ def stream_refresh_daily_sales(spark: SparkSession, source: str, checkpoint: str
     def write(batch: DataFrame, epoch: int) -> None:
         changes = batch.checkpoint(eager=True)
         keys = changes.select(sale_month().alias(SALE_MONTH)).distinct()
-        stored = (spark.read.parquet(facts_path)
-                  .join(F.broadcast(keys), SALE_MONTH, "left_semi").select(*cols))
+        # At most one value per calendar month; as literals they prune the partitions read.
+        months = F.col(SALE_MONTH).isin([r[0] for r in keys.collect()])
+        stored = spark.read.parquet(facts_path).where(months).select(*cols)
         deletes = changes.where(F.col("action") == "DELETE").select(*cols)
         inserts = changes.where(F.col("action") == "INSERT").select(*cols)
         inserted_keys = inserts.select("sale_key").distinct()
@@ -224,7 +237,7 @@ def stream_refresh_daily_sales(spark: SparkSession, source: str, checkpoint: str
         facts = kept.select(*cols).unionByName(inserts.dropDuplicates(["sale_key"]))
         sinks.write_partitions(spark, facts.withColumn(SALE_MONTH, sale_month()), facts_path,
                                SALE_MONTH, keys)
-        current = spark.read.parquet(facts_path).select(*cols)
+        current = spark.read.parquet(facts_path).where(months).select(*cols)
         maintenance.refresh_daily_sales(spark, target, current, changes, dates, stores, products)
 
     drain(file_stream(spark, source, schema, files_per_batch), checkpoint, write)
