@@ -6,10 +6,15 @@ as it was.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
+from decimal import Decimal
 
 from tests.conftest import rows_of
+from tillroll import schemas
 from tillroll.plans import audit, landing, loads
+from tillroll.sources import landing as landing_files
 from tillroll.sources.tables import scan_table, scan_tables
 
 
@@ -30,19 +35,88 @@ def test_sales_batch_stored_by_day_and_rerun_is_harmless(spark, small_dir, scrat
     assert quarantine.count() >= rejected
 
 
-def test_returns_appended_with_quarantine(spark, small_dir, scratch):
-    t = scan_tables(spark, small_dir, "landed_returns", "fact_sales", "dim_product",
+def test_returns_are_appended_once(spark, small_dir, scratch):
+    t = scan_tables(spark, small_dir, "landed_returns", "fact_sales", "fact_returns", "dim_product",
                     "dim_customer", "dim_store")
-    rows, quarantine = loads.load_returns_batch(t["landed_returns"], t["fact_sales"],
-                                                t["dim_product"], t["dim_customer"],
-                                                t["dim_store"], 1000)
-    path, qpath = os.path.join(scratch, "returns"), os.path.join(scratch, "quarantine")
-    out = loads.append_returns_batch(spark, rows, quarantine, path, qpath)
-    assert rows_of(spark.read.parquet(path)) == rows_of(out)
+    path = os.path.join(scratch, "returns")
+    t["fact_returns"].write.parquet(path)
+    before = t["fact_returns"].count()
+
+    def load(start_after):
+        rows, rejected = loads.load_returns_batch(t["landed_returns"], t["fact_sales"], t["dim_product"],
+                                                  t["dim_customer"], t["dim_store"], start_after)
+        return rows_of(loads.append_returns(spark, rows, rejected, path, ["return_id"]))
+
+    first = load(10**6)
+    assert load(2 * 10**6) == first
+    assert spark.read.parquet(path).count() == before + sum(first.values())
+    keys = [r[1] for r in first]
+    assert len(keys) == len(set(keys)) and min(keys) > 10**6
     ids = t["landed_returns"].select("return_id").distinct().count()
-    assert out.count() + spark.read.parquet(qpath).select("return_id").distinct().count() == ids
-    keys = [r[0] for r in out.select("return_key").collect()]
-    assert len(keys) == len(set(keys)) and min(keys) > 1000
+    assert len(keys) + spark.read.parquet(f"{path}_quarantine").select("return_id").distinct().count() == ids
+
+
+def _sale(key, order, line, day, net="1.00"):
+    return (key, order, line, day, None, 1, 1, None, 1, None, None, None, None, Decimal(net), None,
+            dt.datetime(2025, 1, 1))
+
+
+def test_upsert_replaces_lines_and_leaves_other_months_alone(spark):
+    facts = spark.createDataFrame(
+        [_sale(1, "A", 1, 20250105), _sale(1, "A", 1, 20250105), _sale(2, "A", None, 20250106),
+         _sale(3, "B", 1, 20250210), _sale(4, "C", 1, 20250310), _sale(4, "C", 1, 20250310)], schemas.FACT_SALES)
+    path = loads.store_by_month(spark, facts)
+    untouched = sorted(os.listdir(f"{path}/sale_month=202503"))
+    deduped = spark.createDataFrame([("A", None, "D"), ("A", 1, "U"), ("D", 1, "I")],
+                                    "order_id string, order_line_number bigint, op string")
+    loaded = spark.createDataFrame([_sale(1, "A", 1, 20250401, "9.00"), _sale(9, "D", 1, 20250211)],
+                                   schemas.FACT_SALES)
+    for _ in range(2):
+        after = loads.upsert_sales(spark, path, deduped, loaded)
+        assert sorted((r.sale_key, r.order_id, r.date_key) for r in after.collect()) == [
+            (1, "A", 20250401), (3, "B", 20250210), (4, "C", 20250310), (4, "C", 20250310), (9, "D", 20250211)]
+    assert sorted(os.listdir(f"{path}/sale_month=202503")) == untouched
+    new = loads.new_order_lines(after, deduped, loaded)
+    assert new.count() == 0
+    assert [r.sale_key for r in loads.new_order_lines(facts, deduped, loaded).collect()] == [9]
+
+
+def test_return_slips_are_checked_item_by_item(spark, small_dir):
+    """The slips are made up for the test."""
+    t = scan_tables(spark, small_dir, "fact_sales", "dim_product", "dim_customer", "dim_store")
+    sku = t["dim_product"].where("is_current").first().sku
+    item = {"sku": sku, "quantity": 1, "refund_amount": "2.005", "condition": " OPENED "}
+
+    def slip(name, items=None, **more):
+        return json.dumps({"slip_id": name, "op": "I", "return_date": "2025-03-01", "items": items} | more)
+
+    bodies = [slip("one", [item, item]), slip("two", [item]), slip("two", [item], op="D"),
+              slip("three", [item | {"quantity": 1.5}, item | {"sku": "none"}, item | {"refund_amount": "x"}]),
+              slip("four"), "[" + slip("five", [item]) + "]", slip("six", [item]) + " x", slip("seven", [item])[:-3],
+              slip(" ", [item]), slip("eight", [item], return_date="2025-02-30"), slip("nine", [item], op="X"),
+              slip("ten", "text"), None, ""]
+    slips = spark.createDataFrame([(n, "f", dt.datetime(2025, 3, 2), b) for n, b in enumerate(bodies)],
+                                  "record_no bigint, source_file string, loaded_at timestamp_ntz, body string")
+    rows, rejected = loads.load_return_slips(slips, t["fact_sales"], t["dim_product"], t["dim_customer"],
+                                             t["dim_store"])
+    assert sorted((r.slip_id, r.item_no, r.quantity, str(r.refund_amount), r.condition, r.date_key)
+                  for r in rows.collect()) == [("one", n, 1, "2.01", "OPENED", 20250301) for n in (1, 2)]
+    assert sorted((r.record_no, r.item_no or 0, r.reason) for r in rejected.collect()) == [
+        (3, 1, "cast:quantity"), (3, 2, "unresolved:product"), (3, 3, "cast:refund_amount"),
+        (5, 0, "malformed:body"), (6, 0, "malformed:body"), (7, 0, "malformed:body"), (8, 0, "null:slip_id"),
+        (9, 0, "cast:return_date"), (10, 0, "cast:op"), (11, 0, "malformed:items"), (12, 0, "malformed:body"),
+        (13, 0, "malformed:body")]
+
+
+def test_raw_files_keep_quotes_backslashes_and_broken_lines(spark, scratch):
+    """The lines are made up for the test."""
+    os.mkdir(f"{scratch}/in")
+    with open(f"{scratch}/in/a.csv", "w", encoding="utf-8") as f:
+        f.write('x,y\n"say ""hi""","end\\"\n"",\n"a","b","c"\n"open,1\n')
+    rows = landing_files.land_files(spark, f"{scratch}/in", f"{scratch}/raw", ["x", "y"], "2025-01-01 00:00:00")
+    assert {(r.source_file, r.x, r.y, r.corrupt_record) for r in rows.collect()} == {
+        ("a.csv", 'say "hi"', "end\\", None), ("a.csv", "", None, None),
+        ("a.csv", None, None, '"a","b","c"'), ("a.csv", None, None, '"open,1')}
 
 
 def test_allowlist_table_replaced_per_feed(spark, small_dir, scratch):

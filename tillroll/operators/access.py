@@ -28,6 +28,12 @@ LAYERS = ("RAW", "STAGING", "ANALYTICS", "SERVE")
 #: Table write privileges.
 WRITE = ("INSERT", "UPDATE", "DELETE", "TRUNCATE")
 
+#: Privileges on a layer's objects.
+PRIVILEGES = ("SELECT", *WRITE, "CREATE")
+
+#: Roles of the warehouse.
+ROLES = ("ANALYST", "DATA_SCIENTIST", "ENGINEER", "LOADER", "ADMIN", "WAREHOUSE_USER", "SYSADMIN")
+
 #: Role inheritance as (role, role it is granted to): the grantee holds the role's privileges.
 ROLE_EDGES = [
     ("ANALYST", "DATA_SCIENTIST"),
@@ -80,6 +86,24 @@ def access_audit(log: DataFrame, grants: DataFrame) -> DataFrame:
                          F.coalesce(F.col("_granted"), F.lit(False)).alias("permitted"))
 
 
+def effective_privileges(log: DataFrame, grants: DataFrame) -> DataFrame:
+    """The role by layer by privilege matrix, with the use that the access log records.
+
+    Every combination of ``ROLES``, ``LAYERS`` and ``PRIVILEGES`` has a row, used or not.
+    Requests are distinct events; text is compared exactly.
+    """
+    spark = log.sparkSession
+    matrix = spark.createDataFrame([(r, layer, p) for r in ROLES for layer in LAYERS for p in PRIVILEGES],
+                                   "role string, layer string, privilege string")
+    cell = ["role", "layer", "privilege"]
+    use = log.groupBy(*cell).agg(F.countDistinct("event_id").alias("requests"),
+                                 F.max("ts").alias("last_request"))
+    held = grants.select(*cell).distinct().withColumn("_held", F.lit(True))
+    return (matrix.join(held, cell, "left").join(use, cell, "left")
+            .select(*cell, F.coalesce("_held", F.lit(False)).alias("permitted"),
+                    F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"), "last_request"))
+
+
 def parsed_ranges(allowlist: DataFrame) -> DataFrame:
     """Distinct well-formed ranges as (bits, prefix value)."""
     bits = range_bits(F.col("cidr"))

@@ -12,7 +12,7 @@ Rules:
 * ``length`` - text longer than its declared length;
 * ``cast`` - a value that is not of its type (op not I/U/D, integers that are
   not a sign and digits fitting ``bigint``, times that are no real
-  ``yyyy-MM-dd HH:mm:ss``, days that are no real ``yyyy-MM-dd``, money that is not a sign, digits and an optional
+  ``yyyy-MM-dd HH:mm:ss``, days that are no real ``yyyy-MM-dd``, flags other than true or false, money that is not a sign, digits and an optional
   fraction);
 * ``precision`` - money that, rounded half up to cents, has more integer
   digits than its type allows.
@@ -64,6 +64,7 @@ class LandedSpec:
     integers: Sequence[str] = ()
     times: Sequence[str] = ()
     days: Sequence[str] = ()
+    flags: Sequence[str] = ()
     money: dict[str, int] = field(default_factory=dict)
     codes: dict[str, Sequence[str]] = field(default_factory=dict)
     order: Sequence[str] = ()
@@ -96,6 +97,31 @@ LANDED_EMPLOYEES = LandedSpec(
            "term_date"],
 )
 
+#: Customer change records.
+CUSTOMER_FEED = LandedSpec(
+    text=["customer_id", "first_name", "last_name", "email", "phone", "segment", "loyalty_tier",
+          "address_line_1", "address_line_2", "city", "state", "postal_code", "country"],
+    required=["customer_id"],
+    lengths={"customer_id": 50, "first_name": 100, "last_name": 100, "email": 255, "phone": 50,
+             "segment": 50, "loyalty_tier": 20, "address_line_1": 255, "address_line_2": 255,
+             "city": 100, "state": 50, "postal_code": 20, "country": 50},
+    order=["customer_id", "first_name", "last_name", "email", "phone", "segment", "loyalty_tier",
+           "address_line_1", "address_line_2", "city", "state", "postal_code", "country"],
+)
+
+#: Landed product records.
+LANDED_PRODUCTS = LandedSpec(
+    text=["sku", "product_name", "category", "subcategory", "brand", "model_number"],
+    required=["sku"],
+    lengths={"sku": 50, "product_name": 255, "category": 100, "subcategory": 100, "brand": 100,
+             "model_number": 100},
+    money={"unit_cost": 12, "list_price": 12},
+    flags=["is_active"],
+    days=["launch_date"],
+    order=["sku", "product_name", "category", "subcategory", "brand", "model_number", "unit_cost",
+           "list_price", "is_active", "launch_date"],
+)
+
 
 def conform(df: DataFrame, spec: LandedSpec, keep: Sequence[str]) -> DataFrame:
     """Typed columns of ``spec.order`` plus ``accepted`` and ``reasons``.
@@ -120,6 +146,10 @@ def conform(df: DataFrame, spec: LandedSpec, keep: Sequence[str]) -> DataFrame:
             value = to_timestamp_ntz(raw)
             typed[name] = value
             problem = F.when(raw.isNotNull() & value.isNull(), "cast")
+        elif name in spec.flags:
+            value = F.when(F.lower(raw).isin("true", "false"), F.lower(raw) == "true")
+            typed[name] = value
+            problem = F.when(raw.isNotNull() & value.isNull(), "cast")
         elif name in spec.days:
             value = F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), to_timestamp_ntz(raw, "yyyy-MM-dd").cast("date"))
             typed[name] = value

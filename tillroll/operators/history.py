@@ -115,6 +115,22 @@ def scd2_history(changes: DataFrame, key: str, ts: str, seq: str, tracked: Seque
     return keyed.select(surrogate, key, *tracked, FROM, TO, CURRENT)
 
 
+def reuse_keys(versions: DataFrame, existing: DataFrame, key: str, surrogate: str,
+               start_after: int) -> DataFrame:
+    """Add ``surrogate``: that of the existing version with the same start, else a new key.
+
+    Of repeated existing versions the greatest key counts; new keys start above ``start_after``.
+    """
+    known = (existing.groupBy(key, FROM).agg(F.max(surrogate).alias("_old"))
+             .withColumnRenamed(key, "_k").withColumnRenamed(FROM, "_f"))
+    matched = versions.join(known, (versions[key] == known["_k"])
+                            & versions[FROM].eqNullSafe(known["_f"]), "left").drop("_k", "_f")
+    reused = matched.where(F.col("_old").isNotNull()).withColumnRenamed("_old", surrogate)
+    fresh = assign_keys(matched.where(F.col("_old").isNull()).drop("_old"), [key, FROM], surrogate,
+                        start_after)
+    return reused.unionByName(fresh)
+
+
 def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, ts: str, seq: str,
                tracked: Sequence[str], surrogate: str, start_after: int | None = None,
                past_changes: DataFrame | None = None) -> DataFrame:
@@ -145,17 +161,9 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, ts: str, seq: str,
                           *tracked))
     states = latest_per_key(old_states.unionByName(new_states), [key, ts], ["_prio", "_rank"])
     versions = collapse_states(states.drop("_prio", "_rank"), key, ts, tracked)
-    kept_keys = (old.groupBy(key, FROM).agg(F.max(surrogate).alias("_old"))
-                 .withColumnRenamed(key, "_k").withColumnRenamed(FROM, "_f"))
-    matched = versions.join(
-        kept_keys, (versions[key] == kept_keys["_k"]) & versions[FROM].eqNullSafe(kept_keys["_f"]),
-        "left").drop("_k", "_f")
-    reused = matched.where(F.col("_old").isNotNull()).withColumnRenamed("_old", surrogate)
-    fresh = assign_keys(matched.where(F.col("_old").isNull()).drop("_old"), [key, FROM],
-                        surrogate, max_key(dim, surrogate) if start_after is None else start_after)
-    columns = dim.columns
-    rebuilt = reused.select(*columns).unionByName(fresh.select(*columns))
-    return untouched.select(*columns).unionByName(rebuilt)
+    rebuilt = reuse_keys(versions, old, key, surrogate,
+                         max_key(dim, surrogate) if start_after is None else start_after)
+    return untouched.select(*dim.columns).unionByName(rebuilt.select(*dim.columns))
 
 
 def scd2_lookup(facts: DataFrame, fact_key: str, fact_ts: str, id_cols: Sequence[str],

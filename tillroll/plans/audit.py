@@ -115,6 +115,24 @@ SELECT l.event_id, l.ts, l.user_name, l.role, l.layer, l.privilege,
 FROM access_log l
 """
 
+EFFECTIVE_PRIVILEGES_SQL = f"""
+WITH RECURSIVE g(role, layer, privilege) AS (VALUES {_grants_values()}),
+e(granted, grantee) AS (VALUES {_edges_values()}),
+h(granted, holder) AS (
+  SELECT DISTINCT role, role FROM g
+  UNION
+  SELECT h.granted, e.grantee FROM h JOIN e ON e.granted = h.holder),
+m AS (SELECT role, layer, privilege
+      FROM (SELECT unnest({list(access.ROLES)}) AS role), (SELECT unnest({list(access.LAYERS)}) AS layer),
+           (SELECT unnest({list(access.PRIVILEGES)}) AS privilege))
+SELECT m.role, m.layer, m.privilege,
+       EXISTS (SELECT 1 FROM h JOIN g ON g.role = h.granted
+               WHERE h.holder = m.role AND g.layer = m.layer AND g.privilege = m.privilege) AS permitted,
+       COUNT(DISTINCT l.event_id) AS requests, MAX(l.ts) AS last_request
+FROM m LEFT JOIN access_log l ON l.role = m.role AND l.layer = m.layer AND l.privilege = m.privilege
+GROUP BY m.role, m.layer, m.privilege
+"""
+
 ACCESS_SESSIONS_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM access_log),
 g AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY user_name ORDER BY ts) IS NULL
@@ -199,6 +217,10 @@ def run_access_audit(spark, folder: str) -> DataFrame:
                                access.effective_grants(spark))
 
 
+def run_effective_privileges(spark, folder: str) -> DataFrame:
+    return access.effective_privileges(scan_table(spark, folder, "access_log"), access.effective_grants(spark))
+
+
 def run_access_sessions(spark, folder: str) -> DataFrame:
     events = scan_table(spark, folder, "access_log").dropDuplicates(["event_id"])
     return access.sessions(events)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import schemas
 from tillroll.operators import history
-from tillroll.operators.conform import clean_text, to_timestamp_ntz
+from tillroll.operators.conform import (CUSTOMER_FEED, LANDED_PRODUCTS, clean_text, conform,
+                                        to_timestamp_ntz)
 from tillroll.session import work_root
 from tillroll.sources import sinks
 from tillroll.sources.tables import scan_table, scan_tables
@@ -133,8 +135,76 @@ FROM k
 """
 
 
+def conform_customer_feed(feed: DataFrame) -> DataFrame:
+    """Every customer change record trimmed and marked accepted or rejected with reasons."""
+    columns = ["customer_id", "changed_at", "seq", "loaded_at", *CUSTOMER_TRACKED, "accepted", "reasons"]
+    return conform(feed, CUSTOMER_FEED, ["changed_at", "seq", "loaded_at", "signup_date"]).select(*columns)
+
+
+CONFORM_CUSTOMER_FEED_SQL = """
+WITH t AS (
+  SELECT changed_at, seq, loaded_at, signup_date,
+         NULLIF(regexp_replace(COLUMNS(lambda c: c NOT IN ('changed_at', 'seq', 'loaded_at', 'signup_date')),
+                               '^\\s+|\\s+$', '', 'g'), '')
+  FROM customer_feed),
+r AS (
+  SELECT *, list_filter([
+      CASE WHEN customer_id IS NULL THEN 'null:customer_id'
+           WHEN length(customer_id) > 50 THEN 'length:customer_id' END,
+      CASE WHEN length(first_name) > 100 THEN 'length:first_name' END,
+      CASE WHEN length(last_name) > 100 THEN 'length:last_name' END,
+      CASE WHEN length(email) > 255 THEN 'length:email' END,
+      CASE WHEN length(phone) > 50 THEN 'length:phone' END,
+      CASE WHEN length(segment) > 50 THEN 'length:segment' END,
+      CASE WHEN length(loyalty_tier) > 20 THEN 'length:loyalty_tier' END,
+      CASE WHEN length(address_line_1) > 255 THEN 'length:address_line_1' END,
+      CASE WHEN length(address_line_2) > 255 THEN 'length:address_line_2' END,
+      CASE WHEN length(city) > 100 THEN 'length:city' END,
+      CASE WHEN length(state) > 50 THEN 'length:state' END,
+      CASE WHEN length(postal_code) > 20 THEN 'length:postal_code' END,
+      CASE WHEN length(country) > 50 THEN 'length:country' END], lambda x: x IS NOT NULL) AS reasons
+  FROM t)
+SELECT customer_id, changed_at, seq, loaded_at, first_name, last_name, email, phone, segment,
+       loyalty_tier, address_line_1, address_line_2, city, state, postal_code, country, signup_date,
+       len(reasons) = 0 AS accepted, reasons
+FROM r
+"""
+
+
+def build_dim_product(landed: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(versioned product dimension, quarantined records) from landed product records.
+
+    Each record is a product's full state from ``changed_at`` on; of several at one time the
+    greatest record number counts. Versions that ``products`` holds already keep their keys.
+    """
+    checked = conform(landed, LANDED_PRODUCTS, ["record_no", "source_file", "loaded_at", "changed_at"])
+    states = history.latest_states(checked.where("accepted").select("sku", "changed_at", "record_no", *PRODUCT_TRACKED),
+                                   "sku", "changed_at", "record_no")
+    versions = history.collapse_states(states, "sku", "changed_at", PRODUCT_TRACKED)
+    keyed = history.reuse_keys(versions, products, "sku", "product_key", history.max_key(products, "product_key"))
+    return keyed.select(*schemas.DIM_PRODUCT.fieldNames()), checked.where(~F.col("accepted"))
+
+
 # Jobs over a folder of stored tables --------------------------------------------------------
 
+def run_conform_customer_feed(spark, folder: str) -> DataFrame:
+    """Store the rejected records apart and return every record with its verdict."""
+    checked = conform_customer_feed(scan_table(spark, folder, "customer_feed"))
+    sinks.write_table(checked.where(~F.col("accepted")),
+                      sinks.new_table(work_root(spark), "customer_feed_quarantine"))
+    return checked
+
+
+def run_build_dim_product(spark, folder: str) -> DataFrame:
+    """Store the product dimension and the quarantined records; return the dimension."""
+    t = scan_tables(spark, folder, "landed_products", "dim_product")
+    built, rejected = build_dim_product(t["landed_products"], t["dim_product"])
+    target = sinks.new_table(work_root(spark), "dim_product")
+    sinks.write_table(built, target)
+    sinks.write_table(rejected, f"{target}_quarantine")
+    return sinks.read_table(spark, target, schemas.DIM_PRODUCT)
+
+
 def run_build_customer_history(spark, folder: str) -> DataFrame:
     return build_customer_history(scan_table(spark, folder, "customer_feed"))
 

@@ -15,11 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillroll import schemas
 from tillroll.functions.calendar import key_of_day
 from tillroll.operators import history
-from tillroll.operators.conform import clean_text
+from tillroll.operators.conform import clean_text, to_money
+from tillroll.operators.feeds import json_object
 from tillroll.operators.latest import latest_per_key
 from tillroll.plans import landing
 from tillroll.session import work_root
@@ -63,9 +65,12 @@ def resolve_sales(batch: DataFrame, products: DataFrame, customers: DataFrame,
 def load_sales_batch(deduped: DataFrame, facts: DataFrame, products: DataFrame,
                      customers: DataFrame, stores: DataFrame, employees: DataFrame
                      ) -> tuple[DataFrame, DataFrame]:
-    """(fact rows, quarantine) for the inserts and corrections of a deduplicated batch."""
+    """(fact rows, quarantine) for the inserts and corrections of a deduplicated batch.
+
+    The resolved batch is checkpointed: the keys, the quarantine and the rows all read it.
+    """
     batch = deduped.where(F.col("op") != "D")
-    resolved = resolve_sales(batch, products, customers, stores, employees)
+    resolved = resolve_sales(batch, products, customers, stores, employees).checkpoint(eager=True)
     ok = F.col("product_key").isNotNull() & F.col("store_key").isNotNull()
     reason = F.concat_ws(",", F.when(F.col("product_key").isNull(), F.lit("unresolved:sku")),
                          F.when(F.col("store_key").isNull(), F.lit("unresolved:store_id")))
@@ -88,23 +93,53 @@ def load_sales_batch(deduped: DataFrame, facts: DataFrame, products: DataFrame,
     return out, quarantine
 
 
-def upsert_fact_sales(facts: DataFrame, deduped: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The fact table after a batch: its lines replaced by the batch, cancellations removed.
+def cancelled_lines(deduped: DataFrame) -> DataFrame:
+    """Order lines whose latest landed record cancels them."""
+    return _lines(deduped.where(F.col("op") == "D"))
 
-    ``loaded`` holds the batch's fact rows (from :func:`load_sales_batch`).
-    Every fact row of a batch line (a cancellation, or a resolvable insert or
-    correction) is removed; then the loaded rows are added.
+
+#: The sales fact that upserts and deletes work on is stored by month of sale.
+MONTH = "sale_month"
+_STORED_BY_MONTH = StructType(schemas.FACT_SALES.fields + [StructField(MONTH, IntegerType())])
+
+
+def _with_month(facts: DataFrame) -> DataFrame:
+    return facts.withColumn(MONTH, F.expr("CAST(date_key DIV 100 AS INT)"))
+
+
+def store_by_month(spark: SparkSession, facts: DataFrame) -> str:
+    """Write ``facts`` as a new table partitioned by month of sale; returns its path."""
+    path = sinks.new_table(work_root(spark), "fact_sales")
+    sinks.write_table(_with_month(facts), path, [MONTH])
+    return path
+
+
+def replace_order_lines(spark: SparkSession, path: str, lines: DataFrame,
+                        rows: DataFrame | None = None) -> DataFrame:
+    """Remove every stored row of ``lines``, add ``rows``, and return the stored fact table.
+
+    Only months that hold such a row, or get one, are read in full and rewritten. All repeats
+    of a removed line go. The months are collected: there are as many as the calendar has.
     """
-    cancel = _lines(deduped.where(F.col("op") == "D"))
-    lines = cancel.unionByName(_lines(loaded)).distinct()
-    kept = facts.join(lines, _line_match(facts, lines), "left_anti")
-    return kept.select(*SALES_COLUMNS).unionByName(loaded.select(*SALES_COLUMNS))
+    stored = spark.read.schema(_STORED_BY_MONTH).parquet(path)
+    gone = lines.distinct()
+    touched = stored.join(gone, _line_match(stored, gone), "left_semi").select(MONTH)
+    added = _with_month(rows.select(*SALES_COLUMNS)) if rows is not None else None
+    if added is not None:
+        touched = touched.unionByName(added.select(MONTH))
+    touched = touched.distinct().checkpoint(eager=True)
+    scope = stored.where(F.col(MONTH).isin([r[0] for r in touched.collect()]))
+    kept = scope.join(gone, _line_match(scope, gone), "left_anti")
+    sinks.write_partitions(spark, kept if added is None else kept.unionByName(added), path, MONTH, touched)
+    return sinks.read_table(spark, path, schemas.FACT_SALES)
 
 
-def delete_cancelled_sales(facts: DataFrame, deduped: DataFrame) -> DataFrame:
-    """Fact rows whose order line is not cancelled by its latest landed record."""
-    cancel = _lines(deduped.where(F.col("op") == "D")).distinct()
-    return facts.join(cancel, _line_match(facts, cancel), "left_anti").select(*SALES_COLUMNS)
+def upsert_sales(spark: SparkSession, path: str, deduped: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Merge a batch into the fact table at ``path``: its lines replaced, cancelled ones removed.
+
+    ``loaded`` holds the batch's fact rows (from :func:`load_sales_batch`).
+    """
+    return replace_order_lines(spark, path, cancelled_lines(deduped).unionByName(_lines(loaded)), loaded)
 
 
 DELETE_CANCELLED_SALES_SQL = f"""
@@ -117,13 +152,13 @@ WHERE NOT EXISTS (SELECT 1 FROM cancelled c
 """
 
 
-def append_sales_batch(facts: DataFrame, deduped: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The fact rows plus the batch's new order lines (landed op I, line not yet stored)."""
+def new_order_lines(facts: DataFrame, deduped: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The batch's fact rows of order lines that are landed as new (op I) and not yet stored."""
     inserts = _lines(deduped.where(F.col("op") == "I"))
     stored = _lines(facts)
     new = (loaded.join(inserts, _line_match(loaded, inserts), "left_semi")
            .join(stored, _line_match(loaded, stored), "left_anti"))
-    return facts.select(*SALES_COLUMNS).unionByName(new.select(*SALES_COLUMNS))
+    return new.select(*SALES_COLUMNS)
 
 
 RETURN_COLUMNS = ["return_id", "return_key", "sale_key", "date_key", "product_key",
@@ -143,6 +178,21 @@ def load_returns_batch(landed: DataFrame, facts: DataFrame, products: DataFrame,
     text = [f.name for f in landed.schema.fields if f.dataType.simpleString() == "string"]
     once = latest_per_key(landed, ["return_id"], ["loaded_at", "source_file"])
     r = once.withColumns({c: clean_text(F.col(c)) for c in text})
+    j = resolve_returns(r, facts, products, customers, stores)
+    quarantine = j.where(F.col("product_key").isNull()).select(
+        *r.columns, F.lit("unresolved:product").alias("reason"))
+    good = history.assign_keys(j.where(F.col("product_key").isNotNull()), ["return_id"],
+                               "return_key", start_after)
+    rows = good.select(
+        "return_id", "return_key", "sale_key", key_of_day("return_date").alias("date_key"),
+        "product_key", "customer_key", "store_key", "quantity", "refund_amount",
+        "return_reason", "condition", F.col("loaded_at").alias("load_timestamp"))
+    return rows, quarantine
+
+
+def resolve_returns(r: DataFrame, facts: DataFrame, products: DataFrame, customers: DataFrame,
+                    stores: DataFrame) -> DataFrame:
+    """``r`` with sale, product, customer and store keys (NULL where none is found)."""
     sale_of_line = (facts.where(F.col("order_id").isNotNull()
                                 & F.col("order_line_number").isNotNull())
                     .groupBy(F.col("order_id").alias("_oid"),
@@ -156,21 +206,71 @@ def load_returns_batch(landed: DataFrame, facts: DataFrame, products: DataFrame,
     current_customer = greatest_key_by(customers.where(F.col("is_current")), "customer_id",
                                        "customer_key", "customer_key")
     store = greatest_key_by(stores, "store_id", "store_key", "store_key")
-    j = (r.join(sale_of_line, (r["order_id"] == sale_of_line["_oid"])
-                & (r["order_line_number"] == sale_of_line["_oln"]), "left")
-         .join(sale_product, "sale_key", "left")
-         .join(current_product, F.col("sku") == F.col("__sku_product_bk"), "left")
-         .join(current_customer, F.col("customer_id") == F.col("_customer_key_bk"), "left")
-         .join(store, F.col("store_id") == F.col("_store_key_bk"), "left")
-         .withColumn("product_key", F.coalesce("_sale_product", "_sku_product")))
-    quarantine = j.where(F.col("product_key").isNull()).select(
-        *r.columns, F.lit("unresolved:product").alias("reason"))
-    good = history.assign_keys(j.where(F.col("product_key").isNotNull()), ["return_id"],
-                               "return_key", start_after)
+    return (r.join(sale_of_line, (r["order_id"] == sale_of_line["_oid"])
+                   & (r["order_line_number"] == sale_of_line["_oln"]), "left")
+            .join(sale_product, "sale_key", "left")
+            .join(current_product, F.col("sku") == F.col("__sku_product_bk"), "left")
+            .join(current_customer, F.col("customer_id") == F.col("_customer_key_bk"), "left")
+            .join(store, F.col("store_id") == F.col("_store_key_bk"), "left")
+            .withColumn("product_key", F.coalesce("_sale_product", "_sku_product")))
+
+
+ITEM_TEXT = ["order_line_number", "sku", "quantity", "refund_amount", "return_reason", "condition"]
+SLIP_TEXT = ["slip_id", "op", "order_id", "return_date", "store_id", "customer_id"]
+
+
+def parse_slips(slips: DataFrame) -> DataFrame:
+    """Each slip's header fields as trimmed text, its ``items``, and the ``reason`` to reject it (or NULL)."""
+    body = json_object(F.col("body"))
+    items = F.try_variant_get("_body", "$.items", "array<variant>")
+    fields = {c: clean_text(F.try_variant_get("_body", f"$.{c}", "string")) for c in SLIP_TEXT}
+    whole = slips.withColumn("_body", body)
+    day = F.when(F.col("return_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
+                 F.try_to_date("return_date", "yyyy-MM-dd"))
+    bad_items = F.try_variant_get("_body", "$.items", "variant").isNotNull() & F.col("items").isNull() & (
+        F.schema_of_variant(F.try_variant_get("_body", "$.items", "variant")) != "VOID")
+    reason = (F.when(F.col("_body").isNull(), "malformed:body").when(bad_items, "malformed:items")
+              .when(F.col("slip_id").isNull(), "null:slip_id")
+              .when(~F.coalesce(F.col("op").isin("I", "U", "D"), F.lit(False)), "cast:op")
+              .when(day.isNull(), "cast:return_date"))
+    return (whole.withColumns(fields).withColumn("items", items).withColumn("reason", reason)
+            .withColumn("return_date", day).drop("_body"))
+
+
+def load_return_slips(slips: DataFrame, facts: DataFrame, products: DataFrame, customers: DataFrame,
+                      stores: DataFrame, start_after: int = 0) -> tuple[DataFrame, DataFrame]:
+    """(return fact rows, quarantine) from JSON return slips.
+
+    The last slip per ``slip_id`` counts; a cancelled one gives no rows, any other one row per
+    item. Malformed slips, and items with a bad amount or without a product, are quarantined.
+    """
+    parsed = parse_slips(slips)
+    last = latest_per_key(parsed.where("reason IS NULL").drop("reason", "body", "items"), ["slip_id"],
+                          ["loaded_at", "record_no"])
+    kept = parsed.join(last.where("op != 'D'").select("record_no", "source_file", "slip_id"),
+                       ["record_no", "source_file", "slip_id"], "left_semi")
+    item = kept.select("*", F.posexplode("items").alias("_pos", "_item")).withColumns(
+        {c: clean_text(F.try_variant_get("_item", f"$.{c}", "string")) for c in ITEM_TEXT})
+    formed, refund = to_money(F.col("refund_amount"), 12)
+    whole = F.when(F.col("quantity").rlike(r"^[+-]?[0-9]+$"), F.col("quantity").try_cast("bigint"))
+    typed = item.select(
+        "record_no", "source_file", "loaded_at", "slip_id", (F.col("_pos") + 1).alias("item_no"),
+        "order_id", "return_date", "store_id", "customer_id", "sku", "return_reason", "condition",
+        F.col("order_line_number").try_cast("bigint").alias("order_line_number"),
+        whole.alias("quantity"), refund.alias("refund_amount"),
+        F.when(F.col("quantity").isNotNull() & whole.isNull(), "cast:quantity")
+        .when(F.col("refund_amount").isNotNull() & refund.isNull(), "cast:refund_amount").alias("_bad"))
+    resolved = (resolve_returns(typed, facts, products, customers, stores)
+                .withColumn("reason", F.coalesce("_bad", F.when(F.col("product_key").isNull(), "unresolved:product")))
+                .checkpoint(eager=True))
+    good = history.assign_keys(resolved.where("reason IS NULL"), ["slip_id", "item_no"], "return_key", start_after)
     rows = good.select(
-        "return_id", "return_key", "sale_key", key_of_day("return_date").alias("date_key"),
-        "product_key", "customer_key", "store_key", "quantity", "refund_amount",
-        "return_reason", "condition", F.col("loaded_at").alias("load_timestamp"))
+        "slip_id", "item_no", "return_key", "sale_key", key_of_day("return_date").alias("date_key"),
+        "product_key", "customer_key", "store_key", "quantity", "refund_amount", "return_reason",
+        "condition", F.col("loaded_at").alias("load_timestamp"))
+    origin = ["record_no", "source_file", "loaded_at", "slip_id"]
+    quarantine = (parsed.where("reason IS NOT NULL").select(*origin, F.lit(None).cast("int").alias("item_no"), "reason")
+                  .unionByName(resolved.where("reason IS NOT NULL").select(*origin, "item_no", "reason")))
     return rows, quarantine
 
 
@@ -180,17 +280,12 @@ _DIMS = ("dim_product", "dim_customer", "dim_store", "dim_employee")
 
 
 def _batch(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    work_root(spark)
     t = scan_tables(spark, folder, "fact_sales", *_DIMS)
-    deduped = landing.run_dedupe_landed_sales(spark, folder)
+    deduped = landing.run_dedupe_landed_sales(spark, folder).checkpoint(eager=True)
     loaded, _ = load_sales_batch(deduped, t["fact_sales"], t["dim_product"], t["dim_customer"],
                                  t["dim_store"], t["dim_employee"])
-    return t, deduped, loaded
-
-
-def _stored_facts(spark: SparkSession, facts: DataFrame) -> str:
-    path = sinks.new_table(work_root(spark), "fact_sales")
-    sinks.write_table(facts, path)
-    return path
+    return t, deduped, loaded.checkpoint(eager=True)
 
 
 def store_sales_batch(spark: SparkSession, loaded: DataFrame, path: str) -> DataFrame:
@@ -202,7 +297,7 @@ def store_sales_batch(spark: SparkSession, loaded: DataFrame, path: str) -> Data
     Returns the stored table.
     """
     rows = loaded.select(*SALES_COLUMNS).checkpoint(eager=True)
-    if not _exists(spark, path):
+    if not sinks.path_exists(spark, path):
         sinks.write_table(rows, path, ["date_key"])
         return sinks.read_table(spark, path, schemas.FACT_SALES)
     stored = sinks.read_table(spark, path, schemas.FACT_SALES)
@@ -214,11 +309,6 @@ def store_sales_batch(spark: SparkSession, loaded: DataFrame, path: str) -> Data
     return sinks.read_table(spark, path, schemas.FACT_SALES)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def sales_quarantine(conformed: DataFrame, unresolved: DataFrame) -> DataFrame:
     """Rejected landed records and unresolvable lines, each with its reasons as text."""
     rejected = landing.rejected_rows(conformed).select(
@@ -228,62 +318,59 @@ def sales_quarantine(conformed: DataFrame, unresolved: DataFrame) -> DataFrame:
 
 
 def run_load_sales_batch(spark, folder: str) -> DataFrame:
+    root = work_root(spark)
     t = scan_tables(spark, folder, "fact_sales", *_DIMS)
     conformed = landing.conform_landed_sales(scan_table(spark, folder, "landed_sales"))
     deduped = landing.dedupe_landed_sales(conformed)
     loaded, unresolved = load_sales_batch(deduped, t["fact_sales"], t["dim_product"],
                                           t["dim_customer"], t["dim_store"], t["dim_employee"])
-    root = work_root(spark)
     sinks.write_table(sales_quarantine(conformed, unresolved), sinks.new_table(root, "quarantine"))
     return store_sales_batch(spark, loaded, sinks.new_table(root, "fact_sales"))
 
 
 def run_upsert_fact_sales(spark, folder: str) -> DataFrame:
     t, deduped, loaded = _batch(spark, folder)
-    path = _stored_facts(spark, t["fact_sales"])
-    stored = sinks.read_table(spark, path, schemas.FACT_SALES)
-    sinks.replace_table(upsert_fact_sales(stored, deduped, loaded), path)
-    return sinks.read_table(spark, path, schemas.FACT_SALES)
+    return upsert_sales(spark, store_by_month(spark, t["fact_sales"]), deduped, loaded)
 
 
 def run_delete_cancelled_sales(spark, folder: str) -> DataFrame:
-    facts = scan_table(spark, folder, "fact_sales")
-    deduped = landing.run_dedupe_landed_sales(spark, folder)
-    path = _stored_facts(spark, facts)
-    stored = sinks.read_table(spark, path, schemas.FACT_SALES)
-    sinks.replace_table(delete_cancelled_sales(stored, deduped), path)
-    return sinks.read_table(spark, path, schemas.FACT_SALES)
+    path = store_by_month(spark, scan_table(spark, folder, "fact_sales"))
+    return replace_order_lines(spark, path, cancelled_lines(landing.run_dedupe_landed_sales(spark, folder)))
 
 
 def run_append_sales_batch(spark, folder: str) -> DataFrame:
     t, deduped, loaded = _batch(spark, folder)
-    path = _stored_facts(spark, t["fact_sales"])
+    path = sinks.new_table(work_root(spark), "fact_sales")
+    sinks.write_table(t["fact_sales"], path)
     stored = sinks.read_table(spark, path, schemas.FACT_SALES)
-    new_rows = append_sales_batch(stored, deduped, loaded).join(
-        stored.select("sale_key"), "sale_key", "left_anti").checkpoint(eager=True)
-    sinks.insert_rows(new_rows.select(*SALES_COLUMNS), path)
+    sinks.insert_rows(new_order_lines(stored, deduped, loaded).checkpoint(eager=True), path)
     return sinks.read_table(spark, path, schemas.FACT_SALES)
 
 
-def append_returns_batch(spark: SparkSession, rows: DataFrame, quarantine: DataFrame,
-                         path: str, quarantine_path: str) -> DataFrame:
-    """Append return fact rows to the table at ``path`` and the quarantine to its own table.
+def append_returns(spark: SparkSession, rows: DataFrame, quarantine: DataFrame, path: str,
+                   ids: list[str]) -> DataFrame:
+    """Append return rows to the fact table at ``path`` and rejected records to ``<path>_quarantine``.
 
-    The rows are checkpointed first, so the keys written are the keys returned.
-    Returns the appended rows.
+    ``ids`` name the landed record of a row. Records loaded before are not added again.
+    Returns the rows as stored.
     """
-    fixed = rows.checkpoint(eager=True)
-    sinks.insert_rows(quarantine, quarantine_path)
-    sinks.insert_rows(fixed, path)
-    return fixed
+    sinks.append_missing(spark, quarantine, f"{path}_quarantine",
+                         [c for c in ("source_file", "record_no", *ids) if c in quarantine.columns], quarantine.schema)
+    return sinks.append_missing(spark, rows, path, ids, schemas.STORED_RETURNS)
 
 
 def run_load_returns_batch(spark, folder: str) -> DataFrame:
-    t = scan_tables(spark, folder, "landed_returns", "fact_sales", "fact_returns", "dim_product",
-                    "dim_customer", "dim_store")
-    rows, quarantine = load_returns_batch(t["landed_returns"], t["fact_sales"], t["dim_product"],
-                                          t["dim_customer"], t["dim_store"],
-                                          history.max_key(t["fact_returns"], "return_key"))
-    root = work_root(spark)
-    return append_returns_batch(spark, rows, quarantine, sinks.new_table(root, "fact_returns"),
-                                sinks.new_table(root, "returns_quarantine"))
+    return _run_returns(spark, folder, "landed_returns", load_returns_batch, ["return_id"])
+
+
+def run_load_return_slips(spark, folder: str) -> DataFrame:
+    return _run_returns(spark, folder, "return_slips", load_return_slips, ["slip_id", "item_no"])
+
+
+def _run_returns(spark, folder: str, source: str, load, ids: list[str]) -> DataFrame:
+    path = sinks.new_table(work_root(spark), "fact_returns")
+    t = scan_tables(spark, folder, source, "fact_sales", "fact_returns", "dim_product", "dim_customer", "dim_store")
+    sinks.write_table(t["fact_returns"], path)
+    rows, quarantine = load(t[source], t["fact_sales"], t["dim_product"], t["dim_customer"], t["dim_store"],
+                            history.max_key(t["fact_returns"], "return_key"))
+    return append_returns(spark, rows, quarantine, path, ids)

@@ -66,6 +66,10 @@ FACT_RETURNS = _schema(
     "store_key bigint, quantity bigint, refund_amount decimal(12,2), return_reason string, "
     "condition string, load_timestamp timestamp_ntz")
 
+#: The stored returns fact also names the landed record of each row, so a repeated load is noticed.
+STORED_RETURNS = StructType(FACT_RETURNS.fields + _schema(
+    "return_id string, slip_id string, item_no int").fields)
+
 FACT_INVENTORY = _schema(
     "snapshot_date_key int, product_key bigint, store_key bigint, on_hand_qty bigint, "
     "on_order_qty bigint, reserved_qty bigint, reorder_point bigint, "

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +65,29 @@ def insert_rows(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> N
     writer.parquet(path)
 
 
+def append_missing(spark: SparkSession, rows: DataFrame, path: str, ids: list[str],
+                   schema: StructType) -> DataFrame:
+    """Append the rows whose ``ids`` the table at ``path`` lacks; return its rows with these ids.
+
+    Loading the same rows again adds nothing and returns them as first stored. Columns that
+    older files of the table lack read as NULL.
+    """
+    fixed = rows.checkpoint(eager=True)
+    new = fixed
+    if path_exists(spark, path):
+        held = read_table(spark, path, schema).select(*[F.col(c).alias(f"_{c}") for c in ids]).distinct()
+        new = fixed.join(held, _same(fixed, held, ids), "left_anti").checkpoint(eager=True)
+    insert_rows(new, path)
+    wanted = fixed.select(*[F.col(c).alias(f"_{c}") for c in ids]).distinct()
+    stored = read_table(spark, path, schema)
+    return stored.join(wanted, _same(stored, wanted, ids), "left_semi").select(*rows.columns)
+
+
+def _same(left: DataFrame, right: DataFrame, ids: list[str]):
+    """Equal ``ids``, NULL equal to NULL; the columns of ``right`` are prefixed with ``_``."""
+    return reduce(and_, [left[c].eqNullSafe(right[f"_{c}"]) for c in ids])
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
     """Overwrite the table at ``path`` with ``df``, which may be computed from that table."""
     write_table(df.checkpoint(eager=True), path, partition_by)
@@ -104,17 +129,14 @@ def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_co
     gone = [r[0] for r in emptied.collect()]
     nothing = spark.createDataFrame([], kept.drop(partition_col).schema)
     for value in gone:
-        if _partition_exists(spark, path, partition_col, value):
+        if path_exists(spark, f"{path}/{partition_col}={value}"):
             nothing.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
 
 
-def _partition_path(spark: SparkSession, path: str, column: str, value):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={value}")
-
-
-def _partition_exists(spark: SparkSession, path: str, column: str, value) -> bool:
-    part = _partition_path(spark, path, column, value)
-    return part.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(part)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path``, on whatever file system it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def register_table(spark: SparkSession, database: str, name: str, path: str,
