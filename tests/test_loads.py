@@ -9,12 +9,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from collections import Counter
 from decimal import Decimal
 
 from tests.conftest import rows_of
 from tillroll import schemas
-from tillroll.plans import audit, landing, loads
-from tillroll.sources import landing as landing_files
+from tillroll.plans import audit, landing, loads, recommend
+from tillroll.sources import landing as landing_files, sinks
 from tillroll.sources.tables import scan_table, scan_tables
 
 
@@ -126,3 +127,27 @@ def test_allowlist_table_replaced_per_feed(spark, small_dir, scratch):
     assert first == rows_of(audit.current_allowlist(snaps))
     assert rows_of(audit.store_allowlist(spark, snaps, path, status)) == first
     assert spark.read.parquet(status).count() == 2 * snaps.count()
+
+
+def test_replacement_cut_short_is_finished(spark, scratch):
+    path, schema = os.path.join(scratch, "t"), schemas._schema("n bigint")
+    assert not sinks.table_ready(spark, path, schema)
+    sinks.replace_table(spark.range(3).toDF("n"), path)
+    sinks.replace_table(sinks.read_table(spark, path, schema).where("n > 0"), path)
+    os.rename(path, f"{path}_lost")  # as if the overwrite had stopped after removing the old rows
+    assert sinks.table_ready(spark, path, schema)
+    assert sorted(r.n for r in sinks.read_table(spark, path, schema).collect()) == [1, 2]
+
+
+def test_recommended_products_are_new_to_the_customer(spark, small_dir):
+    t = scan_tables(spark, small_dir, "fact_sales", "dim_customer")
+    bought = recommend.purchases_before(t["fact_sales"], t["dim_customer"], "2025-12-01")
+    listed = recommend.recommend_products(t["fact_sales"], t["dim_customer"], "2025-12-01")
+    assert listed.join(bought, ["customer_id", "product_key"]).count() == 0
+    held, products = Counter(r.customer_id for r in bought.collect()), bought.select("product_key").distinct().count()
+    ranks = {c: [] for c in held}
+    for r in listed.orderBy("customer_id", "rank").collect():
+        ranks[r.customer_id].append((r["rank"], r.score))
+    for customer, found in ranks.items():
+        assert [n for n, _ in found] == list(range(1, min(10, products - held[customer]) + 1))
+        assert [s for _, s in found] == sorted((s for _, s in found), reverse=True)

@@ -82,8 +82,3 @@ def build_dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str =
                 F.date_format("date", "MM-dd").isin(*holidays).alias("is_holiday"),
                 fiscal_period("date", fiscal_start_month).alias("fiscal_period"),
             ))
-
-
-def dim_date_bound(start: str = CALENDAR_START, end: str = CALENDAR_END) -> int:
-    """Row count of :func:`build_dim_date` over [start, end]."""
-    return (_dt.date.fromisoformat(end) - _dt.date.fromisoformat(start)).days + 1

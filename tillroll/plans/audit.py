@@ -169,7 +169,7 @@ def store_allowlist(spark: SparkSession, snapshots: DataFrame, path: str,
     reason) is appended to ``status_path``. Applying the same documents again
     leaves the table unchanged. Returns the stored allowlist.
     """
-    current = sinks.read_table(spark, path, ALLOWLIST) if _exists(spark, path) else None
+    current = sinks.read_table(spark, path, ALLOWLIST) if sinks.path_exists(spark, path) else None
     allowlist, status = feeds.refresh_allowlist(snapshots, current)
     fixed = allowlist.checkpoint(eager=True)
     if current is None:
@@ -183,11 +183,6 @@ def store_allowlist(spark: SparkSession, snapshots: DataFrame, path: str,
     return sinks.read_table(spark, path, ALLOWLIST)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 #: Stored allowlist columns.
 ALLOWLIST = schemas._schema("feed string, cidr string, snapshot_id bigint, "
                                "fetched_at timestamp_ntz")

@@ -3,9 +3,8 @@
 Tables are Parquet folders. Parquet cannot update rows in place, so every
 change is computed as a DataFrame and written back whole (or per partition):
 
-* ``replace_table`` cuts the lineage with ``checkpoint()`` (stored in the
-  session's checkpoint folder) before overwriting, so a table can be
-  rewritten from itself and a lost executor recomputes from the checkpoint.
+* ``replace_table`` writes the new rows beside the table before overwriting it,
+  so a table can be rewritten from itself and survives a stop in the middle.
 * ``write_partitions`` overwrites only the partitions present in the new rows
   (dynamic partition overwrite); partitions that became empty are overwritten
   with no rows, so nothing depends on which process wrote the table.
@@ -88,20 +87,23 @@ def _same(left: DataFrame, right: DataFrame, ids: list[str]):
     return reduce(and_, [left[c].eqNullSafe(right[f"_{c}"]) for c in ids])
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
-    """Overwrite the table at ``path`` with ``df``, which may be computed from that table."""
-    write_table(df.checkpoint(eager=True), path, partition_by)
+def replace_table(df: DataFrame, path: str) -> None:
+    """Overwrite the table at ``path`` with ``df``, which may be computed from that table.
 
-
-def update_rows(df: DataFrame, where, assignments: dict) -> DataFrame:
-    """Rows with ``assignments`` applied where ``where`` holds; each reads the old row."""
-    cond = F.coalesce(where, F.lit(False))
-    return df.withColumns({c: F.when(cond, v).otherwise(F.col(c)) for c, v in assignments.items()})
+    The new rows are complete in ``<path>_next`` before the table is touched, so a stop at any
+    moment loses nothing: :func:`table_ready` finishes the replacement.
+    """
+    ahead = f"{path}_next"
+    write_table(df, ahead)
+    write_table(read_table(df.sparkSession, ahead, df.schema), path)
 
 
-def delete_rows(df: DataFrame, where) -> DataFrame:
-    """Rows for which ``where`` is not true (a NULL predicate keeps the row)."""
-    return df.where(~F.coalesce(where, F.lit(False)))
+def table_ready(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Whether a complete table is at ``path``, once a replacement that was cut short is finished."""
+    ahead = f"{path}_next"
+    if not path_exists(spark, f"{path}/_SUCCESS") and path_exists(spark, f"{ahead}/_SUCCESS"):
+        write_table(read_table(spark, ahead, schema), path)
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def truncate_reload(spark: SparkSession, path: str, schema: StructType,

@@ -40,12 +40,6 @@ def drain(stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int],
     query.awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # Access audit counts -------------------------------------------------------------------------
 
 AUDIT_COUNTS = schemas._schema(
@@ -72,7 +66,7 @@ def stream_access_audit(spark: SparkSession, source: str, checkpoint: str, targe
     def write(updated: DataFrame, epoch: int) -> None:
         upd = updated.select(*AUDIT_COUNTS.fieldNames()).withColumn("month", F.trunc("day", "month"))
         months = upd.select("month").distinct()
-        if _exists(spark, target):
+        if sinks.path_exists(spark, target):
             stored = (spark.read.schema(AUDIT_STORED).parquet(target)
                       .join(F.broadcast(months), "month", "left_semi"))
             keep = stored.join(upd, [stored.day == upd.day,
@@ -98,7 +92,8 @@ def stream_refresh_allowlist(spark: SparkSession, source: str, checkpoint: str,
     schema = spark.read.parquet(source).schema
 
     def write(batch: DataFrame, epoch: int) -> None:
-        current = sinks.read_table(spark, target, ALLOWLIST) if _exists(spark, target) else None
+        current = (sinks.read_table(spark, target, ALLOWLIST)
+                   if sinks.table_ready(spark, target, ALLOWLIST) else None)
         allowlist, _ = feeds.refresh_allowlist(batch, current)
         sinks.replace_table(allowlist, target)
 
@@ -122,12 +117,12 @@ def stream_customer_history(spark: SparkSession, source: str, checkpoint: str,
     stored = StructType([*schema.fields, StructField("batch_id", IntegerType())])
 
     def write(batch: DataFrame, epoch: int) -> None:
-        if _exists(spark, target):
+        if sinks.table_ready(spark, target, schemas.DIM_CUSTOMER):
             dim = sinks.read_table(spark, target, schemas.DIM_CUSTOMER)
         else:
             dim = spark.createDataFrame([], schemas.DIM_CUSTOMER)
         past = (spark.read.schema(stored).parquet(changes_path).where(F.col("batch_id") < epoch)
-                if _exists(spark, changes_path) else None)
+                if sinks.path_exists(spark, changes_path) else None)
         merged = customers.merge_customer_history(dim, batch, past_changes=past)
         sinks.write_partitions(spark, batch.withColumn("batch_id", F.lit(epoch)), changes_path,
                                "batch_id", spark.range(1).select(F.lit(epoch)))
@@ -168,7 +163,7 @@ def stream_ingest_sales(spark: SparkSession, source: str, checkpoint: str, targe
         accepted = accepted.checkpoint(eager=True)
         earliest = accepted.agg(F.min("loaded_at")).first()[0]
         earlier = accepted
-        if earliest is not None and _exists(spark, history_path):
+        if earliest is not None and sinks.path_exists(spark, history_path):
             past = (spark.read.schema(stored).parquet(history_path)
                     .where((F.col("batch_id") < epoch)
                            & (F.col("loaded_at") >= F.lit(earliest) - delay))
