@@ -66,3 +66,13 @@ def test_backtest_on_held_out_weeks(spark):
     totals = scores.agg(*[F.sum(c).alias(c) for c in scores.columns[1:]]).first()
     assert totals.actual_units > 0
     assert 0.5 < totals.forecast_units / totals.actual_units < 2.0
+    assert totals.forecast_sq_error <= 1.001 * totals.average_sq_error
+
+
+def test_weekday_factors_are_used_where_they_help(spark):
+    first = dt.date(2024, 1, 1)
+    days = [first + dt.timedelta(days=i) for i in range(400)]
+    rows = [(i, LOAD, _key(d), 1, 10, 30 if d.weekday() == 5 else 1) for i, d in enumerate(days)]
+    products = spark.createDataFrame([(1, LOAD, "Audio")], PRODUCTS)
+    score = forecast.forecast_backtest(spark, spark.createDataFrame(rows, SALES), products).first()
+    assert score.forecast_sq_error < 0.2 * score.average_sq_error

@@ -11,9 +11,15 @@ pair towards them:
 * **weekday factor** per store: units on each weekday against the store's
   average, shrunk towards 1 with ``factor_weight`` pseudo-units;
 * **season factor** per category and calendar month over the whole history,
-  shrunk the same way.
+  shrunk the same way;
+* **level** per store: brings the sum of its base rates back to its average,
+  because the prior also spreads units to pairs that never sold.
 
-forecast(product, store, day) = base rate × weekday factor × season factor.
+forecast(product, store, day) = base rate × level × weekday factor × season factor.
+
+Factors learned from noise do harm, so they must prove themselves: a trial fit
+without the last weeks of the history forecasts these weeks, and the weekday and
+season factors are used only if they beat each store's plain average there.
 
 Every estimate is a grouped sum over the sales (partial aggregation before
 each shuffle, no per-series sort and no zero-filled day grid), so fitting
@@ -31,6 +37,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import day_of_key
 from tillroll.operators.latest import latest_per_key
+from tillroll.session import work_root
 from tillroll.sources.tables import scan_tables
 
 WINDOW_DAYS = 364
@@ -74,12 +81,13 @@ def fit_demand(spark: SparkSession, demand: DataFrame, products: DataFrame, cuto
     """Learn the model from demand on or before ``cutoff``.
 
     Returns ``rates`` (product_key, store_key, category, base_rate) for every
-    pair that sold in the window, ``weekday`` (store_key, weekday,
-    weekday_factor) and ``season`` (category, month, season_factor).
+    pair that sold in the window, ``level`` (store_key, average, level),
+    ``weekday`` (store_key, weekday, weekday_factor) and ``season`` (category,
+    month, season_factor).
     """
     start = cutoff - _dt.timedelta(days=window_days - 1)
     history = demand.where(F.col("day") <= F.lit(cutoff))
-    window = history.where(F.col("day") >= F.lit(start)).cache()
+    window = history.where(F.col("day") >= F.lit(start))
     w = float(window_days)
 
     pair_units = window.groupBy("product_key", "store_key").agg(F.sum("units").alias("u_ps"))
@@ -97,6 +105,9 @@ def fit_demand(spark: SparkSession, demand: DataFrame, products: DataFrame, cuto
                      F.coalesce("category", F.lit("(none)")).alias("category"),
                      ((F.col("u_ps") + F.lit(prior_days) * F.col("r_p") * F.col("share_s"))
                       / F.lit(w + prior_days)).alias("base_rate")))
+    level = (rates.groupBy("store_key").agg(F.sum("base_rate").alias("_rates")).join(store_units, "store_key")
+             .select("store_key", (F.col("u_s") / w).alias("average"),
+                     F.coalesce(F.try_divide(F.col("u_s") / w, "_rates"), F.lit(1.0)).alias("level")))
 
     weekday = (window.groupBy("store_key", F.dayofweek("day").alias("weekday"))
                .agg(F.sum("units").alias("u_wd"))
@@ -123,7 +134,30 @@ def fit_demand(spark: SparkSession, demand: DataFrame, products: DataFrame, cuto
                       ((F.coalesce("u_cm", F.lit(0.0)) + F.lit(factor_weight))
                        / (F.col("u_c") * F.col("days") / F.lit(total_days) + F.lit(factor_weight)))
                       .alias("season_factor")))
-    return {"rates": rates, "weekday": weekday, "season": season}
+    return {"rates": rates, "level": level, "weekday": weekday, "season": season}
+
+
+def fit_proven(spark: SparkSession, demand: DataFrame, products: DataFrame, cutoff: _dt.date,
+               trial_days: int = HORIZON_DAYS) -> dict[str, DataFrame]:
+    """The model of :func:`fit_demand`, without weekday and season factors unless they help.
+
+    They help if a fit that ends ``trial_days`` earlier forecasts the days since then with a
+    smaller squared error than the stores' averages.
+    """
+    model = fit_demand(spark, demand, products, cutoff)
+    before = cutoff - _dt.timedelta(days=trial_days)
+    if demand.where(F.col("day") <= F.lit(before)).isEmpty():
+        return without_factors(model)
+    trial = store_days(demand, fit_demand(spark, demand, products, before),
+                       before + _dt.timedelta(days=1), trial_days)
+    gain = trial.agg(F.sum((F.col("actual") - F.col("average")) ** 2
+                           - (F.col("actual") - F.col("forecast")) ** 2)).first()[0]
+    return model if gain and gain > 0 else without_factors(model)
+
+
+def without_factors(model: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The model with every weekday and season alike: a store's forecast is its average."""
+    return model | {name: model[name].limit(0) for name in ("weekday", "season")}
 
 
 def forecast_demand(model: dict[str, DataFrame], first_day: _dt.date,
@@ -134,22 +168,40 @@ def forecast_demand(model: dict[str, DataFrame], first_day: _dt.date,
         "*", F.explode(F.sequence(F.lit(first_day), F.lit(last))).alias("forecast_date"))
     out = (days.withColumn("weekday", F.dayofweek("forecast_date"))
            .withColumn("month", F.month("forecast_date"))
+           .join(model["level"].select("store_key", "level"), "store_key")
            .join(model["weekday"], ["store_key", "weekday"], "left")
            .join(model["season"], ["category", "month"], "left"))
-    units = (F.col("base_rate") * F.coalesce("weekday_factor", F.lit(1.0))
+    units = (F.col("base_rate") * F.col("level") * F.coalesce("weekday_factor", F.lit(1.0))
              * F.coalesce("season_factor", F.lit(1.0)))
     return out.select("product_key", "store_key", "category", "forecast_date",
                       F.round(units, 6).alias("forecast_units"),
                       F.round("base_rate", 6).alias("base_daily_units"))
 
 
+def store_days(demand: DataFrame, model: dict[str, DataFrame], first: _dt.date, days: int) -> DataFrame:
+    """Units per store and day from ``first`` on: actual, forecast and the store's average."""
+    last = first + _dt.timedelta(days=days - 1)
+    predicted = (forecast_demand(model, first, days)
+                 .groupBy("store_key", F.col("forecast_date").alias("day"))
+                 .agg(F.sum("forecast_units").alias("forecast")))
+    actual = (demand.where(F.col("day").between(F.lit(first), F.lit(last)))
+              .groupBy("store_key", "day").agg(F.sum("units").alias("actual")))
+    grid = model["level"].select("store_key", "average",
+                                 F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    return (grid.join(predicted, ["store_key", "day"], "left")
+            .join(actual, ["store_key", "day"], "full_outer")
+            .select("store_key", "day", *[F.coalesce(c, F.lit(0.0)).alias(c)
+                                          for c in ("actual", "forecast", "average")]))
+
+
 def store_demand_forecast(spark: SparkSession, sales: DataFrame, products: DataFrame,
                           horizon_days: int = HORIZON_DAYS,
                           cutoff: _dt.date | None = None) -> DataFrame:
     """Learn from all sales up to ``cutoff`` (default: the last sale day) and forecast after it."""
-    demand = daily_demand(sales).cache()
+    work_root(spark)
+    demand = daily_demand(sales).checkpoint(eager=True)
     end = cutoff or last_day(demand)
-    model = fit_demand(spark, demand, products, end)
+    model = fit_proven(spark, demand, products, end)
     return forecast_demand(model, end + _dt.timedelta(days=1), horizon_days)
 
 
@@ -163,27 +215,12 @@ def forecast_backtest(spark: SparkSession, sales: DataFrame, products: DataFrame
     the window. The forecast estimates mean demand, so squared error is its
     score; absolute error favours a median, which for sparse demand is zero.
     """
-    demand = daily_demand(sales).cache()
-    end = last_day(demand)
-    cutoff = end - _dt.timedelta(days=holdout_days)
-    model = fit_demand(spark, demand, products, cutoff)
-    first = cutoff + _dt.timedelta(days=1)
-    predicted = (forecast_demand(model, first, holdout_days)
-                 .groupBy("store_key", F.col("forecast_date").alias("day"))
-                 .agg(F.sum("forecast_units").alias("forecast")))
-    actual = (demand.where(F.col("day").between(F.lit(first), F.lit(end)))
-              .groupBy("store_key", "day").agg(F.sum("units").alias("actual")))
-    start = cutoff - _dt.timedelta(days=WINDOW_DAYS - 1)
-    average = (demand.where(F.col("day").between(F.lit(start), F.lit(cutoff)))
-               .groupBy("store_key")
-               .agg((F.sum("units") / F.lit(float(WINDOW_DAYS))).alias("average")))
-    grid = (average.select("store_key", "average",
-                           F.explode(F.sequence(F.lit(first), F.lit(end))).alias("day")))
-    scored = (grid.join(predicted, ["store_key", "day"], "left")
-              .join(actual, ["store_key", "day"], "full_outer")
-              .select("store_key", F.coalesce("actual", F.lit(0.0)).alias("actual"),
-                      F.coalesce("forecast", F.lit(0.0)).alias("forecast"),
-                      F.coalesce("average", F.lit(0.0)).alias("average")))
+    work_root(spark)
+    demand = daily_demand(sales).checkpoint(eager=True)
+    cutoff = last_day(demand) - _dt.timedelta(days=holdout_days)
+    known = demand.where(F.col("day") <= F.lit(cutoff))
+    scored = store_days(demand, fit_proven(spark, known, products, cutoff),
+                        cutoff + _dt.timedelta(days=1), holdout_days)
     return (scored.groupBy("store_key").agg(
         F.round(F.sum("actual"), 6).alias("actual_units"),
         F.round(F.sum("forecast"), 6).alias("forecast_units"),
