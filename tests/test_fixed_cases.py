@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.ipv4 import address_value
@@ -43,6 +45,26 @@ def test_partition_emptied_by_another_process(spark, scratch):
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(3, 2)]
 
 
+def test_partition_rewrite_cut_short_is_repeated(spark, scratch, monkeypatch):
+    path = f"{scratch}/table"
+    spark.createDataFrame([(1, 1), (2, 2), (5, 3)], "v int, day int").write.partitionBy("day").parquet(path)
+
+    def stop(*_):
+        os.rename(f"{path}/day=2", f"{scratch}/lost")  # the old rows are gone, the new ones not in place
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(sinks, "_apply_partitions", stop)
+    with pytest.raises(KeyboardInterrupt):
+        sinks.write_partitions(spark, spark.createDataFrame([(3, 2)], "v int, day int"), path, "day",
+                               spark.createDataFrame([(1,), (2,)], "day int"))
+    monkeypatch.undo()
+    sinks.finish_partitions(spark, path)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(3, 2), (5, 3)]
+    spark.createDataFrame([(7, 2)], "v int, day int").write.partitionBy("day").mode("append").parquet(path)
+    sinks.finish_partitions(spark, path)
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_employee_dimension_takes_the_latest_valid_record(spark):
     # Made-up staff records for this test.
     def record(no, day, employee, **values):

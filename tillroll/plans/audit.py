@@ -169,6 +169,7 @@ def store_allowlist(spark: SparkSession, snapshots: DataFrame, path: str,
     reason) is appended to ``status_path``. Applying the same documents again
     leaves the table unchanged. Returns the stored allowlist.
     """
+    sinks.finish_partitions(spark, path)
     current = sinks.read_table(spark, path, ALLOWLIST) if sinks.path_exists(spark, path) else None
     allowlist, status = feeds.refresh_allowlist(snapshots, current)
     fixed = allowlist.checkpoint(eager=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillroll import schemas
 from tillroll.operators import history
@@ -41,6 +42,7 @@ def merge_customer_history(dim: DataFrame, batch: DataFrame,
 #: reads and rewrites only the buckets its batch touches.
 CUSTOMER_BUCKETS = 64
 BUCKET = "customer_bucket"
+_STORED_BY_BUCKET = StructType(schemas.DIM_CUSTOMER.fields + [StructField(BUCKET, IntegerType())])
 
 
 def customer_bucket(column: str = "customer_id", buckets: int = CUSTOMER_BUCKETS):
@@ -52,21 +54,25 @@ def store_customer_dimension(dim: DataFrame, path: str) -> None:
     sinks.write_table(dim.withColumn(BUCKET, customer_bucket()), path, [BUCKET])
 
 
-def merge_stored_customer_history(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+def merge_stored_customer_history(spark: SparkSession, path: str, batch: DataFrame,
+                                  past_changes: DataFrame | None = None) -> DataFrame:
     """Apply ``batch`` to the stored dimension at ``path``, rewriting only touched buckets.
 
     Only the touched buckets are read (partition pruning on the bucket
     column) and overwritten; new keys start above the maximum of the whole
-    table. Returns the whole dimension as stored afterwards.
+    table. ``past_changes``, if given, has the bucket column too and is pruned
+    alike. Returns the whole dimension as stored afterwards.
     """
-    stored = spark.read.parquet(path)
+    sinks.finish_partitions(spark, path)
+    stored = spark.read.schema(_STORED_BY_BUCKET).parquet(path)
     touched = batch.select(customer_bucket().alias(BUCKET)).distinct().checkpoint(eager=True)
     values = [r[0] for r in touched.collect()]
     in_scope = stored.where(F.col(BUCKET).isin(values)).drop(BUCKET)
-    merged = merge_customer_history(in_scope, batch, history.max_key(stored, "customer_key"))
+    past = past_changes.where(F.col(BUCKET).isin(values)) if past_changes is not None else None
+    merged = merge_customer_history(in_scope, batch, history.max_key(stored, "customer_key"), past)
     sinks.write_partitions(spark, merged.withColumn(BUCKET, customer_bucket()), path, BUCKET,
                            touched)
-    return spark.read.parquet(path).drop(BUCKET)
+    return sinks.read_table(spark, path, schemas.DIM_CUSTOMER)
 
 
 def assign_customer_keys(feed: DataFrame, dim: DataFrame) -> DataFrame:

@@ -121,6 +121,7 @@ def replace_order_lines(spark: SparkSession, path: str, lines: DataFrame,
     Only months that hold such a row, or get one, are read in full and rewritten. All repeats
     of a removed line go. The months are collected: there are as many as the calendar has.
     """
+    sinks.finish_partitions(spark, path)
     stored = spark.read.schema(_STORED_BY_MONTH).parquet(path)
     gone = lines.distinct()
     touched = stored.join(gone, _line_match(stored, gone), "left_semi").select(MONTH)
@@ -300,6 +301,7 @@ def store_sales_batch(spark: SparkSession, loaded: DataFrame, path: str) -> Data
     if not sinks.path_exists(spark, path):
         sinks.write_table(rows, path, ["date_key"])
         return sinks.read_table(spark, path, schemas.FACT_SALES)
+    sinks.finish_partitions(spark, path)
     stored = sinks.read_table(spark, path, schemas.FACT_SALES)
     moved = stored.join(rows.select("sale_key"), "sale_key", "left_semi").select("date_key")
     touched = rows.select("date_key").unionByName(moved).distinct().checkpoint(eager=True)

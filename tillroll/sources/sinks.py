@@ -7,7 +7,9 @@ change is computed as a DataFrame and written back whole (or per partition):
   so a table can be rewritten from itself and survives a stop in the middle.
 * ``write_partitions`` overwrites only the partitions present in the new rows
   (dynamic partition overwrite); partitions that became empty are overwritten
-  with no rows, so nothing depends on which process wrote the table.
+  with no rows, so nothing depends on which process wrote the table. A rewrite
+  that was cut short is repeated by ``finish_partitions``.
+* ``write_batch`` adds the rows of a micro-batch so that a replay replaces them.
 """
 
 from __future__ import annotations
@@ -120,25 +122,62 @@ def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_co
     """Rewrite the partitions in ``touched`` (one column of partition values) from ``df``.
 
     Partitions present in ``df`` are overwritten; touched partitions that
-    ``df`` leaves empty are overwritten with no rows.
+    ``df`` leaves empty are overwritten with no rows. The new rows are complete
+    in a folder of ``<path>_redo`` before the table is touched, so a stop at any
+    moment loses nothing: :func:`finish_partitions` repeats the rewrite.
     """
-    kept = df.checkpoint(eager=True)
-    (_by_partition(kept, [partition_col]).write.mode("overwrite")
+    redo = new_table(f"{path}_redo", "write")
+    touched.select(F.col(touched.columns[0]).alias(partition_col)).distinct().write.parquet(f"{redo}/touched")
+    df.write.parquet(f"{redo}/rows")
+    _apply_partitions(spark, redo, path)
+    _file_system(spark, redo).delete(_hadoop_path(spark, redo), True)
+
+
+def finish_partitions(spark: SparkSession, path: str) -> None:
+    """Repeat a partition rewrite of the table at ``path`` that was cut short; call it before reading."""
+    if not path_exists(spark, f"{path}_redo"):
+        return
+    for entry in _file_system(spark, path).listStatus(_hadoop_path(spark, f"{path}_redo")):
+        redo = entry.getPath().toString()
+        if path_exists(spark, f"{redo}/rows/_SUCCESS") and not path_exists(spark, f"{redo}/applied"):
+            _apply_partitions(spark, redo, path)
+            _file_system(spark, redo).create(_hadoop_path(spark, f"{redo}/applied")).close()
+
+
+def _apply_partitions(spark: SparkSession, redo: str, path: str) -> None:
+    touched, rows = spark.read.parquet(f"{redo}/touched"), spark.read.parquet(f"{redo}/rows")
+    partition_col = touched.columns[0]
+    (_by_partition(rows, [partition_col]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
-    emptied = (touched.select(F.col(touched.columns[0]).alias(partition_col)).distinct()
-               .join(kept.select(partition_col).distinct(), partition_col, "left_anti"))
-    gone = [r[0] for r in emptied.collect()]
-    nothing = spark.createDataFrame([], kept.drop(partition_col).schema)
-    for value in gone:
+    emptied = touched.join(rows.select(partition_col).distinct(), partition_col, "left_anti")
+    nothing = spark.createDataFrame([], rows.drop(partition_col).schema)
+    for value in [r[0] for r in emptied.collect()]:
         if path_exists(spark, f"{path}/{partition_col}={value}"):
             nothing.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Iterable[str] = ()) -> None:
+    """Add the rows of one micro-batch, partitioned by ``batch_id`` last.
+
+    A replay of the batch overwrites its own rows and no others.
+    """
+    parts = [*partition_by, "batch_id"]
+    (df.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", *parts).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists at ``path``, on whatever file system it names."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return _file_system(spark, path).exists(_hadoop_path(spark, path))
 
 
 def register_table(spark: SparkSession, database: str, name: str, path: str,

@@ -12,11 +12,12 @@ rewrites only the partitions it touches.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from tillroll import schemas
 from tillroll.operators import access, feeds
@@ -32,11 +33,10 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
             .parquet(path))
 
 
-def drain(stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], None],
-          output_mode: str = "append") -> None:
+def drain(stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], None]) -> None:
     """Run ``batch`` over every available micro-batch, recording progress in ``checkpoint``."""
-    query = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-             .foreachBatch(batch).trigger(availableNow=True).start())
+    query = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch)
+            .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
@@ -46,38 +46,49 @@ AUDIT_COUNTS = schemas._schema(
     "day date, role string, layer string, permitted bigint, denied bigint")
 AUDIT_STORED = schemas._schema(
     "day date, role string, layer string, permitted bigint, denied bigint, month date")
+AUDIT_EVENTS = schemas._schema(
+    "event_id bigint, day date, role string, layer string, permitted boolean, month date, batch_id int")
 
 
 def stream_access_audit(spark: SparkSession, source: str, checkpoint: str, target: str,
                         grants: DataFrame) -> DataFrame:
     """Permitted and denied requests per day, role and layer, kept current as the log streams.
 
-    Requests are deduplicated by event id in the stream's state (no watermark,
-    so late events always count); the aggregate runs in update mode, and each
-    batch rewrites the month partitions of the updated groups with their totals.
+    The judged events are stored by month beside the counts, and copies of an event carry the
+    same time. So a batch reads the stored events of its own days only: it drops those it has
+    seen and counts these days anew. The stream itself keeps no state, and late events always
+    count.
     """
     schema = spark.read.parquet(source).schema
-    log = file_stream(spark, source, schema).dropDuplicates(["event_id"])
-    judged = access.access_audit(log, grants)
-    counts = (judged.groupBy(F.to_date("ts").alias("day"), "role", "layer")
-              .agg(F.sum(F.col("permitted").cast("int")).cast("bigint").alias("permitted"),
-                   F.sum((~F.col("permitted")).cast("int")).cast("bigint").alias("denied")))
-
-    def write(updated: DataFrame, epoch: int) -> None:
-        upd = updated.select(*AUDIT_COUNTS.fieldNames()).withColumn("month", F.trunc("day", "month"))
-        months = upd.select("month").distinct()
-        if sinks.path_exists(spark, target):
-            stored = (spark.read.schema(AUDIT_STORED).parquet(target)
-                      .join(F.broadcast(months), "month", "left_semi"))
-            keep = stored.join(upd, [stored.day == upd.day,
-                                     stored.role.eqNullSafe(upd.role),
-                                     stored.layer.eqNullSafe(upd.layer)], "left_anti")
-            rows = keep.unionByName(upd)
+    events_path = f"{target}_events"
+    sinks.finish_partitions(spark, target)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        day = F.to_date("ts")
+        judged = (access.access_audit(batch, grants).dropDuplicates(["event_id"])
+                  .select("event_id", day.alias("day"), "role", "layer", "permitted",
+                          F.trunc(day, "month").alias("month")).checkpoint(eager=True))
+        # At most one value per calendar day; as literals they prune the files read.
+        days = [r[0] for r in judged.select("day").distinct().collect()]
+        months = sorted({d.replace(day=1) for d in days})
+        touched = F.col("month").isin(months)
+        new = judged
+        if sinks.path_exists(spark, events_path):
+            past = (spark.read.schema(AUDIT_EVENTS).parquet(events_path)
+                    .where(touched & F.col("day").isin(days) & (F.col("batch_id") < epoch)).drop("batch_id"))
+            new = judged.join(past, "event_id", "left_anti")
+            seen = past.unionByName(new)
         else:
-            rows = upd
-        sinks.write_partitions(spark, rows, target, "month", months)
+            seen = new
+        sinks.write_batch(new, events_path, epoch, ["month"])
+        counts = (seen.groupBy("day", "role", "layer", "month")
+                  .agg(F.count_if("permitted").alias("permitted"), F.count_if(~F.col("permitted")).alias("denied")))
+        if sinks.path_exists(spark, target):
+            counts = counts.unionByName(spark.read.schema(AUDIT_STORED).parquet(target)
+                                        .where(touched & ~F.col("day").isin(days)))
+        sinks.write_partitions(spark, counts, target, "month", judged.select("month"))
 
-    drain(counts, checkpoint, write, "update")
+    drain(file_stream(spark, source, schema), checkpoint, write)
     return sinks.read_table(spark, target, AUDIT_COUNTS)
 
 
@@ -108,25 +119,24 @@ def stream_customer_history(spark: SparkSession, source: str, checkpoint: str,
     """The versioned customer dimension, merged batch by batch from the change feed.
 
     Each batch rebuilds only the customers it touches (late changes restate
-    their customer's versions); surviving versions keep their keys. All changes
-    are kept by batch beside the dimension, because a late change can bring back
-    a state that the versions had absorbed.
+    their customer's versions) and rewrites only their hash buckets; surviving
+    versions keep their keys. All changes are kept by bucket beside the
+    dimension, because a late change can bring back a state that the versions
+    had absorbed.
     """
     schema = spark.read.parquet(source).schema
     changes_path = f"{target}_changes"
-    stored = StructType([*schema.fields, StructField("batch_id", IntegerType())])
+    stored = StructType([*schema.fields, StructField(customers.BUCKET, IntegerType()),
+                         StructField("batch_id", IntegerType())])
+    if not sinks.path_exists(spark, f"{target}/_SUCCESS"):
+        customers.store_customer_dimension(spark.createDataFrame([], schemas.DIM_CUSTOMER), target)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        if sinks.table_ready(spark, target, schemas.DIM_CUSTOMER):
-            dim = sinks.read_table(spark, target, schemas.DIM_CUSTOMER)
-        else:
-            dim = spark.createDataFrame([], schemas.DIM_CUSTOMER)
         past = (spark.read.schema(stored).parquet(changes_path).where(F.col("batch_id") < epoch)
                 if sinks.path_exists(spark, changes_path) else None)
-        merged = customers.merge_customer_history(dim, batch, past_changes=past)
-        sinks.write_partitions(spark, batch.withColumn("batch_id", F.lit(epoch)), changes_path,
-                               "batch_id", spark.range(1).select(F.lit(epoch)))
-        sinks.replace_table(merged, target)
+        sinks.write_batch(batch.withColumn(customers.BUCKET, customers.customer_bucket()), changes_path,
+                          epoch, [customers.BUCKET])
+        customers.merge_stored_customer_history(spark, target, batch, past)
 
     drain(file_stream(spark, source, schema), checkpoint, write)
     return sinks.read_table(spark, target, schemas.DIM_CUSTOMER)
@@ -136,6 +146,7 @@ def stream_customer_history(spark: SparkSession, source: str, checkpoint: str,
 
 LANDED_COLUMNS = ["source_file", "record_no", "loaded_at", *LANDED_SALES.order]
 VALUE_COLUMNS = list(LANDED_SALES.order)
+LOAD_DAY = "load_day"
 
 
 def stream_ingest_sales(spark: SparkSession, source: str, checkpoint: str, target: str,
@@ -144,41 +155,40 @@ def stream_ingest_sales(spark: SparkSession, source: str, checkpoint: str, targe
 
     A record is a redelivery when an accepted record loaded earlier, at most
     ``delay_hours`` before it, has equal values (NULL equal to NULL). Each
-    batch checks its rows against the accepted rows of the batch itself and of
-    the stored history within the delay, writes kept rows, rejected rows and
-    its accepted rows under its batch id, so a replayed batch overwrites its
-    own output.
+    batch checks its rows against its own accepted rows and the stored ones of
+    the days within the delay: the kept rows of ``target`` and the redeliveries
+    stored beside it. All are written by load day and batch id, so a replayed
+    batch overwrites its own output.
     """
     schema = spark.read.parquet(source).schema
     landed = conform(spark.createDataFrame([], schema), LANDED_SALES,
                      ["source_file", "record_no", "loaded_at"]).select(*LANDED_COLUMNS).schema
-    stored = StructType([*landed.fields, StructField("batch_id", IntegerType())])
-    history_path = f"{target}_accepted"
-    delay = F.expr(f"INTERVAL {delay_hours} HOURS")
+    stored = StructType([*landed.fields, StructField(LOAD_DAY, DateType()),
+                         StructField("batch_id", IntegerType())])
+    repeats = f"{target}_redelivered"
+    delay = dt.timedelta(hours=delay_hours)
 
     def write(batch: DataFrame, epoch: int) -> None:
         checked = conform(batch, LANDED_SALES, ["source_file", "record_no", "loaded_at"])
-        accepted = checked.where("accepted").select(*LANDED_COLUMNS)
-        rejected = checked.where(~F.col("accepted")).withColumn("batch_id", F.lit(epoch))
-        accepted = accepted.checkpoint(eager=True)
-        earliest = accepted.agg(F.min("loaded_at")).first()[0]
+        sinks.write_batch(checked.where(~F.col("accepted")), quarantine, epoch)
+        accepted = checked.where("accepted").select(*LANDED_COLUMNS).checkpoint(eager=True)
+        first, last = accepted.agg(F.min("loaded_at"), F.max("loaded_at")).first()
         earlier = accepted
-        if earliest is not None and sinks.path_exists(spark, history_path):
-            past = (spark.read.schema(stored).parquet(history_path)
-                    .where((F.col("batch_id") < epoch)
-                           & (F.col("loaded_at") >= F.lit(earliest) - delay))
-                    .select(*LANDED_COLUMNS))
-            earlier = earlier.unionByName(past)
+        for path in (target, repeats):
+            if first is not None and sinks.path_exists(spark, path):
+                since = F.lit(str(first - delay)).cast("timestamp_ntz")
+                past = spark.read.schema(stored).parquet(path).where(
+                    F.col(LOAD_DAY).between((first - delay).date(), last.date())
+                    & (F.col("loaded_at") >= since) & (F.col("batch_id") < epoch))
+                earlier = earlier.unionByName(past.select(*LANDED_COLUMNS))
         e = earlier.select(*[F.col(c).alias(f"_e_{c}") for c in ["loaded_at", *VALUE_COLUMNS]])
-        same = [accepted[c].eqNullSafe(e[f"_e_{c}"]) for c in VALUE_COLUMNS]
-        cond = ((e["_e_loaded_at"] < accepted["loaded_at"])
-                & (e["_e_loaded_at"] >= accepted["loaded_at"] - delay))
-        for s in same:
-            cond = cond & s
-        kept = accepted.join(e, cond, "left_anti")
-        for df, path in ((kept, target), (accepted, history_path), (rejected, quarantine)):
-            sinks.write_partitions(spark, df.withColumn("batch_id", F.lit(epoch)), path,
-                                   "batch_id", spark.range(1).select(F.lit(epoch)))
+        again = (F.col("_e_loaded_at") < F.col("loaded_at")) & (
+            F.col("_e_loaded_at") >= F.col("loaded_at") - F.lit(delay))
+        for c in VALUE_COLUMNS:
+            again = again & F.col(c).eqNullSafe(F.col(f"_e_{c}"))
+        for how, path in (("left_anti", target), ("left_semi", repeats)):
+            rows = accepted.join(e, again, how).withColumn(LOAD_DAY, F.to_date("loaded_at"))
+            sinks.write_batch(rows, path, epoch, [LOAD_DAY])
 
     drain(file_stream(spark, source, schema), checkpoint, write)
     return spark.read.schema(stored).parquet(target).select(*LANDED_COLUMNS)
@@ -215,6 +225,7 @@ def stream_refresh_daily_sales(spark: SparkSession, source: str, checkpoint: str
     """
     schema = spark.read.parquet(source).schema
     cols = schemas.FACT_SALES.fieldNames()
+    sinks.finish_partitions(spark, facts_path)
 
     def write(batch: DataFrame, epoch: int) -> None:
         changes = batch.checkpoint(eager=True)
