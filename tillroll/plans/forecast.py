@@ -93,7 +93,8 @@ def fit_demand(spark: SparkSession, demand: DataFrame, products: DataFrame, cuto
     pair_units = window.groupBy("product_key", "store_key").agg(F.sum("units").alias("u_ps"))
     product_rate = window.groupBy("product_key").agg((F.sum("units") / w).alias("r_p"))
     store_units = window.groupBy("store_key").agg(F.sum("units").alias("u_s"))
-    total_units = window.agg(F.sum("units")).first()[0] or 0.0
+    first, total_units = history.agg(
+        F.min("day"), F.coalesce(F.sum(F.when(F.col("day") >= F.lit(start), F.col("units"))), F.lit(0.0))).first()
     store_share = store_units.select(
         "store_key", (F.col("u_s") / F.lit(max(total_units, 1.0))).alias("share_s"))
     category = (latest_per_key(products.select("product_key", "effective_from", "category"),
@@ -117,7 +118,6 @@ def fit_demand(spark: SparkSession, demand: DataFrame, products: DataFrame, cuto
                         / (F.col("u_s") / F.lit(7.0) + F.lit(factor_weight)))
                        .alias("weekday_factor")))
 
-    first = history.agg(F.min("day")).first()[0]
     month_days = _days_per_month(first, cutoff)
     total_days = float((cutoff - first).days + 1)
     by_month = (history.join(category, "product_key", "left")
@@ -181,7 +181,10 @@ def forecast_demand(model: dict[str, DataFrame], first_day: _dt.date,
 def store_days(demand: DataFrame, model: dict[str, DataFrame], first: _dt.date, days: int) -> DataFrame:
     """Units per store and day from ``first`` on: actual, forecast and the store's average."""
     last = first + _dt.timedelta(days=days - 1)
-    predicted = (forecast_demand(model, first, days)
+    # Products of a category share all factors, so their rates are summed before days multiply the rows.
+    rates = (model["rates"].groupBy("store_key", "category").agg(F.sum("base_rate").alias("base_rate"))
+             .withColumn("product_key", F.lit(None).cast("bigint")))
+    predicted = (forecast_demand(model | {"rates": rates}, first, days)
                  .groupBy("store_key", F.col("forecast_date").alias("day"))
                  .agg(F.sum("forecast_units").alias("forecast")))
     actual = (demand.where(F.col("day").between(F.lit(first), F.lit(last)))
