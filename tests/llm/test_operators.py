@@ -126,6 +126,18 @@ def test_training_order_round_trip(spark):
     assert b"".join(r["data"] for r in rest) == data[73 * 128:]
 
 
+def test_shard_files_hold_the_training_order(spark, scratch):
+    path, docs = vocabulary("byte_bpe_50k.tiktoken"), make(spark, [*ODD, *(prose(k, 50) for k in range(30))])
+    want = [r["data"] for r in sorted(training_order.training_shards(docs, path, 64, per_shard=50).collect())]
+    for _ in range(2):
+        files = sorted(training_order.write_shard_files(docs, path, f"{scratch}/shards", 64, per_shard=50).collect())
+        assert sorted(os.listdir(f"{scratch}/shards")) == [r["file"] for r in files]
+        assert [open(f"{scratch}/shards/{r['file']}", "rb").read() for r in files] == want
+    assert [(r["first_slot"], r["n_sequences"] * r["stride"]) for r in files] == [
+        (50 * k, len(data)) for k, data in enumerate(want)]
+    assert training_order.write_shard_files(docs.limit(0), path, f"{scratch}/none").count() == 0
+
+
 def test_secrets(spark):
     # Made-up credentials for this test.
     texts = [*ODD, 'é PassWord = "abc123xyz" and token:short', "token=token : abcdef", "AKIA" + "A1" * 9 + " " + "0a" * 12,

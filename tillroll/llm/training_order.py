@@ -10,10 +10,12 @@ stopped at a slot finds it again by a multiplication.
 from __future__ import annotations
 
 import base64
+import uuid
 from array import array
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.functions import pandas_udf
@@ -118,14 +120,8 @@ def token_sequences(docs: DataFrame, path: str, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, "part int, place bigint, doc_ids array<bigint>, tokens binary")
 
 
-def training_shards(docs: DataFrame, path: str, length: int = SEQUENCE_TOKENS,
-                    per_shard: int = SHARD_SEQUENCES, key: int = KEY) -> DataFrame:
-    """Shards in training order: shard, first_slot, n_sequences, stride, doc_ids, data.
-
-    Sequence s lies in shard s // per_shard from byte (s - first_slot) * stride on, as
-    16-bit little-endian ids; ``doc_ids`` lists the documents of each sequence in turn.
-    An empty table gives no shard.
-    """
+def ordered_sequences(docs: DataFrame, path: str, length: int, per_shard: int, key: int) -> DataFrame:
+    """Sequences by slot, each shard's in one partition: shard, slot, doc_ids, tokens."""
     sequences = staged(token_sequences(docs, path, length), "sequences")
     sizes = sequences.groupBy("part").agg(F.count("*").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -134,30 +130,68 @@ def training_shards(docs: DataFrame, path: str, length: int = SEQUENCE_TOKENS,
     slots = (sequences.join(small(first), "part")
              .select(slot_of(F.col("first") + F.col("place"), total, key).alias("slot"), "doc_ids", "tokens")
              .withColumn("shard", F.floor(F.col("slot") / per_shard)))
-    stride = 2 * length
+    return (slots.repartitionByRange("shard").sortWithinPartitions("slot")
+            .select("shard", "slot", "doc_ids", "tokens"))
+
+
+def _shards(batches):
+    """Join ordered sequences to shards: shard, first slot, documents per sequence, sequences."""
+    shard, slot, owners, data = None, 0, [], []
+    for batch in batches:
+        for s, t, i, d in zip(*(batch.column(c).to_pylist() for c in ("shard", "slot", "doc_ids", "tokens"))):
+            if s != shard:
+                if data:
+                    yield shard, slot, owners, data
+                shard, slot, owners, data = s, t, [], []
+            owners.append(i)
+            data.append(d)
+    if data:
+        yield shard, slot, owners, data
 
+
+def training_shards(docs: DataFrame, path: str, length: int = SEQUENCE_TOKENS,
+                    per_shard: int = SHARD_SEQUENCES, key: int = KEY) -> DataFrame:
+    """Shards in training order: shard, first_slot, n_sequences, stride, doc_ids, data.
+
+    Sequence s lies in shard s // per_shard from byte (s - first_slot) * stride on, as
+    16-bit little-endian ids; ``doc_ids`` lists the documents of each sequence in turn.
+    An empty table gives no shard.
+    """
     def pack(batches):
-        shard, slot, owners, data = None, 0, [], []
-        for batch in batches:
-            for s, t, i, d in zip(*(batch.column(c).to_pylist() for c in ("shard", "slot", "doc_ids", "tokens"))):
-                if s != shard:
-                    if data:
-                        yield shard_row(shard, slot, owners, data)
-                    shard, slot, owners, data = s, t, [], []
-                owners.append(i)
-                data.append(d)
-        if data:
-            yield shard_row(shard, slot, owners, data)
-
-    def shard_row(shard, slot, owners, data):
-        return pa.RecordBatch.from_arrays(
-            [pa.array([shard]), pa.array([slot]), pa.array([len(data)]), pa.array([stride]),
-             pa.array([owners], pa.list_(pa.list_(pa.int64()))), pa.array([b"".join(data)], pa.binary())],
-            names=["shard", "first_slot", "n_sequences", "stride", "doc_ids", "data"])
+        for shard, slot, owners, data in _shards(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([shard]), pa.array([slot]), pa.array([len(data)]), pa.array([2 * length]),
+                 pa.array([owners], pa.list_(pa.list_(pa.int64()))), pa.array([b"".join(data)], pa.binary())],
+                names=["shard", "first_slot", "n_sequences", "stride", "doc_ids", "data"])
+
+    return ordered_sequences(docs, path, length, per_shard, key).mapInArrow(
+        pack, "shard bigint, first_slot bigint, n_sequences bigint, stride bigint, "
+              "doc_ids array<array<bigint>>, data binary")
 
-    return (slots.repartitionByRange("shard").sortWithinPartitions("slot").select("shard", "slot", "doc_ids", "tokens")
-            .mapInArrow(pack, "shard bigint, first_slot bigint, n_sequences bigint, stride bigint, "
-                              "doc_ids array<array<bigint>>, data binary"))
+
+def write_shard_files(docs: DataFrame, path: str, folder: str, length: int = SEQUENCE_TOKENS,
+                      per_shard: int = SHARD_SEQUENCES, key: int = KEY) -> DataFrame:
+    """Write the shards as plain binary files into ``folder``: file, first_slot, n_sequences, stride.
+
+    ``folder`` is shared by all executors. A trainer reads the files by name from first to
+    last, or seeks to (slot - first_slot) * stride. A file gets its name once it is complete,
+    so a task that is run again leaves no half-written shard. An empty table gives no file.
+    """
+    def write(batches):
+        files, root = FileSystem.from_uri(folder)
+        files.create_dir(root)
+        for shard, slot, _, data in _shards(batches):
+            name = f"shard-{shard:09d}.bin"
+            unfinished = f"{root}/{name}.{uuid.uuid4().hex}"
+            with files.open_output_stream(unfinished) as out:
+                for sequence in data:
+                    out.write(sequence)
+            files.move(unfinished, f"{root}/{name}")
+            yield pa.RecordBatch.from_pydict({"file": [name], "first_slot": [slot], "n_sequences": [len(data)],
+                                              "stride": [2 * length]})
+
+    return staged(ordered_sequences(docs, path, length, per_shard, key).mapInArrow(
+        write, "file string, first_slot bigint, n_sequences bigint, stride bigint"), "shard-files")
 
 
 def read_from(shards: DataFrame, slot: int, per_shard: int = SHARD_SEQUENCES) -> DataFrame:
