@@ -128,7 +128,7 @@ def stream_customer_history(spark: SparkSession, source: str, checkpoint: str,
     changes_path = f"{target}_changes"
     stored = StructType([*schema.fields, StructField(customers.BUCKET, IntegerType()),
                          StructField("batch_id", IntegerType())])
-    if not sinks.path_exists(spark, f"{target}/_SUCCESS"):
+    if not sinks.path_exists(spark, target):
         customers.store_customer_dimension(spark.createDataFrame([], schemas.DIM_CUSTOMER), target)
 
     def write(batch: DataFrame, epoch: int) -> None:
