@@ -231,13 +231,14 @@ def test_contamination(spark):
 def test_line_deduplication(spark):
     notice, local = "This notice stands on very many sites.", "This line stands on two sites only."
     texts = [*ODD, *(f"{prose(k, 12)}\n{notice}\n{prose(k + 50, 12)}" for k in range(20)),
-             *(f"{prose(k, 12)}\n{local}" for k in range(2)), notice]
+             *(f"{prose(k, 12)}\n{local}" for k in range(2)), notice, f"{notice}\n{notice}\nOwn text."]
     got = {r["doc_id"]: r for r in line_dedup.remove_boilerplate(make(spark, texts)).collect()}
     first = len(ODD)
     for i, text in enumerate(texts):
-        removed = first < i < first + 20
-        assert got[i]["text"] == (text.replace(notice + "\n", "") if removed else text)
-        assert got[i]["n_lines_removed"] == removed
+        lines = (text or "").split("\n")
+        left = [line for line in lines if line != notice or i == first]
+        assert got[i]["text"] == (None if text is None else "\n".join(left))
+        assert got[i]["n_lines_removed"] == len(lines) - len(left)
 
 
 def test_quality_model_on_held_out_rows(spark):

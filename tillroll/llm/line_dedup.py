@@ -16,9 +16,6 @@ from tillroll.sources.tables import scan_table
 LEAST_SITES = 5
 #: Shorter lines are left alone: they recur in ordinary prose.
 LEAST_WORDS = 5
-#: A document that would lose more than this share of its text is a copy as a whole, not a page
-#: with boilerplate; it is left to near-duplicate removal.
-MOST_REMOVED = 0.5
 #: Standard error of the sketches. The band that is counted exactly reaches from half to
 #: twice the threshold, so a line outside it would need an error of five times this.
 SKETCH_ERROR = 0.1
@@ -47,12 +44,12 @@ def boilerplate_lines(docs: DataFrame, least_sites: int = LEAST_SITES, least_wor
         spread.where(F.col("sites") >= 2 * least_sites).select("hash", "first")), "boilerplate")
 
 
-def remove_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES, least_words: int = LEAST_WORDS,
-                       most_removed: float = MOST_REMOVED) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with boilerplate lines removed from ``text``, and ``n_lines_removed``.
 
     The document with the smallest id keeps the line, so no text leaves the corpus
-    altogether. Null and empty texts stay as they are; other columns pass through.
+    altogether. A document that holds nothing else keeps its row, with an empty text.
+    Null and empty texts stay as they are; other columns pass through.
     """
     listed = small(boilerplate_lines(docs, least_sites, least_words))
     per_doc = staged(
@@ -61,13 +58,11 @@ def remove_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES, least_wo
         .where("doc_id != first").groupBy("doc_id").agg(F.collect_set("hash").alias("_listed")), "removals")
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda line: ~F.array_contains("_listed", _hash(line)))
-    text = F.array_join(left, "\n")
-    apply = F.col("_listed").isNotNull() & (F.length("_left") >= (1 - most_removed) * F.length("text"))
+    apply = F.col("_listed").isNotNull()
     out = (docs.join(small(per_doc), "doc_id", "left")
-           .withColumn("_left", F.when(F.col("_listed").isNotNull(), text))
-           .withColumn("n_lines_removed", F.when(apply, F.size(lines) - F.size(F.split("_left", "\n")))
-                       .otherwise(0).cast("bigint"))
-           .withColumn("text", F.when(apply, F.col("_left")).otherwise(F.col("text"))))
+           .withColumn("_left", F.when(apply, left))
+           .withColumn("n_lines_removed", F.when(apply, F.size(lines) - F.size("_left")).otherwise(0).cast("bigint"))
+           .withColumn("text", F.when(apply, F.array_join("_left", "\n")).otherwise(F.col("text"))))
     return out.select(*docs.columns, "n_lines_removed")
 
 
