@@ -163,6 +163,16 @@ def test_personal_data():
     assert personal_data.luhn("4111111111111111") and not personal_data.luhn("4111111111111112")
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Made-up payment details for this test.
+    spaced, plain = "DE89 3704 0044 0532 0130 00", "DE89370400440532013000"
+    for before, number, after in (("", spaced, " BIC COBADEFF"), ("", plain, " EUR 250"), ("REF AT12 3456 ", spaced, ""),
+                                  ("", "NO93 8601 1117 947", " NOK 1200 KID 42"), ("", plain, f" {'A1' * 8}")):
+        spans = [s[1:3] for s in personal_data.find_spans(before + number + after) if s[0] == "iban"]
+        assert spans == [(len(before), len(before + number))]
+    assert personal_data.accounts(f"{plain}0 {plain[:-1]} {plain[:-1]}1") == []
+
+
 def test_quality_rules():
     clean = "\n".join(prose(k, 14) + "." for k in range(5))
     assert quality_rules.measure(clean)[-2:] == (False, True)

@@ -28,13 +28,22 @@ CONTEXT = {
 #: Score of a confirmed span without context; a context word adds CONTEXT_SCORE.
 SCORE = {"email": 0.8, "ip": 0.5, "card": 0.7, "phone": 0.5, "iban": 0.7}
 CONTEXT_SCORE = 0.2
+#: Characters of an account number, by country.
+ACCOUNT_LENGTH = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 _LOCAL = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_ACCOUNT = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
+_REST = {n: re.compile(r"(?: ?[A-Z0-9]){%s}(?![A-Za-z0-9])" % (n - 4 if n else "11,30"))
+         for n in {None, *ACCOUNT_LENGTH.values()}}
 
 
 def emails(text: str) -> list[tuple[int, int]]:
@@ -61,6 +70,21 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def accounts(text: str) -> list[tuple[int, int]]:
+    """Spans of international account numbers.
+
+    The country gives the length, so words and amounts that follow are not taken for a part
+    of the number. With a country of unknown length it reaches as far as it can.
+    """
+    spans, low = [], 0
+    for m in _ACCOUNT.finditer(text):
+        rest = _REST[ACCOUNT_LENGTH.get(m[1])].match(text, m.end())
+        if rest and m.start() >= low and mod97(text[m.start():rest.end()].replace(" ", "")):
+            low = rest.end()
+            spans.append((m.start(), low))
+    return spans
+
+
 def _digits(found: str) -> str:
     return "".join(c for c in found if "0" <= c <= "9")
 
@@ -86,9 +110,9 @@ def _score(text: str, kind: str, start: int, end: int) -> float:
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """Confirmed spans (kind, start, end, score), by kind and start; offsets count code points."""
     found = [("email", s, e) for s, e in emails(text)]
-    for kind, pattern, holds in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone),
-                                 ("iban", _IBAN, lambda x: mod97(x.replace(" ", "")))):
+    for kind, pattern, holds in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
         found += [(kind, m.start(), m.end()) for m in pattern.finditer(text) if holds(m[0])]
+    found += [("iban", s, e) for s, e in accounts(text)]
     scored = [(k, s, e, _score(text, k, s, e)) for k, s, e in found]
     return [x for x in scored if x[0] in BASE_KINDS or x[3] >= LEAST_SCORE]
 
