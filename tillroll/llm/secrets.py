@@ -1,11 +1,11 @@
-"""Secrets in texts, found through a trigram index of the corpus.
+"""Secrets in texts, found behind a trigram filter.
 
 From the syntax tree of each rule's pattern a Boolean trigram query is derived: the
-trigrams that any match must hold. An inverted index answers the queries. It is
-partitioned by document: the posting list of a trigram is a Boolean column next to
-the texts, so intersecting postings is a logical AND, and the candidates are verified
-with the full pattern where their text already is, without moving it. Rules without
-mandatory trigrams verify every document.
+trigrams that any match must hold. Each text is searched for these trigrams, and the
+answers stand in Boolean columns next to it, so the candidates are verified with the
+full pattern where their text already is, without moving it. No index is stored: each
+trigram is asked for once, and building an index would search every text as well. Rules
+without mandatory trigrams verify every document.
 """
 
 from __future__ import annotations
