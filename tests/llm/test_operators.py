@@ -138,6 +138,14 @@ def test_shard_files_hold_the_training_order(spark, scratch):
     assert training_order.write_shard_files(docs.limit(0), path, f"{scratch}/none").count() == 0
 
 
+def test_stored_documents_become_shard_files(spark, scratch):
+    path, docs = vocabulary("byte_bpe_50k.tiktoken"), make(spark, [*ODD, *(prose(k, 50) for k in range(30))])
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    files = training_order.run_training_shards(spark, scratch, os.path.dirname(path)).collect()
+    assert files and all(os.path.getsize(r["file"].removeprefix("file:")) == r["n_sequences"] * r["stride"] for r in files)
+    assert {i for r in files for owners in r["doc_ids"] for i in owners} == set(range(len(ODD) + 30))
+
+
 def test_secrets(spark):
     # Made-up credentials for this test.
     texts = [*ODD, 'é PassWord = "abc123xyz" and token:short', "token=token : abcdef", "AKIA" + "A1" * 9 + " " + "0a" * 12,

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from tillroll.llm.common import SLICE, small, staged, tokenizer_folder
+from tillroll.llm.common import SLICE, shared_folder, small, staged, tokenizer_folder
 from tillroll.sources.tables import scan_table
 
 #: Tokens per sequence, sequences per shard, and the key of the order.
@@ -171,7 +171,7 @@ def training_shards(docs: DataFrame, path: str, length: int = SEQUENCE_TOKENS,
 
 def write_shard_files(docs: DataFrame, path: str, folder: str, length: int = SEQUENCE_TOKENS,
                       per_shard: int = SHARD_SEQUENCES, key: int = KEY) -> DataFrame:
-    """Write the shards as plain binary files into ``folder``: file, first_slot, n_sequences, stride.
+    """Write the shards as plain binary files into ``folder``: file, first_slot, n_sequences, stride, doc_ids.
 
     ``folder`` is shared by all executors. A trainer reads the files by name from first to
     last, or seeks to (slot - first_slot) * stride. A file gets its name once it is complete,
@@ -180,7 +180,7 @@ def write_shard_files(docs: DataFrame, path: str, folder: str, length: int = SEQ
     def write(batches):
         files, root = FileSystem.from_uri(folder)
         files.create_dir(root)
-        for shard, slot, _, data in _shards(batches):
+        for shard, slot, owners, data in _shards(batches):
             name = f"shard-{shard:09d}.bin"
             unfinished = f"{root}/{name}.{uuid.uuid4().hex}"
             with files.open_output_stream(unfinished) as out:
@@ -188,10 +188,11 @@ def write_shard_files(docs: DataFrame, path: str, folder: str, length: int = SEQ
                     out.write(sequence)
             files.move(unfinished, f"{root}/{name}")
             yield pa.RecordBatch.from_pydict({"file": [name], "first_slot": [slot], "n_sequences": [len(data)],
-                                              "stride": [2 * length]})
+                                              "stride": [2 * length], "doc_ids": [owners]})
 
     return staged(ordered_sequences(docs, path, length, per_shard, key).mapInArrow(
-        write, "file string, first_slot bigint, n_sequences bigint, stride bigint"), "shard-files")
+        write, "file string, first_slot bigint, n_sequences bigint, stride bigint, doc_ids array<array<bigint>>"),
+                  "shard-files")
 
 
 def read_from(shards: DataFrame, slot: int, per_shard: int = SHARD_SEQUENCES) -> DataFrame:
@@ -205,6 +206,12 @@ def read_from(shards: DataFrame, slot: int, per_shard: int = SHARD_SEQUENCES) ->
 
 
 def run_training_shards(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """All documents as shards of 4,096 sequences of 1,024 tokens in training order."""
-    return training_shards(scan_table(spark, folder, "documents"),
-                           f"{tokenizer_folder(tokenizers)}/byte_bpe_50k.tiktoken")
+    """Write all documents as shard files of 4,096 sequences of 1,024 tokens in training order.
+
+    The files go to a new folder under ``spark.checkpoint.dir``; the result lists them with
+    their full paths.
+    """
+    shards = f"{shared_folder(spark)}/training-shards-{uuid.uuid4().hex}"
+    files = write_shard_files(scan_table(spark, folder, "documents"),
+                              f"{tokenizer_folder(tokenizers)}/byte_bpe_50k.tiktoken", shards)
+    return files.withColumn("file", F.concat(F.lit(f"{shards}/"), "file"))
