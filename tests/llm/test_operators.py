@@ -126,6 +126,31 @@ def test_training_order_round_trip(spark):
     assert b"".join(r["data"] for r in rest) == data[73 * 128:]
 
 
+def test_each_sequence_lies_in_its_slot(spark):
+    path, texts = vocabulary("byte_bpe_50k.tiktoken"), [*ODD, *(prose(k, 50) for k in range(30))]
+    docs = make(spark, texts).coalesce(1)
+    encode = training_order._encoder(path).encode_ordinary
+    stream = [t for text in texts for t in [*encode(text or ""), training_order.END]]
+    stream += [training_order.END] * (-len(stream) % 64)
+    want = np.array(stream, "<u2").reshape(-1, 64)
+    data = b"".join(r["data"] for r in sorted(training_order.training_shards(docs, path, 64, per_shard=50).collect()))
+    slots = training_order.feistel_slots(np.arange(len(want)), len(want), training_order.KEY)
+    assert (np.frombuffer(data, "<u2").reshape(-1, 64)[slots] == want).all()
+
+
+def test_packed_ids_come_back():
+    pick = np.random.default_rng(2)
+    common = pick.permutation(2**16).astype(np.uint16)
+    ids = np.concatenate([[0, 65_535], pick.integers(0, 2**16, 500)]).astype(np.uint16)
+    assert training_order.unpack_ids(training_order.pack_ids(ids, np.argsort(common)), len(ids), common) == ids.tobytes()
+
+
+def test_folders_are_named_as_in_spark(scratch):
+    for folder in (scratch, f"file:{scratch}", f"file://{scratch}", os.path.relpath(scratch)):
+        files, path = training_order.open_folder(folder)
+        assert files.type_name == "local" and os.path.samefile(path, scratch)
+
+
 def test_shard_files_hold_the_training_order(spark, scratch):
     path, docs = vocabulary("byte_bpe_50k.tiktoken"), make(spark, [*ODD, *(prose(k, 50) for k in range(30))])
     want = [r["data"] for r in sorted(training_order.training_shards(docs, path, 64, per_shard=50).collect())]

@@ -4,12 +4,14 @@ A keyed Feistel network permutes the sequence numbers, so every sequence gets it
 slot by arithmetic alone: nothing is sorted by random numbers, and the same key gives the
 same order again. Cycle-walking keeps the slots dense for any number of sequences. Ranges
 of slots become shards in which all sequences have the same length in bytes; a reader that
-stopped at a slot finds it again by a multiplication.
+stopped at a slot finds it again by a multiplication. On the way to its shard a sequence
+travels packed, at about half its size.
 """
 
 from __future__ import annotations
 
 import base64
+import os
 import uuid
 from array import array
 
@@ -26,6 +28,8 @@ from tillroll.sources.tables import scan_table
 #: Tokens per sequence, sequences per shard, and the key of the order.
 SEQUENCE_TOKENS, SHARD_SEQUENCES, KEY = 1024, 4096, 20240229
 ROUNDS = 6
+#: Documents, and characters of each, that tell which ids are common. They affect the packed size only.
+SAMPLE_DOCUMENTS, SAMPLE_CHARS = 500, 10_000
 #: Ends a document and fills the last sequence of a task; free in the rank file.
 END = 50_256
 #: The split of the byte-level vocabulary: endings, words, numbers, symbols, white space.
@@ -77,12 +81,35 @@ def slot_of(number: Column, total: int, key: int) -> Column:
     return slots(number)
 
 
-def token_sequences(docs: DataFrame, path: str, length: int) -> DataFrame:
+def common_ids(docs: DataFrame, path: str) -> np.ndarray:
+    """All 16-bit ids, those that are most common in a sample of the documents first."""
+    counts, encode = np.zeros(2**16, np.int64), _encoder(path)
+    for (text,) in docs.select(F.left("text", F.lit(SAMPLE_CHARS))).limit(SAMPLE_DOCUMENTS).collect():
+        counts += np.bincount(encode.encode_ordinary(text or ""), minlength=2**16)
+    return np.argsort(-counts, kind="stable").astype(np.uint16)
+
+
+def pack_ids(ids: np.ndarray, places: np.ndarray) -> bytes:
+    """Compress 16-bit ids, given each id's place among the common ids.
+
+    Common ids have small places, so the high bytes, stored first, are mostly zero.
+    """
+    return pa.compress(places[ids].astype("<u2").view(np.uint8).reshape(-1, 2).T[::-1].tobytes(), "zstd", asbytes=True)
+
+
+def unpack_ids(packed: bytes, length: int, ids: np.ndarray) -> bytes:
+    """The little-endian 16-bit ids of a packed sequence of ``length`` tokens; ``ids`` as of :func:`common_ids`."""
+    halves = np.frombuffer(pa.decompress(packed, 2 * length, "zstd", asbytes=True), np.uint8).reshape(2, length)
+    return ids[halves[0].astype(np.uint16) << 8 | halves[1]].astype("<u2").tobytes()
+
+
+def token_sequences(docs: DataFrame, path: str, length: int, common: np.ndarray) -> DataFrame:
     """Texts as one stream of 16-bit ids per task, cut into sequences of ``length`` tokens.
 
     Columns: part and place (the task and the position in it), doc_ids (documents with
-    tokens in the sequence) and tokens. Null and empty texts give an end token only.
+    tokens in the sequence) and tokens, packed. Null and empty texts give an end token only.
     """
+    places = np.argsort(common).astype(np.uint16)
     schema = pa.schema([("part", pa.int32()), ("place", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                         ("tokens", pa.binary())])
 
@@ -108,21 +135,22 @@ def token_sequences(docs: DataFrame, path: str, length: int) -> DataFrame:
             yield rows(part, place, stream, owners, 1)
 
     def rows(part, place, stream, owners, n):
-        data, doc_ids = stream.tobytes(), [[] for _ in range(n)]
+        data, doc_ids = np.array(stream[:n * length], np.uint16).reshape(n, length), [[] for _ in range(n)]
         for (at, i), (end, _) in zip(owners, [*owners[1:], (len(stream), None)]):
             for k in range(at // length, min(n, -(-end // length))):
                 doc_ids[k].append(i)
         return pa.RecordBatch.from_arrays(
             [pa.array([part] * n, pa.int32()), pa.array(range(place, place + n), pa.int64()),
              pa.array(doc_ids, pa.list_(pa.int64())),
-             pa.array([data[2 * length * k:2 * length * (k + 1)] for k in range(n)], pa.binary())], schema=schema)
+             pa.array([pack_ids(ids, places) for ids in data], pa.binary())], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(cut, "part int, place bigint, doc_ids array<bigint>, tokens binary")
 
 
-def ordered_sequences(docs: DataFrame, path: str, length: int, per_shard: int, key: int) -> DataFrame:
-    """Sequences by slot, each shard's in one partition: shard, slot, doc_ids, tokens."""
-    sequences = staged(token_sequences(docs, path, length), "sequences")
+def ordered_sequences(docs: DataFrame, path: str, length: int, per_shard: int, key: int,
+                      common: np.ndarray) -> DataFrame:
+    """Sequences by slot, each shard's in one partition: shard, slot, doc_ids, packed tokens."""
+    sequences = staged(token_sequences(docs, path, length, common), "sequences")
     sizes = sequences.groupBy("part").agg(F.count("*").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     first = staged(sizes.select("part", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")), "parts")
@@ -134,8 +162,8 @@ def ordered_sequences(docs: DataFrame, path: str, length: int, per_shard: int, k
             .select("shard", "slot", "doc_ids", "tokens"))
 
 
-def _shards(batches):
-    """Join ordered sequences to shards: shard, first slot, documents per sequence, sequences."""
+def _shards(batches, length, common):
+    """Join ordered sequences to shards: shard, first slot, documents per sequence, unpacked sequences."""
     shard, slot, owners, data = None, 0, [], []
     for batch in batches:
         for s, t, i, d in zip(*(batch.column(c).to_pylist() for c in ("shard", "slot", "doc_ids", "tokens"))):
@@ -144,7 +172,7 @@ def _shards(batches):
                     yield shard, slot, owners, data
                 shard, slot, owners, data = s, t, [], []
             owners.append(i)
-            data.append(d)
+            data.append(unpack_ids(d, length, common))
     if data:
         yield shard, slot, owners, data
 
@@ -157,18 +185,28 @@ def training_shards(docs: DataFrame, path: str, length: int = SEQUENCE_TOKENS,
     16-bit little-endian ids; ``doc_ids`` lists the documents of each sequence in turn.
     An empty table gives no shard.
     """
+    common = common_ids(docs, path)
+
     def pack(batches):
-        for shard, slot, owners, data in _shards(batches):
+        for shard, slot, owners, data in _shards(batches, length, common):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([shard]), pa.array([slot]), pa.array([len(data)]), pa.array([2 * length]),
                  pa.array([owners], pa.list_(pa.list_(pa.int64()))), pa.array([b"".join(data)], pa.binary())],
                 names=["shard", "first_slot", "n_sequences", "stride", "doc_ids", "data"])
 
-    return ordered_sequences(docs, path, length, per_shard, key).mapInArrow(
+    return ordered_sequences(docs, path, length, per_shard, key, common).mapInArrow(
         pack, "shard bigint, first_slot bigint, n_sequences bigint, stride bigint, "
               "doc_ids array<array<bigint>>, data binary")
 
 
+def open_folder(folder: str) -> tuple[FileSystem, str]:
+    """File system and path of a folder named as Spark names it, with or without a scheme."""
+    scheme, found, rest = folder.partition("://")
+    if not found and not folder.startswith("file:"):
+        return FileSystem.from_uri(os.path.abspath(folder))
+    return FileSystem.from_uri(f"s3://{rest}" if scheme in ("s3a", "s3n") else folder)
+
+
 def write_shard_files(docs: DataFrame, path: str, folder: str, length: int = SEQUENCE_TOKENS,
                       per_shard: int = SHARD_SEQUENCES, key: int = KEY) -> DataFrame:
     """Write the shards as plain binary files into ``folder``: file, first_slot, n_sequences, stride, doc_ids.
@@ -177,10 +215,12 @@ def write_shard_files(docs: DataFrame, path: str, folder: str, length: int = SEQ
     last, or seeks to (slot - first_slot) * stride. A file gets its name once it is complete,
     so a task that is run again leaves no half-written shard. An empty table gives no file.
     """
+    common = common_ids(docs, path)
+
     def write(batches):
-        files, root = FileSystem.from_uri(folder)
+        files, root = open_folder(folder)
         files.create_dir(root)
-        for shard, slot, owners, data in _shards(batches):
+        for shard, slot, owners, data in _shards(batches, length, common):
             name = f"shard-{shard:09d}.bin"
             unfinished = f"{root}/{name}.{uuid.uuid4().hex}"
             with files.open_output_stream(unfinished) as out:
@@ -190,7 +230,7 @@ def write_shard_files(docs: DataFrame, path: str, folder: str, length: int = SEQ
             yield pa.RecordBatch.from_pydict({"file": [name], "first_slot": [slot], "n_sequences": [len(data)],
                                               "stride": [2 * length], "doc_ids": [owners]})
 
-    return staged(ordered_sequences(docs, path, length, per_shard, key).mapInArrow(
+    return staged(ordered_sequences(docs, path, length, per_shard, key, common).mapInArrow(
         write, "file string, first_slot bigint, n_sequences bigint, stride bigint, doc_ids array<array<bigint>>"),
                   "shard-files")
 
