@@ -114,7 +114,7 @@ def test_raw_files_keep_quotes_backslashes_and_broken_lines(spark, scratch):
     os.mkdir(f"{scratch}/in")
     with open(f"{scratch}/in/a.csv", "w", encoding="utf-8") as f:
         f.write('x,y\n"say ""hi""","end\\"\n"",\n"a","b","c"\n"open,1\n')
-    rows = landing_files.land_files(spark, f"{scratch}/in", f"{scratch}/raw", ["x", "y"], "2025-01-01 00:00:00")
+    rows = landing_files.load_lines(spark, f"{scratch}/in", ["x", "y"], "2025-01-01 00:00:00")
     assert {(r.source_file, r.x, r.y, r.corrupt_record) for r in rows.collect()} == {
         ("a.csv", 'say "hi"', "end\\", None), ("a.csv", "", None, None),
         ("a.csv", None, None, '"a","b","c"'), ("a.csv", None, None, '"open,1')}
@@ -151,3 +151,60 @@ def test_recommended_products_are_new_to_the_customer(spark, small_dir):
     for customer, found in ranks.items():
         assert [n for n, _ in found] == list(range(1, min(10, products - held[customer]) + 1))
         assert [s for _, s in found] == sorted((s for _, s in found), reverse=True)
+
+
+def test_batch_drops_other_facts_before_they_are_shuffled(spark, small_dir):
+    facts = scan_table(spark, small_dir, "fact_sales")
+    lines = spark.createDataFrame([("SO1", 1), ("SO1", None)], "order_id string, order_line_number bigint")
+    kept = loads.facts_of_lines(facts, lines).groupBy("order_id").count()
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("HashAggregate") < plan.index("BroadcastHashJoin") < plan.index("parquet") and "LeftSemi" in plan
+    assert plan.count("Exchange hashpartitioning(order_id") == 1
+
+
+def test_sales_batch_worked_out_by_hand(spark):
+    """Products, people, stores and orders are made up for the test."""
+    def at(day):
+        return dt.datetime(2025, 3, day, 10)
+
+    facts = spark.createDataFrame([_sale(*r) for r in [(7, "A", 1, 20250301), (9, "A", 1, 20250301), (3, "B", 1, 20250301)]],
+                                  schemas.FACT_SALES)
+    products = spark.createDataFrame([("P", 1, at(1), at(5)), ("P", 2, at(5), None), ("P", 4, at(5), None), ("Q", 3, at(9), None)],
+                                     "sku string, product_key bigint, effective_from timestamp_ntz, effective_to timestamp_ntz")
+    customers = spark.createDataFrame([("C", 11, at(1), at(3)), ("C", 12, at(3), None)],
+                                      "customer_id string, customer_key bigint, effective_from timestamp_ntz, effective_to timestamp_ntz")
+    stores = spark.createDataFrame([("S", 21), ("S", 22)], "store_id string, store_key bigint")
+    staff = spark.createDataFrame([("E", 31), ("E", 30)], "employee_id string, employee_key bigint")
+    money = [Decimal("5.00")] * 5
+
+    def line(no, op, order, number, day, customer, sku, store, employee):
+        return ("f", no, at(20), op, order, number, at(day), customer, sku, store, employee, 2, *money, "CARD")
+
+    deduped = spark.createDataFrame([
+        line(1, "U", "A", 1, 4, "C", "P", "S", "E"), line(2, "I", "A", None, 5, None, "P", "S", None),
+        line(3, "I", "N", 1, 2, "C", "P", "S", "X"), line(4, "D", "B", 1, 4, "C", "P", "S", "E"),
+        line(5, "I", "N", 2, 4, "C", "Q", "S", "E"), line(6, "I", "N", 3, 4, "C", "Q", "T", "E")],
+        "source_file string, record_no bigint, loaded_at timestamp_ntz, op string, order_id string, order_line_number bigint, "
+        "sold_at timestamp_ntz, customer_id string, sku string, store_id string, employee_id string, quantity bigint, "
+        "unit_price decimal(12,2), discount_amount decimal(12,2), tax_amount decimal(12,2), gross_amount decimal(14,2), "
+        "net_amount decimal(14,2), payment_method string")
+    loaded, rejected = loads.load_sales_batch(deduped, facts, products, customers, stores, staff)
+    rows = {(r.order_id, r.order_line_number): r for r in loaded.collect()}
+    assert {k: (r.date_key, r.customer_key, r.product_key, r.store_key, r.employee_key) for k, r in rows.items()} == {
+        ("A", 1): (20250304, 12, 1, 22, 31), ("A", None): (20250305, None, 4, 22, None), ("N", 1): (20250302, 11, 1, 22, None)}
+    assert rows["A", 1].sale_key == 9
+    assert {rows["A", None].sale_key, rows["N", 1].sale_key} == {10, 11}
+    assert {(r.record_no, r.reason) for r in rejected.collect()} == {(5, "unresolved:sku"), (6, "unresolved:sku,unresolved:store_id")}
+
+
+def test_returned_line_takes_the_product_of_its_own_sale(spark):
+    """A sale key that two order lines share, made up for the test."""
+    sales = spark.createDataFrame([_sale(5, "A", 1, 20250301), _sale(5, "B", 1, 20250302)], schemas.FACT_SALES)
+    sales = sales.withColumn("product_key", sales["date_key"].cast("bigint"))
+    returned = spark.createDataFrame([("r1", "A", 1, "s", None, None), ("r2", "B", 1, "s", None, None), ("r3", "C", 1, "s", None, None)],
+                                     "return_id string, order_id string, order_line_number bigint, sku string, customer_id string, store_id string")
+    nobody = spark.createDataFrame([], "sku string, product_key bigint, customer_id string, customer_key bigint, "
+                                       "store_id string, store_key bigint, is_current boolean")
+    rows = loads.resolve_returns(returned, sales, nobody, nobody, nobody).collect()
+    assert {r["return_id"]: (r["sale_key"], r["product_key"]) for r in rows} == {
+        "r1": (5, 20250301), "r2": (5, 20250302), "r3": (None, None)}

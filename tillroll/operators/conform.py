@@ -12,10 +12,12 @@ Rules:
 * ``length`` - text longer than its declared length;
 * ``cast`` - a value that is not of its type (op not I/U/D, integers that are
   not a sign and digits fitting ``bigint``, times that are no real
-  ``yyyy-MM-dd HH:mm:ss``, days that are no real ``yyyy-MM-dd``, flags other than true or false, money that is not a sign, digits and an optional
-  fraction);
+  ``yyyy-MM-dd HH:mm:ss``, days that are no real ``yyyy-MM-dd``, day keys that are no real
+  ``yyyyMMdd``, flags other than true or false, money that is not a sign, digits and an
+  optional fraction);
 * ``precision`` - money that, rounded half up to cents, has more integer
-  digits than its type allows.
+  digits than its type allows, or a quantity of more than its declared digits
+  (which stays).
 """
 
 from __future__ import annotations
@@ -62,6 +64,8 @@ class LandedSpec:
     required: Sequence[str]
     lengths: dict[str, int]
     integers: Sequence[str] = ()
+    digits: dict[str, int] = field(default_factory=dict)
+    day_keys: Sequence[str] = ()
     times: Sequence[str] = ()
     days: Sequence[str] = ()
     flags: Sequence[str] = ()
@@ -86,6 +90,31 @@ LANDED_SALES = LandedSpec(
            "gross_amount", "net_amount", "payment_method"],
 )
 
+#: Landed returns.
+LANDED_RETURNS = LandedSpec(
+    text=["return_id", "order_id", "sku", "customer_id", "store_id", "return_reason", "condition"],
+    required=["return_id", "return_date"],
+    lengths={"return_id": 50, "order_id": 50, "sku": 50, "customer_id": 50, "store_id": 50,
+             "return_reason": 255, "condition": 50},
+    integers=["order_line_number", "quantity"],
+    digits={"quantity": 10},
+    days=["return_date"],
+    money={"refund_amount": 12},
+    order=["return_id", "order_id", "order_line_number", "return_date", "sku", "customer_id", "store_id",
+           "quantity", "refund_amount", "return_reason", "condition"],
+)
+
+#: Landed stock counts.
+LANDED_COUNTS = LandedSpec(
+    text=["sku", "store_id"],
+    required=["snapshot_date_key", "sku", "store_id"],
+    lengths={"sku": 50, "store_id": 50},
+    integers=["on_hand_qty", "on_order_qty", "reserved_qty", "reorder_point"],
+    digits={"on_hand_qty": 10, "on_order_qty": 10, "reserved_qty": 10, "reorder_point": 10},
+    day_keys=["snapshot_date_key"],
+    order=["snapshot_date_key", "sku", "store_id", "on_hand_qty", "on_order_qty", "reserved_qty", "reorder_point"],
+)
+
 #: Landed staff records.
 LANDED_EMPLOYEES = LandedSpec(
     text=["employee_id", "first_name", "last_name", "email", "job_role", "store_id"],
@@ -127,6 +156,8 @@ def conform(df: DataFrame, spec: LandedSpec, keep: Sequence[str]) -> DataFrame:
     """Typed columns of ``spec.order`` plus ``accepted`` and ``reasons``.
 
     ``keep`` columns (file name, record number, load time) pass through first.
+    Where ``df`` holds the raw text of malformed lines in ``corrupt_record``, such a
+    line has the one reason ``corrupt``.
     """
     typed: dict[str, Column] = {}
     reasons: list[Column] = []
@@ -139,7 +170,16 @@ def conform(df: DataFrame, spec: LandedSpec, keep: Sequence[str]) -> DataFrame:
             problem = (F.when(raw.isNotNull() & ~formed, "cast")
                        .when(raw.isNotNull() & value.isNull(), "precision"))
         elif name in spec.integers:
-            value = F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast("bigint"))
+            formed = raw.rlike(r"^[+-]?[0-9]+$")
+            value = F.when(formed, raw.try_cast("bigint"))
+            typed[name] = value
+            problem = F.when(raw.isNotNull() & value.isNull(), "cast")
+            if name in spec.digits:
+                fits = raw.rlike(rf"^[+-]?0*[0-9]{{1,{spec.digits[name]}}}$")
+                problem = F.when(formed & ~fits, "precision").otherwise(problem)
+        elif name in spec.day_keys:
+            value = F.when(raw.rlike(r"^[0-9]{8}\z"),
+                           F.when(F.try_to_date(raw, "yyyyMMdd").isNotNull(), raw.cast("int")))
             typed[name] = value
             problem = F.when(raw.isNotNull() & value.isNull(), "cast")
         elif name in spec.times:
@@ -169,6 +209,8 @@ def conform(df: DataFrame, spec: LandedSpec, keep: Sequence[str]) -> DataFrame:
         if problem is not None:
             reasons.append(F.when(problem.isNotNull(), F.concat(problem, F.lit(":" + name))))
     reason_list = F.filter(F.array(*reasons), lambda r: r.isNotNull())
+    if "corrupt_record" in df.columns:
+        reason_list = F.when(F.col("corrupt_record").isNotNull(), F.array(F.lit("corrupt"))).otherwise(reason_list)
     out = df.select(*keep, *[typed[n].alias(n) for n in spec.order],
                     reason_list.alias("reasons"))
     return (out.withColumn("accepted", F.size("reasons") == 0)

@@ -11,21 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.json_text import json_object
 from tillroll.operators.latest import latest_per_key
 
 
-def json_object(text: Column) -> Column:
-    """``text`` as a variant if it is one complete JSON object, otherwise NULL.
-
-    Brackets around the text make anything before or after the object a parse
-    error or a second element.
-    """
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    parts = F.try_variant_get(whole, "$", "array<variant>")
-    first = F.get(parts, F.lit(0))
-    return F.when((F.size(parts) == 1) & F.schema_of_variant(first).startswith("OBJECT"), first)
-
-
 def _array(payload: Column, field: str) -> Column:
     """The array ``field`` of a payload that is one complete JSON object, otherwise NULL."""
     return F.try_variant_get(json_object(payload), f"$.{field}", "array<variant>")

@@ -70,14 +70,21 @@ def collapse_states(states: DataFrame, key: str, ts: str, tracked: Sequence[str]
             .withColumn(CURRENT, F.col(TO).isNull()))
 
 
+#: Rows that one task numbers, on average.
+NUMBERED_ROWS = 1_000_000
+
+
 def assign_keys(df: DataFrame, order_cols: Sequence[str], key_col: str, start_after: int,
-                buckets: int = 256) -> DataFrame:
+                buckets: int = 256, rows_per_bucket: int = NUMBERED_ROWS) -> DataFrame:
     """Add ``key_col``: unique keys ``start_after + 1 ...`` in a data-determined order.
 
-    ``order_cols`` must identify a row. Rows are spread over ``buckets`` by
+    ``order_cols`` must identify a row. Rows are spread over buckets by
     hash (so one large business key does not fill one bucket), numbered
-    within their bucket, and offset by the row counts of lower buckets.
+    within their bucket, and offset by the row counts of lower buckets. The
+    number of ``buckets`` grows with the rows, so no task numbers more than about
+    ``rows_per_bucket`` of them. The same rows get the same keys again.
     """
+    buckets = max(buckets, -(-df.count() // rows_per_bucket))
     bucket = F.pmod(F.xxhash64(*order_cols), F.lit(buckets)).cast("int")
     numbered = df.withColumn("_bucket", bucket).withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))

@@ -1,14 +1,13 @@
 """Keep one row per key: the latest, by a total order.
 
-``latest_per_key`` packs the ordering columns, then every other column, into
-a struct and takes its maximum per key. Struct comparison is field by field
-with NULL lowest, which is the tie rule the warehouse uses throughout (later
-load time first, then larger values). As an aggregate it runs partial
-aggregation before the shuffle, so a key with millions of restatements sends
-one candidate per map task rather than all its rows, and no sort is needed.
-
-``dedupe_latest`` is the window form (``row_number() == 1``) for callers that
-need mixed sort directions.
+Both functions number the rows of a key and keep the first. Spark applies such
+a limit in every task before the shuffle, so a key with millions of restatements
+sends one candidate per task rather than all its rows. Rows are sorted by key on
+both sides of the shuffle.
+
+``latest_per_key`` orders by the given columns, then by every other column, all
+descending with NULL lowest: the tie rule the warehouse uses throughout (later
+load time first, then larger values). ``dedupe_latest`` takes its own order.
 """
 
 from __future__ import annotations
@@ -27,10 +26,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     NULL keys form one group.
     """
     rest = [c for c in df.columns if c not in keys and c not in order_by]
-    packed = F.struct(*[F.col(c) for c in (*order_by, *rest)])
-    return (df.groupBy(*keys).agg(F.max(packed).alias("_latest"))
-            .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in (*order_by, *rest)])
-            .select(*df.columns))
+    return dedupe_latest(df, keys, [F.desc_nulls_last(c) for c in (*order_by, *rest)])
 
 
 def dedupe_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 ``quality_metrics`` evaluates every expectation in a single aggregation over
 the table (one scan, partial aggregation, a one-row result) and unpivots it
-into one row per check. ``duplicate_keys`` and ``orphan_keys`` reduce the
+into one row per check. ``duplicate_keys`` and ``orphan_counts`` reduce the
 child table to distinct key values before any comparison, so repeated keys
 (a hot key included) cost one partial row per map task.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,32 +68,51 @@ def duplicate_keys(df: DataFrame, table_name: str, grain: Sequence[str]) -> Data
 
 @dataclass(frozen=True)
 class Relationship:
-    """A reference from ``child_table.child_column`` to a parent.
+    """A reference from ``child_table.child_column`` to ``parent_table.parent_column``.
 
-    ``parent`` is either a DataFrame holding the parent key in one column, or
-    a column predicate that is true for values that have a parent (used for
-    the calendar, whose keys are a rule rather than rows).
+    Without a parent column, ``has_parent`` tells from a value alone whether it has a parent
+    (used for the calendar, whose keys are a rule rather than rows).
     """
 
     child_table: str
     child_column: str
     parent_table: str
-    parent: DataFrame | Callable[[Column], Column]
-
-
-def orphan_counts(child: DataFrame, rel: Relationship) -> DataFrame:
-    """One row: child rows and distinct values whose non-NULL reference has no parent."""
-    values = (child.where(F.col(rel.child_column).isNotNull())
-              .groupBy(F.col(rel.child_column).alias("_ref"))
-              .agg(F.count(F.lit(1)).alias("_rows")))
-    if callable(rel.parent) and not isinstance(rel.parent, DataFrame):
-        orphans = values.where(~F.coalesce(rel.parent(F.col("_ref")), F.lit(False)))
-    else:
-        parent_keys = rel.parent.select(rel.parent.columns[0]).toDF("_ref").distinct()
-        orphans = values.join(parent_keys, "_ref", "left_anti")
-    return orphans.agg(
-        F.lit(rel.child_table).alias("child_table"),
-        F.lit(rel.child_column).alias("child_column"),
-        F.lit(rel.parent_table).alias("parent_table"),
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        F.count(F.lit(1)).alias("orphan_keys"))
+    parent_column: str | None = None
+    has_parent: Callable[[Column], Column] | None = None
+
+
+def reference_values(child: DataFrame, relationships: Sequence[tuple[int, Relationship]]) -> DataFrame:
+    """Non-NULL values of several references of one table, read in one pass: relationship, value, rows."""
+    references = [F.struct(F.lit(number).alias("relationship"), F.col(r.child_column).cast("bigint").alias("value"))
+                  for number, r in relationships]
+    return (child.select(F.inline(F.array(*references))).where(F.col("value").isNotNull())
+            .groupBy("relationship", "value").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def orphan_counts(tables: dict[str, DataFrame], relationships: Sequence[Relationship]) -> DataFrame:
+    """Per relationship, child rows and distinct values whose non-NULL reference has no parent.
+
+    Every child table is scanned once for all of its references, and every parent column once.
+    The values meet their parents in a single join, after repeats are counted.
+    """
+    numbered = list(enumerate(relationships))
+    values = reduce(DataFrame.unionByName, [
+        reference_values(tables[child], [(n, r) for n, r in numbered if r.child_table == child])
+        for child in dict.fromkeys(r.child_table for r in relationships)])
+    parents = []
+    for table, column in dict.fromkeys((r.parent_table, r.parent_column) for r in relationships if r.parent_column):
+        served = [n for n, r in numbered if (r.parent_table, r.parent_column) == (table, column)]
+        keys = tables[table].select(F.col(column).cast("bigint").alias("value")).distinct()
+        parents.append(keys.select(F.explode(F.array(*map(F.lit, served))).alias("relationship"), "value"))
+    orphans = values.join(reduce(DataFrame.unionByName, parents), ["relationship", "value"], "left_anti")
+    for n, r in numbered:
+        if r.has_parent:
+            orphans = orphans.where((F.col("relationship") != n) | ~F.coalesce(r.has_parent(F.col("value")), F.lit(False)))
+    counts = orphans.groupBy("relationship").agg(F.sum("rows").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys"))
+    names = F.array(*[F.struct(F.lit(n).alias("relationship"), F.lit(r.child_table).alias("child_table"),
+                               F.lit(r.child_column).alias("child_column"), F.lit(r.parent_table).alias("parent_table"))
+                      for n, r in numbered])
+    every = counts.sparkSession.range(1).select(F.inline(names))
+    return every.join(counts, "relationship", "left").select(
+        "child_table", "child_column", "parent_table", F.coalesce("orphan_rows", F.lit(0)).alias("orphan_rows"),
+        F.coalesce("orphan_keys", F.lit(0)).alias("orphan_keys"))

@@ -120,16 +120,9 @@ RELATIONSHIPS = [
 
 def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Per relationship, child rows and distinct values whose reference has no parent."""
-    parts = []
-    for child, column, parent, parent_column in RELATIONSHIPS:
-        target = ((lambda c: day_of_key(c).isNotNull()) if parent_column is None
-                  else tables[parent].select(parent_column))
-        rel = quality.Relationship(child, column, parent, target)
-        parts.append(quality.orphan_counts(tables[child], rel))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return quality.orphan_counts(tables, [
+        quality.Relationship(*r, has_parent=None if r[3] else lambda key: day_of_key(key).isNotNull())
+        for r in RELATIONSHIPS])
 
 
 def _orphan_sql(child: str, column: str, parent: str, parent_column: str | None) -> str:

@@ -19,9 +19,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillroll import schemas
 from tillroll.functions.calendar import key_of_day
+from tillroll.functions.json_text import json_object
 from tillroll.operators import history
 from tillroll.operators.conform import clean_text, to_money
-from tillroll.operators.feeds import json_object
 from tillroll.operators.latest import latest_per_key
 from tillroll.plans import landing
 from tillroll.session import work_root
@@ -41,6 +41,22 @@ def _lines(df: DataFrame) -> DataFrame:
     return df.select(F.col("order_id").alias("_oid"), F.col("order_line_number").alias("_oln"))
 
 
+#: Order lines that every executor may hold; an order ID has at most 50 characters.
+BROADCAST_LINES = 500_000
+
+
+def facts_of_lines(facts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The fact rows of the order lines in ``lines`` (a stored DataFrame).
+
+    A batch has few lines against the fact table, so they are sent to every executor and drop
+    all other facts before anything is shuffled. Only a very large batch shuffles both sides.
+    """
+    wanted = _lines(lines).distinct()
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    return facts.join(wanted, _line_match(facts, wanted), "left_semi")
+
+
 def greatest_key_by(dim: DataFrame, business_key: str, surrogate: str, out: str) -> DataFrame:
     """One row per business key with its greatest surrogate key."""
     return dim.groupBy(F.col(business_key).alias(f"_{out}_bk")).agg(
@@ -76,8 +92,8 @@ def load_sales_batch(deduped: DataFrame, facts: DataFrame, products: DataFrame,
                          F.when(F.col("store_key").isNull(), F.lit("unresolved:store_id")))
     quarantine = resolved.where(~ok).withColumn("reason", reason)
     good = resolved.where(ok)
-    existing = (facts.groupBy(F.col("order_id").alias("_oid"),
-                              F.col("order_line_number").alias("_oln"))
+    existing = (facts_of_lines(facts, good)
+                .groupBy(F.col("order_id").alias("_oid"), F.col("order_line_number").alias("_oln"))
                 .agg(F.max("sale_key").alias("_existing_key")))
     keyed = good.join(existing, _line_match(good, existing), "left").drop("_oid", "_oln")
     old = keyed.where(F.col("_existing_key").isNotNull()).withColumnRenamed(
@@ -177,8 +193,8 @@ def load_returns_batch(landed: DataFrame, facts: DataFrame, products: DataFrame,
     without a product are quarantined.
     """
     text = [f.name for f in landed.schema.fields if f.dataType.simpleString() == "string"]
-    once = latest_per_key(landed, ["return_id"], ["loaded_at", "source_file"])
-    r = once.withColumns({c: clean_text(F.col(c)) for c in text})
+    r = latest_per_key(landed.withColumns({c: clean_text(F.col(c)) for c in text}), ["return_id"],
+                       ["loaded_at", "source_file"]).checkpoint(eager=True)
     j = resolve_returns(r, facts, products, customers, stores)
     quarantine = j.where(F.col("product_key").isNull()).select(
         *r.columns, F.lit("unresolved:product").alias("reason"))
@@ -193,15 +209,15 @@ def load_returns_batch(landed: DataFrame, facts: DataFrame, products: DataFrame,
 
 def resolve_returns(r: DataFrame, facts: DataFrame, products: DataFrame, customers: DataFrame,
                     stores: DataFrame) -> DataFrame:
-    """``r`` with sale, product, customer and store keys (NULL where none is found)."""
-    sale_of_line = (facts.where(F.col("order_id").isNotNull()
-                                & F.col("order_line_number").isNotNull())
-                    .groupBy(F.col("order_id").alias("_oid"),
-                             F.col("order_line_number").alias("_oln"))
-                    .agg(F.max("sale_key").alias("sale_key")))
-    sale_product = (latest_per_key(facts.select("sale_key", "load_timestamp", "product_key"),
-                                   ["sale_key"], ["load_timestamp"])
-                    .select("sale_key", F.col("product_key").alias("_sale_product")))
+    """``r`` (a stored DataFrame) with sale, product, customer and store keys, NULL where none is found.
+
+    A line loaded repeatedly counts as its greatest sale key, with the product of that key's last load.
+    """
+    returned = r.where(F.col("order_id").isNotNull() & F.col("order_line_number").isNotNull())
+    sale_of_line = (facts_of_lines(facts, returned)
+                    .groupBy(F.col("order_id").alias("_oid"), F.col("order_line_number").alias("_oln"))
+                    .agg(F.max(F.struct("sale_key", "load_timestamp", "product_key")).alias("_sale"))
+                    .select("_oid", "_oln", "_sale.sale_key", F.col("_sale.product_key").alias("_sale_product")))
     current_product = greatest_key_by(products.where(F.col("is_current")), "sku",
                                       "product_key", "_sku_product")
     current_customer = greatest_key_by(customers.where(F.col("is_current")), "customer_id",
@@ -209,7 +225,6 @@ def resolve_returns(r: DataFrame, facts: DataFrame, products: DataFrame, custome
     store = greatest_key_by(stores, "store_id", "store_key", "store_key")
     return (r.join(sale_of_line, (r["order_id"] == sale_of_line["_oid"])
                    & (r["order_line_number"] == sale_of_line["_oln"]), "left")
-            .join(sale_product, "sale_key", "left")
             .join(current_product, F.col("sku") == F.col("__sku_product_bk"), "left")
             .join(current_customer, F.col("customer_id") == F.col("_customer_key_bk"), "left")
             .join(store, F.col("store_id") == F.col("_store_key_bk"), "left")
@@ -260,7 +275,8 @@ def load_return_slips(slips: DataFrame, facts: DataFrame, products: DataFrame, c
         F.col("order_line_number").try_cast("bigint").alias("order_line_number"),
         whole.alias("quantity"), refund.alias("refund_amount"),
         F.when(F.col("quantity").isNotNull() & whole.isNull(), "cast:quantity")
-        .when(F.col("refund_amount").isNotNull() & refund.isNull(), "cast:refund_amount").alias("_bad"))
+        .when(F.col("refund_amount").isNotNull() & refund.isNull(), "cast:refund_amount").alias("_bad")
+    ).checkpoint(eager=True)
     resolved = (resolve_returns(typed, facts, products, customers, stores)
                 .withColumn("reason", F.coalesce("_bad", F.when(F.col("product_key").isNull(), "unresolved:product")))
                 .checkpoint(eager=True))

@@ -6,9 +6,10 @@ change is computed as a DataFrame and written back whole (or per partition):
 * ``replace_table`` writes the new rows beside the table before overwriting it,
   so a table can be rewritten from itself and survives a stop in the middle.
 * ``write_partitions`` overwrites only the partitions present in the new rows
-  (dynamic partition overwrite); partitions that became empty are overwritten
-  with no rows, so nothing depends on which process wrote the table. A rewrite
-  that was cut short is repeated by ``finish_partitions``.
+  (dynamic partition overwrite). The folder of a partition that became empty is
+  removed if this process wrote the table; in any other table the partition is
+  overwritten with no rows. A rewrite that was cut short is repeated by
+  ``finish_partitions``.
 * ``write_batch`` adds the rows of a micro-batch so that a replay replaces them.
 """
 
@@ -24,6 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+#: Tables that this process wrote as a whole.
+_OWN_TABLES: set[str] = set()
+
+
 def new_table(root: str, name: str) -> str:
     """A path for a new table under ``root``."""
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
@@ -55,6 +60,7 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> N
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(path)
+    _OWN_TABLES.add(path)
 
 
 def insert_rows(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
@@ -122,7 +128,7 @@ def write_partitions(spark: SparkSession, df: DataFrame, path: str, partition_co
     """Rewrite the partitions in ``touched`` (one column of partition values) from ``df``.
 
     Partitions present in ``df`` are overwritten; touched partitions that
-    ``df`` leaves empty are overwritten with no rows. The new rows are complete
+    ``df`` leaves empty are removed. The new rows are complete
     in a folder of ``<path>_redo`` before the table is touched, so a stop at any
     moment loses nothing: :func:`finish_partitions` repeats the rewrite.
     """
@@ -152,9 +158,11 @@ def _apply_partitions(spark: SparkSession, redo: str, path: str) -> None:
      .partitionBy(partition_col).parquet(path))
     emptied = touched.join(rows.select(partition_col).distinct(), partition_col, "left_anti")
     nothing = spark.createDataFrame([], rows.drop(partition_col).schema)
-    for value in [r[0] for r in emptied.collect()]:
-        if path_exists(spark, f"{path}/{partition_col}={value}"):
-            nothing.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+    for folder in [f"{path}/{partition_col}={r[0]}" for r in emptied.collect()]:
+        if path in _OWN_TABLES:
+            _file_system(spark, folder).delete(_hadoop_path(spark, folder), True)
+        elif path_exists(spark, folder):
+            nothing.write.mode("overwrite").parquet(folder)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Iterable[str] = ()) -> None:
@@ -180,6 +188,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(_hadoop_path(spark, path))
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of the folder at ``path`` with their full paths, hidden ones left out."""
+    entries = _file_system(spark, path).listStatus(_hadoop_path(spark, path))
+    return sorted(f"{path.rstrip('/')}/{name}" for name in (e.getPath().getName() for e in entries)
+                  if not name.startswith(("_", ".")))
+
+
 def register_table(spark: SparkSession, database: str, name: str, path: str,
                    database_root: str) -> str:
     """Register the Parquet folder at ``path`` as ``database.name`` in the session catalog."""
