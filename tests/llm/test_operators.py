@@ -284,6 +284,18 @@ def test_line_deduplication(spark):
         assert got[i]["n_lines_removed"] == len(lines) - len(left)
 
 
+def test_line_deduplication_on_windows_line_ends_and_its_own_output(spark):
+    notice = "This notice stands on eight sites."
+    rows = [(i, f"own text {i} of this document here\n{notice}" + "\r" * (i % 2), f"s{i}", "mine", "left", 5, "x") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _listed string, left string, listed int, doc string")
+    once = line_dedup.remove_boilerplate(docs)
+    assert once.columns == [*docs.columns, "n_lines_removed"]
+    assert [r["n_lines_removed"] for r in once.orderBy("doc_id").collect()] == [0] + [1] * 7
+    assert {tuple(r)[3:7] for r in once.collect()} == {("mine", "left", 5, "x")}
+    again = line_dedup.remove_boilerplate(once)
+    assert again.columns == once.columns and {r["n_lines_removed"] for r in again.collect()} == {0}
+
+
 def test_quality_model_on_held_out_rows(spark):
     texts = [prose(k, 40) + "." if k % 3 else " ".join(w + "###" for w in prose(k, 40).split()) for k in range(400)]
     labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(400)] + [(9999, 1), (5, None)],

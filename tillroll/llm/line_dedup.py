@@ -22,7 +22,8 @@ SKETCH_ERROR = 0.1
 
 
 def _hash(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    """Hash of a line without the white space around it, that of Windows line ends included."""
+    return F.xxhash64(F.btrim(line, F.lit(" \t\r\f\v")))
 
 
 def boilerplate_lines(docs: DataFrame, least_sites: int = LEAST_SITES, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -45,7 +46,7 @@ def boilerplate_lines(docs: DataFrame, least_sites: int = LEAST_SITES, least_wor
 
 
 def remove_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` with boilerplate lines removed from ``text``, and ``n_lines_removed``.
+    """``docs`` with boilerplate lines removed from ``text``, and ``n_lines_removed``, replaced if it is there.
 
     The document with the smallest id keeps the line, so no text leaves the corpus
     altogether. A document that holds nothing else keeps its row, with an empty text.
@@ -55,15 +56,17 @@ def remove_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES, least_wo
     per_doc = staged(
         docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
         .select("doc_id", _hash(F.col("line")).alias("hash")).join(listed, "hash")
-        .where("doc_id != first").groupBy("doc_id").agg(F.collect_set("hash").alias("_listed")), "removals")
-    lines = F.split("text", "\n")
-    left = F.filter(lines, lambda line: ~F.array_contains("_listed", _hash(line)))
-    apply = F.col("_listed").isNotNull()
-    out = (docs.join(small(per_doc), "doc_id", "left")
-           .withColumn("_left", F.when(apply, left))
-           .withColumn("n_lines_removed", F.when(apply, F.size(lines) - F.size("_left")).otherwise(0).cast("bigint"))
-           .withColumn("text", F.when(apply, F.array_join("_left", "\n")).otherwise(F.col("text"))))
-    return out.select(*docs.columns, "n_lines_removed")
+        .where("doc_id != first").groupBy("doc_id").agg(F.collect_set("hash").alias("listed")), "removals")
+    # The document travels as one column, so no name of its columns can clash.
+    doc, apply = F.col("doc"), F.col("listed").isNotNull()
+    lines = F.split(doc["text"], "\n")
+    left = F.filter(lines, lambda line: ~F.array_contains("listed", _hash(line)))
+    cleaned = (docs.select("doc_id", F.struct(*docs.columns).alias("doc")).join(small(per_doc), "doc_id", "left")
+               .select("doc", F.when(apply, left).alias("left"), F.size(lines).alias("n_lines")))
+    text = F.when(F.col("left").isNotNull(), F.array_join("left", "\n")).otherwise(doc["text"])
+    removed = F.when(F.col("left").isNotNull(), F.col("n_lines") - F.size("left")).otherwise(0).cast("bigint")
+    return cleaned.select(*[(text if c == "text" else doc[c]).alias(c) for c in docs.columns if c != "n_lines_removed"],
+                          removed.alias("n_lines_removed"))
 
 
 def run_remove_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
