@@ -104,6 +104,32 @@ def effective_privileges(log: DataFrame, grants: DataFrame) -> DataFrame:
                     F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"), "last_request"))
 
 
+def assign_persona_roles(log: DataFrame, grants: DataFrame) -> DataFrame:
+    """For each user and persona role, how well the role fits the user's recorded requests.
+
+    ``recommended`` marks the role with the fewest privileges among those that cover all of
+    the user's permitted requests; a user without any gets none. ``newly_allowed`` counts
+    denied requests that the role would permit. Rows that share an event ID are one request.
+    """
+    held = grants.where(F.col("role").isin(*PERSONAS) & F.col("privilege").isin(*PRIVILEGES)).distinct()
+    holders = held.groupBy("layer", "privilege").agg(F.collect_set("role").alias("holders"))
+    sizes = held.groupBy("role").agg(F.count(F.lit(1)).alias("size"))
+    use = (access_audit(log.dropDuplicates(["event_id"]), grants).groupBy("user_name", "layer", "privilege")
+           .agg(F.count_if("permitted").alias("permitted"), F.count_if(~F.col("permitted")).alias("denied")))
+    has = F.coalesce(F.array_contains("holders", F.col("role")), F.lit(False))
+    fit = (use.join(holders, ["layer", "privilege"], "left")
+           .select("*", F.explode(F.array(*map(F.lit, PERSONAS))).alias("role"))
+           .groupBy("user_name", "role").agg(
+               F.sum("permitted").alias("permitted_requests"),
+               F.sum(F.when(has, F.col("permitted")).otherwise(0)).alias("covered_requests"),
+               F.sum(F.when(has, F.col("denied")).otherwise(0)).alias("newly_allowed")))
+    covers = (F.col("permitted_requests") > 0) & (F.col("covered_requests") == F.col("permitted_requests"))
+    best = Window.partitionBy("user_name").orderBy(F.desc(covers), "size", "role")
+    return fit.join(sizes, "role").select(
+        "user_name", "role", "permitted_requests", "covered_requests", "newly_allowed",
+        (covers & (F.row_number().over(best) == 1)).alias("recommended"))
+
+
 def parsed_ranges(allowlist: DataFrame) -> DataFrame:
     """Distinct well-formed ranges as (bits, prefix value)."""
     bits = range_bits(F.col("cidr"))

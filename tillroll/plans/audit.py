@@ -133,6 +133,27 @@ FROM m LEFT JOIN access_log l ON l.role = m.role AND l.layer = m.layer AND l.pri
 GROUP BY m.role, m.layer, m.privilege
 """
 
+ASSIGN_PERSONA_ROLES_SQL = f"""
+WITH matrix AS ({EFFECTIVE_PRIVILEGES_SQL}),
+held AS (SELECT role, layer, privilege FROM matrix WHERE permitted),
+requests AS (
+  SELECT DISTINCT event_id, user_name, layer, privilege,
+         EXISTS (SELECT 1 FROM held h WHERE h.role = l.role AND h.layer = l.layer AND h.privilege = l.privilege) AS permitted
+  FROM access_log l),
+fit AS (
+  SELECT user_name, p.role, COUNT(*) FILTER (WHERE permitted) AS permitted_requests,
+         COUNT(*) FILTER (WHERE permitted AND h.role IS NOT NULL) AS covered_requests,
+         COUNT(*) FILTER (WHERE NOT permitted AND h.role IS NOT NULL) AS newly_allowed
+  FROM requests r CROSS JOIN (SELECT unnest({list(access.PERSONAS)}) AS role) p
+  LEFT JOIN held h ON h.role = p.role AND h.layer = r.layer AND h.privilege = r.privilege
+  GROUP BY 1, 2),
+sized AS (SELECT fit.*, (SELECT COUNT(*) FROM held h WHERE h.role = fit.role) AS size FROM fit)
+SELECT user_name, role, permitted_requests, covered_requests, newly_allowed,
+       permitted_requests > 0 AND covered_requests = permitted_requests
+         AND size = MIN(size) FILTER (WHERE covered_requests = permitted_requests) OVER (PARTITION BY user_name) AS recommended
+FROM sized
+"""
+
 ACCESS_SESSIONS_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM access_log),
 g AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY user_name ORDER BY ts) IS NULL
@@ -217,6 +238,10 @@ def run_effective_privileges(spark, folder: str) -> DataFrame:
     return access.effective_privileges(scan_table(spark, folder, "access_log"), access.effective_grants(spark))
 
 
+def run_assign_persona_roles(spark, folder: str) -> DataFrame:
+    return access.assign_persona_roles(scan_table(spark, folder, "access_log"), access.effective_grants(spark))
+
+
 def run_access_sessions(spark, folder: str) -> DataFrame:
     events = scan_table(spark, folder, "access_log").dropDuplicates(["event_id"])
     return access.sessions(events)
