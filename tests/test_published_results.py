@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from tests.conftest import rows_of
 from tillroll import schemas
-from tillroll.plans import customers, maintenance, nightly, pricing, serve
+from tillroll.plans import customers, landing, maintenance, nightly, pricing, seeding, serve
 from tillroll.sources.tables import scan_table, scan_tables
 
 
@@ -72,3 +72,32 @@ def test_sales_around_a_price_change(spark):
     got = {tuple(r) for r in pricing.price_change_effect(products, sales).collect()}
     assert got == {("A", dt.datetime(2025, 3, 10, 15), Decimal("10.00"), Decimal("12.00"), 12, 48, Decimal(12), Decimal(48)),
                    ("C", dt.datetime(2025, 3, 2, 15), Decimal("1.00"), Decimal("2.00"), 0, 0, Decimal(0), Decimal(0))}
+
+
+def test_seeded_environment_holds_every_landed_order_line(spark, small_dir):
+    results = seeding.run_seed_environment(spark, small_dir)
+    assert results.groupBy("date", "store_key", "sku").count().where("count > 1").isEmpty()
+    assert results.where("date IS NULL OR sku IS NULL").isEmpty()
+    t = scan_tables(spark, small_dir, "landed_sales", "landed_products", "dim_store")
+    # A line sells if its SKU and store were known when it was sold.
+    since = {}
+    for r in customers.build_dim_product(t["landed_products"], spark.createDataFrame([], schemas.DIM_PRODUCT))[0].collect():
+        since[r["sku"]] = min(since.get(r["sku"], r["effective_from"]), r["effective_from"])
+    stores = {r["store_id"] for r in t["dim_store"].collect()}
+    lines = landing.dedupe_landed_sales(landing.conform_landed_sales(t["landed_sales"])).where("op != 'D'").collect()
+    sold = [r for r in lines if r["store_id"] in stores and r["sku"] in since and since[r["sku"]] <= r["sold_at"]]
+    totals = results.selectExpr("sum(units_sold)", "sum(net_sales)").first()
+    assert tuple(totals) == (sum(r["quantity"] or 0 for r in sold), sum(r["net_amount"] or 0 for r in sold))
+    assert results.where("units_returned > 0").count() > 0
+
+
+def test_daily_results(spark):
+    sales = spark.createDataFrame([
+        sale(1, 20250105, 1, 10, 2, "5.00"), sale(2, 20250105, 1, 11, None, "1.50"), sale(3, 20250105, 1, 12, 1, None),
+        sale(4, 20250105, None, None, 1, "2.00")], schemas.FACT_SALES)
+    returns = spark.createDataFrame([(1, 1, 20250105, 1, 10, 1, 1, Decimal("4.00"), None, None, None)], schemas.FACT_RETURNS)
+    products = spark.createDataFrame([(1, "P")], "product_key bigint, sku string")
+    people = spark.createDataFrame([(10, "c"), (11, "c"), (12, "d")], "customer_key bigint, customer_id string")
+    day = dt.date(2025, 1, 5)
+    assert {tuple(r) for r in seeding.daily_results(sales, returns, products, people).collect()} == {
+        (day, 1, "P", 3, Decimal("6.50"), 2, 1, Decimal("4.00")), (day, None, "P", 1, Decimal("2.00"), 0, 0, Decimal("0.00"))}
