@@ -187,6 +187,32 @@ def test_secrets(spark):
     assert all(got[i]["spans"] == "" for i in range(first))
 
 
+def test_secret_candidates_are_the_intersected_postings(spark):
+    # Made-up credentials for this test.
+    texts = [*ODD, "Token: abcdefgh", "tok oke ken", "to ken oken", "akia AKIA", "xoxb-1234567890", "xox a-", "-----BEGIN PRIVATE KEY-----"]
+    queries = {k: q for k, r in enumerate(secrets.RULES) if (q := secrets.trigram_query(r.pattern))}
+    trigrams = sorted({t for q in queries.values() for clause in q for ts in clause for t in ts} | {f"{k:03}" for k in range(90)})
+    postings = secrets.trigram_index(make(spark, texts), trigrams)
+    lower = [(t or "").lower() for t in texts]
+    assert sorted(map(tuple, postings.collect())) == sorted((t, i) for i, text in enumerate(lower) for t in trigrams if t in text)
+
+    want = {}
+    for i, text in enumerate(lower):
+        maybe = {k: all(any(all(t in text for t in ts) for ts in clause) for clause in q) for k, q in queries.items()}
+        if any(maybe.values()):
+            want[i] = {f"maybe{k}": held for k, held in maybe.items()}
+    got = {r["doc_id"]: r.asDict() for r in secrets.candidates(postings, secrets.RULES).collect()}
+    assert {i: {k: v for k, v in r.items() if k != "doc_id"} for i, r in got.items()} == want
+
+
+def test_secrets_of_rows_that_share_or_lack_an_id(spark):
+    # Made-up credentials for this test.
+    rows = [(1, "token=abcdefgh"), (1, "nothing"), (None, "token=abcdefgh"), (None, None), (1, "token=abcdefgh")]
+    got = secrets.find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["spans"]) for r in got) == [
+        ("1", ""), ("1", "assign:0:14"), ("1", "assign:0:14"), ("None", ""), ("None", "assign:0:14")]
+
+
 def test_personal_data():
     # Made-up contact data for this test.
     spans = personal_data.find_spans("mail a.b@c.de, 10.0.0.256 10.0.0.25, 4111 1111 1111 1111 call +49 (30) 1234567 "

@@ -1,11 +1,10 @@
-"""Secrets in texts, found behind a trigram filter.
+"""Secrets in texts, found through a trigram inverted index.
 
 From the syntax tree of each rule's pattern a Boolean trigram query is derived: the
-trigrams that any match must hold. Each text is searched for these trigrams, and the
-answers stand in Boolean columns next to it, so the candidates are verified with the
-full pattern where their text already is, without moving it. No index is stored: each
-trigram is asked for once, and building an index would search every text as well. Rules
-without mandatory trigrams verify every document.
+trigrams that any match must hold. The index stores, for every trigram that a rule asks
+for, the documents that hold it. Each rule's postings are intersected, and only the
+documents that are left are verified with the full pattern. Rules without mandatory
+trigrams verify every document.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tillroll.llm.common import small, staged
 from tillroll.sources.tables import scan_table
 
 
@@ -47,6 +47,8 @@ BASE_KINDS = 3
 MOST_ALTERNATIVES = 24
 #: Matches whose offsets are added up at a time; keeps long match lists from copying themselves.
 BLOCK = 256
+#: Trigrams whose postings one 64-bit number can hold.
+WORD = 63
 
 
 def _texts(node) -> set[str] | None:
@@ -96,24 +98,40 @@ def trigram_query(pattern: str) -> list[set[frozenset[str]]]:
     return clauses
 
 
-def index_trigrams(docs: DataFrame, trigrams: list[str]) -> DataFrame:
-    """``docs`` (doc_id, text) with ``postings``: for each trigram, whether the document holds it."""
-    return (docs.withColumn("folded", F.lower("text"))
-            .withColumn("postings", F.array(*[F.contains("folded", F.lit(t)) for t in trigrams]))
-            .drop("folded"))
+def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
+    """Stored postings (trigram, doc_id) of the given lower-case trigrams in ``docs`` (doc_id, text).
 
+    Rows lie by trigram within each file, so a lookup skips the parts of other trigrams.
+    """
+    folded = docs.select("doc_id", F.lower("text").alias("folded"))
+    held = F.array_compact(F.array(*[F.when(F.contains("folded", F.lit(t)), t) for t in trigrams]))
+    return staged(folded.select(F.explode(held).alias("trigram"), "doc_id").sortWithinPartitions("trigram"), "postings")
+
+
+def candidates(postings: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Documents that may match: doc_id and, for the rule at place k, a Boolean column ``maybe<k>``.
+
+    A document's postings are gathered as bits, one for each trigram, so that a set of
+    trigrams is intersected by one comparison. Rules without a trigram query have no column.
+    """
+    queries = {k: query for k, rule in enumerate(rules) if (query := trigram_query(rule.pattern))}
+    trigrams = sorted({t for query in queries.values() for clause in query for ts in clause for t in ts})
+    words = [trigrams[i:i + WORD] for i in range(0, len(trigrams), WORD)]
+    held = postings.where(F.col("trigram").isin(trigrams)).groupBy("doc_id").agg(*[
+        F.coalesce(F.bit_or(F.create_map(*[F.lit(x) for i, t in enumerate(word) for x in (t, 1 << i)])[F.col("trigram")]
+                            .cast("bigint")), F.lit(0)).alias(f"held{w}") for w, word in enumerate(words)])
 
-def candidates(rule: Rule, trigrams: list[str]) -> Column:
-    """The rule's trigram query as intersections and unions of postings."""
-    def held(t):
-        return F.col("postings")[trigrams.index(t)]
+    def holds(wanted):
+        masks = [sum(1 << i for i, t in enumerate(word) if t in wanted) for word in words]
+        return functools.reduce(operator.and_, [F.col(f"held{w}").bitwiseAND(F.lit(mask)) == mask
+                                                for w, mask in enumerate(masks) if mask])
 
-    def one_of(columns, join):
-        return functools.reduce(join, columns)
+    def matches(query):
+        return functools.reduce(operator.and_, [
+            functools.reduce(operator.or_, [holds(ts) for ts in sorted(clause, key=sorted)]) for clause in query])
 
-    clauses = [one_of([one_of([held(t) for t in sorted(ts)], operator.and_) for ts in sorted(c, key=sorted)],
-                      operator.or_) for c in trigram_query(rule.pattern)]
-    return one_of(clauses, operator.and_) if clauses else F.lit(True)
+    found = held.select("doc_id", *[matches(query).alias(f"maybe{k}") for k, query in queries.items()])
+    return found.where(functools.reduce(operator.or_, [F.col(f"maybe{k}") for k in queries]))
 
 
 def match_spans(text: Column, rule: Rule, order: int) -> Column:
@@ -159,8 +177,12 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     trigrams = sorted({t for r in rules for clause in trigram_query(r.pattern) for ts in clause for t in ts})
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     none = F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")
-    found = index_trigrams(text, trigrams).select("doc_id", *[
-        F.when(candidates(r, trigrams), match_spans(F.col("text"), r, k)).otherwise(none).alias(f"r{k}")
+    likely = small(staged(candidates(trigram_index(text, trigrams), rules), "candidates"))
+    # Rows without an id can't be looked up and are verified by every rule.
+    looked_up = text.join(likely, "doc_id", "left")
+    found = looked_up.select("doc_id", *[
+        F.when(F.coalesce(f"maybe{k}", F.col("doc_id").isNull()) if trigram_query(r.pattern) else F.lit(True),
+               match_spans(F.col("text"), r, k)).otherwise(none).alias(f"r{k}")
         for k, r in enumerate(rules)])
     spans = found.select("doc_id", *[F.size(f"r{k}").cast("bigint").alias(f"n_{r.kind}")
                                      for k, r in enumerate(rules[:BASE_KINDS])],
