@@ -258,6 +258,21 @@ def test_near_duplicates(spark):
     assert got == dict(enumerate(label))
 
 
+def test_near_duplicates_of_rows_that_share_an_id(spark):
+    first, second = prose(51, 80), prose(52, 80)
+    rows = [(7, first), (7, second), (8, first + " tail"), (9, second + " tail"), (9, None), (5, prose(53, 80)), (7, first)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(5, 5), (7, 7), (7, 7), (7, 7), (8, 7), (9, 7), (9, 9)]
+
+
+def test_near_duplicates_that_share_a_very_frequent_passage(spark):
+    # Every document holds the same words and two of its own; neighbours in the chain are similar, most others too.
+    passage = prose(54, 60)
+    texts = [f"{passage} own{k} own{k + 1}" for k in range(5200)] + [prose(k, 40) for k in range(5)]
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(make(spark, texts)).collect()}
+    assert found == {i: 0 if i < 5200 else i for i in range(len(texts))}
+
+
 def test_connected_components(spark):
     pick = random.Random(2)
     edges = [(pick.randint(0, 80), pick.randint(0, 80)) for _ in range(60)] + [(k, k + 1) for k in range(100, 130)]

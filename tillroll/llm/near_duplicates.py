@@ -19,6 +19,7 @@ The join is exact and runs in steps that each shrink the next one:
 from __future__ import annotations
 
 import functools
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -84,23 +85,24 @@ def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
         hashes = shingle_set(text, words)
         n = len(hashes)
         done[0] += 1
-        yield (TaskContext.get().partitionId() << 40 | done[0], doc_id, n, xxhash.xxh3_128_digest(hashes.tobytes()) if n else None,
+        yield (TaskContext.get().partitionId() << 40 | done[0], doc_id, zlib.crc32((text or "").encode()), n,
+               xxhash.xxh3_128_digest(hashes.tobytes()) if n else None,
                head_overlap(n, percent) if n else 0, signature(hashes),
                hashes[:int(head_size(n, percent))].view(np.int64))
 
-    return map_documents(docs, [("row", pa.int64()), ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("print", pa.binary()),
-                                ("needed", pa.int64()), ("signature", pa.binary()),
+    return map_documents(docs, [("row", pa.int64()), ("doc_id", pa.int64()), ("checksum", pa.int64()),
+                                ("n_shingles", pa.int64()), ("print", pa.binary()), ("needed", pa.int64()), ("signature", pa.binary()),
                                 ("head", pa.list_(pa.int64()))], row)
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
     """Looked-up shingles per set, and how many of them a partner must share (``matches``)."""
-    tokens = sets.select("doc_id", F.explode("head").alias("token"))
+    tokens = sets.select("row", F.explode("head").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("seen")).where("seen > 1")
-    listed = (tokens.join(shared, "token").groupBy("doc_id")
+    listed = (tokens.join(shared, "token").groupBy("row")
               .agg(F.sort_array(F.collect_list(F.struct("seen", "token"))).alias("shared")))
-    rows = listed.join(sets.select("doc_id", "n_shingles", "needed", "signature", F.size("head").alias("n_head")),
-                       "doc_id")
+    rows = listed.join(sets.select("row", "n_shingles", "needed", "signature", F.size("head").alias("n_head")),
+                       "row")
     # Shingles that no other set has come first in the order and find nobody.
     alone = F.col("n_head") - F.size("shared")
 
@@ -115,7 +117,7 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     rows = rows.where(F.col("n_head") - F.col("needed") + 1 > alone)
     best = F.least(*[option(m) for m in range(1, MOST_MATCHES + 1)])
     return (rows.withColumn("best", best)
-            .select("doc_id", "n_shingles", "signature", "best.matches", "best.prefix"))
+            .select("row", "n_shingles", "signature", "best.matches", "best.prefix"))
 
 
 def _compare(sizes, groups, signatures, percent, every):
@@ -137,21 +139,21 @@ def _compare(sizes, groups, signatures, percent, every):
 
 def _candidates(prefixes: DataFrame, groups: DataFrame, percent: int, turn: int, every: bool) -> DataFrame:
     """Pairs a > b of documents in different groups that share a looked-up shingle and may be similar."""
-    members = (prefixes.join(groups, prefixes.doc_id == groups.node, "left")
-               .select("doc_id", "n_shingles", "signature", F.coalesce("component", "doc_id").alias("group"),
+    members = (prefixes.join(groups, prefixes.row == groups.node, "left")
+               .select("row", "n_shingles", "signature", F.coalesce("component", "row").alias("group"),
                        F.explode("prefix").alias("token")))
     open_tokens = (members.groupBy("token").agg(F.min("group").alias("g0"), F.max("group").alias("g1"),
                                                 F.count("*").alias("n"))
                    .where("g0 != g1").select("token", F.ceil(F.col("n") / BLOCK).alias("blocks")))
     # A frequent shingle's documents are dealt into blocks; the last turn compares all blocks.
-    block = F.pmod(F.xxhash64("doc_id", F.lit(turn)), "blocks")
+    block = F.pmod(F.xxhash64("row", F.lit(turn)), "blocks")
     cells = members.join(open_tokens, "token").withColumn("low", block)
     if every:
         cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         cells = (cells.withColumn("high", F.greatest("low", "other")).withColumn("low", F.least("low", "other")))
     else:
         cells = cells.withColumn("high", F.col("low"))
-    names = ["token", "low", "high", "doc_id", "n_shingles", "group", "signature"]
+    names = ["token", "low", "high", "row", "n_shingles", "group", "signature"]
 
     def pairs(batches):
         kept = None
@@ -184,8 +186,8 @@ def _candidates(prefixes: DataFrame, groups: DataFrame, percent: int, turn: int,
 
 def _verified(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar."""
-    short = prefixes.select("doc_id", "matches", "prefix")
-    a, b = (short.select(F.col("doc_id").alias(x), F.col("matches").alias(f"m{x}"), F.col("prefix").alias(f"p{x}"))
+    short = prefixes.select("row", "matches", "prefix")
+    a, b = (short.select(F.col("row").alias(x), F.col("matches").alias(f"m{x}"), F.col("prefix").alias(f"p{x}"))
             for x in "ab")
     likely = (pairs.join(a, "a").join(b, "b")
               .where(F.size(F.array_intersect("pa", "pb")) >= F.least("ma", "mb")).select("a", "b"))
@@ -199,7 +201,7 @@ def _verified(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: i
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    x, y = (sets.select(F.col("doc_id").alias(k), F.col("hashes").alias(v)) for k, v in (("a", "x"), ("b", "y")))
+    x, y = (sets.select(F.col("row").alias(k), F.col("hashes").alias(v)) for k, v in (("a", "x"), ("b", "y")))
     return likely.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(check, "a bigint, b bigint")
 
 
@@ -209,31 +211,45 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Two documents are linked if their sets of ``words``-word shingles have a Jaccard
     similarity of at least ``percent`` in a hundred; component_id is the smallest id that
     links lead to. Texts of fewer words are one shingle. Null and empty texts have none and
-    stand alone. Of rows that share an id but not the shingles, one is compared with others.
+    stand alone. Rows that share an id are compared by their own texts, one by one.
     """
     described = staged(_described(docs, words, percent), "described")
     classes = staged(described.where("print is not null").groupBy("print")
                      .agg(F.min(F.struct("doc_id", "row")).alias("first"))
                      .select("print", F.col("first.doc_id").alias("first"), "first.row"), "classes")
-    compared = small(staged(classes.groupBy("first").agg(F.min("row").alias("row")).select("row"), "compared"))
-    sets = described.join(compared, "row", "left_semi")
+    sets = described.join(small(classes.select("row")), "row", "left_semi")
     prefixes = staged(_prefixes(sets), "prefixes")
-    wanted = small(prefixes.select("doc_id"))
-    full = staged(map_documents(docs.select("doc_id", "text").join(wanted, "doc_id"),
-                                [("doc_id", pa.int64()), ("hashes", pa.binary())],
-                                lambda doc_id, text: [(doc_id, shingle_set(text, words).tobytes())]), "sets")
+    # A row's place in the table may change when it is read again, so its text is found by id and checksum.
+    wanted = small(staged(sets.join(small(prefixes.select("row")), "row", "left_semi")
+                          .select("row", F.col("doc_id").alias("id"), "checksum", "print"), "wanted"))
+
+    def whole_set(row, found):
+        hashes = shingle_set(found["text"], words).tobytes()
+        if xxhash.xxh3_128_digest(hashes) == found["print"]:
+            yield row, hashes
+
+    full = staged(map_documents(
+        docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (
+            F.crc32(F.col("text").cast("binary")) == F.col("checksum")))
+        .select(F.col("row").alias("doc_id"), F.struct("print", "text").alias("text")),
+        [("row", pa.int64()), ("hashes", pa.binary())], whole_set), "sets")
+    if full.count() > wanted.count():  # repeated rows
+        full = staged(full.dropDuplicates(["row"]), "sets")
 
     links = groups = None
     for turn, every in enumerate((False, False, True)):
         known = groups if groups is not None else prefixes.select(
-            F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
+            F.col("row").alias("node"), F.col("row").alias("component")).limit(0)
         found = staged(_verified(_candidates(prefixes, known, percent, turn, every), prefixes, full, percent), "links")
         links = found if links is None else links.union(found)
         groups = staged(connected_components(links), "groups")
 
+    linked = classes.join(groups, F.col("row") == F.col("node")).select("print", "first", "component")
+    lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
+    named = staged(linked.join(lowest, "component").select("print", "lowest"), "named")
     members = (described.select("doc_id", "n_shingles", "print").join(classes.select("print", "first"), "print", "left")
-               .join(groups, F.col("first") == F.col("node"), "left"))
-    return members.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
+               .join(small(named), "print", "left"))
+    return members.select("doc_id", "n_shingles", F.coalesce("lowest", "first", "doc_id").alias("component_id"))
 
 
 def run_near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
