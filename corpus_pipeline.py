@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before has kept and returns those it keeps, with
 the columns of ``documents``; the last returns where each document's tokens lie.
+
+Null and empty texts are scored like any other and match no other document, line or passage.
+Rows that share an id go together once a stage rejects one of them; repeated rows are no
+near duplicates of each other and stay. Further columns pass through up to the last stage.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
