@@ -28,6 +28,7 @@ from tillroll.operators.latest import latest_per_key
 from tillroll.operators.ranking import top_n, top_n_per_group
 from tillroll.operators.star import MONEY_TOTAL, dimension_tuples, key_counts, scaled
 from tillroll.plans.serve import DIM_DATE_SQL, latest_positions
+from tillroll.session import work_root
 from tillroll.sources.tables import scan_table, scan_tables
 
 #: Any real calendar day of a yyyyMMdd key (DuckDB dialect), NULL otherwise.
@@ -237,13 +238,18 @@ GROUP BY 1, 2
 
 # Orders --------------------------------------------------------------------------------------
 
+#: The version of a sales line that counts is the greatest in these columns, taken in turn.
+_LINE_VERSION = ["load_timestamp", "order_id", "date_key", "quantity", "net_amount"]
+
+
 def order_summary(sales: DataFrame) -> DataFrame:
     """One row per order: line count, units, net value and sale day.
 
     Lines loaded twice count once: each ``sale_key`` keeps its row with the
-    latest load time (a partial aggregate, not a sort).
+    latest load time. Of rows with the same load time, the one with the greatest
+    order, then day, quantity and value counts; only these columns are shuffled.
     """
-    once = latest_per_key(sales, ["sale_key"], ["load_timestamp"])
+    once = latest_per_key(sales.select("sale_key", *_LINE_VERSION), ["sale_key"], _LINE_VERSION)
     return (once.groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.sum("quantity").cast("bigint").alias("units"),
@@ -254,7 +260,7 @@ def order_summary(sales: DataFrame) -> DataFrame:
 ORDER_SUMMARY_SQL = f"""
 WITH once AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sale_key
-                   ORDER BY load_timestamp DESC NULLS LAST) AS rn FROM fact_sales) x WHERE rn = 1)
+                   ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in _LINE_VERSION)}) AS rn FROM fact_sales) x WHERE rn = 1)
 SELECT order_id, COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS units,
        CAST(SUM(net_amount) AS DECIMAL(38,2)) AS net_sales,
        MIN({_sql_day('date_key')}) AS sale_date
@@ -538,9 +544,10 @@ def product_pairs_top(sales: DataFrame, n: int = 100, probe_products: int = 200)
     n-th best pair count, so only products in at least ``t`` orders can form a
     winning pair, and only those are paired. When the probe finds fewer than
     ``n`` pairs, ``t`` is 1 and every product takes part. The self-join runs on
-    distinct (order, product) rows; adaptive execution splits a hot order.
+    distinct (order, product) rows, which are stored once for all steps; adaptive
+    execution splits a hot order.
     """
-    basket = sales.select("order_id", "product_key").distinct()
+    basket = sales.select("order_id", "product_key").distinct().checkpoint(eager=True)
     freq = basket.groupBy("product_key").agg(F.count(F.lit(1)).alias("_orders"))
     probe = freq.orderBy(F.col("_orders").desc(), F.col("product_key")).limit(probe_products)
     probe_pairs = _pair_counts(basket.join(F.broadcast(probe.select("product_key")),
@@ -804,6 +811,7 @@ def run_sales_rollup_by_region(spark, folder: str) -> DataFrame:
 
 
 def run_product_pairs_top(spark, folder: str) -> DataFrame:
+    work_root(spark)
     return product_pairs_top(scan_table(spark, folder, "fact_sales"))
 
 

@@ -11,6 +11,8 @@ from tillroll.sources.tables import scan_tables
 
 #: Purchase lines of all customers that weigh as much as a segment's own when its favourites are ranked.
 PRIOR_LINES = 20_000
+#: Places of each segment's ranking that are broadcast; segments are a handful.
+NEAR = 1_000
 
 
 def purchases_before(sales: DataFrame, customers: DataFrame, cutoff: str) -> DataFrame:
@@ -31,6 +33,8 @@ def recommend_products(sales: DataFrame, customers: DataFrame, cutoff: str, size
     A product's score is its share of the segment's purchase lines, shrunk towards its share of
     all lines. A customer who bought n products needs only the first n + ``size`` places of the
     segment's ranking, so the work grows with the purchases, not with customers times products.
+    All customers ask for the first places, so these are broadcast; the places beyond ``NEAR`` are
+    joined by key, as only customers with that many purchases ask for them.
     """
     bought = purchases_before(sales, customers, cutoff).checkpoint(eager=True)
     overall = bought.groupBy("product_key").agg(F.sum("lines").alias("all_lines"))
@@ -44,12 +48,16 @@ def recommend_products(sales: DataFrame, customers: DataFrame, cutoff: str, size
     ranked = (every.join(own, ["segment", "product_key"], "left").join(segments, "segment")
               .select("segment", "product_key", score.alias("score"))
               .withColumn("place", F.row_number().over(
-                  Window.partitionBy("segment").orderBy(F.desc("score"), "product_key"))))
+                  Window.partitionBy("segment").orderBy(F.desc("score"), "product_key")))
+              .checkpoint(eager=True))
     asked = (bought.groupBy("customer_id", "segment").agg(F.count(F.lit(1)).alias("n"))
              .select("customer_id", "segment", F.explode(F.sequence(F.lit(1), F.col("n").cast("int") + size))
                      .alias("place")))
     best = Window.partitionBy("customer_id").orderBy("place")
-    return (asked.join(ranked, ["segment", "place"])
+    near = F.col("place") <= NEAR
+    found = (asked.where(near).join(F.broadcast(ranked.where(near)), ["segment", "place"])
+             .unionByName(asked.where(~near).join(ranked.where(~near), ["segment", "place"])))
+    return (found
             .join(bought.select("customer_id", "product_key"), ["customer_id", "product_key"], "left_anti")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= size)
             .select("customer_id", "rank", "product_key", "score"))
