@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -222,6 +224,43 @@ def test_personal_data():
     assert personal_data.luhn("4111111111111111") and not personal_data.luhn("4111111111111112")
 
 
+def test_personal_data_equals_the_plain_patterns(spark):
+    # Made-up contact data for this test.
+    parts = ["a.b@c.de", "x@y@z.org", "@", "me@host", "10.0.0.25", "1.2.3.256", "1.2.3.4.5.6.7.8", "007.1.1.1", "+49 (30) 123-4567",
+             "+1", "+123456789012345678", "4111 1111 1111 1111", "4111-1111-1111-1112", "5500005555555559 12", "é🙂", "\n", "x"]
+    pick = random.Random(8)
+    texts = [*ODD, *parts, *(pick.choice(["", " ", ", "]).join(pick.choices(parts, k=12)) for _ in range(150))]
+
+    def digits(found):
+        return "".join(re.findall("[0-9]", found))
+
+    def luhn(number):
+        return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(number))) % 10 == 0
+
+    kinds = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda f: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda f: all(int(p) <= 255 for p in f.split("."))),
+             ("card", r"[0-9]([ -]?[0-9])+", lambda f: 16 <= len(digits(f)) <= 19 and luhn(digits(f))),
+             ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda f: 8 <= len(digits(f)) <= 15)]
+    for r in personal_data.find_personal_data(make(spark, texts)).collect():
+        found = [[f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, texts[r["doc_id"]] or "") if holds(m[0])]
+                 for kind, pattern, holds in kinds]
+        assert [r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]] == [len(f) for f in found]
+        assert r["base_sha256"] == hashlib.sha256(",".join(sum(found, [])).encode()).hexdigest()
+        assert len(r["scores"]) == len([x for x in r["spans"].split(",") if x])
+
+
+def test_context_words_count_only_as_whole_words():
+    # Made-up contact data for this test.
+    def score(text):
+        return personal_data.find_spans(text)[0][3]
+
+    alone = score("+49 30 1234567")
+    assert score("hotel +49 30 1234567 recall") == alone < score("Tel. +49 30 1234567") == score("+49 30 1234567, please CALL")
+    edge = personal_data.REACH
+    assert score("+49 30 1234567" + " " * (edge - 3) + "tellers") == alone == score("hotel" + " " * (edge - 3) + "+49 30 1234567")
+    assert score("+49 30 1234567" + " " * edge + "call") == alone
+
+
 def test_account_numbers_end_where_their_country_says():
     # Made-up payment details for this test.
     spaced, plain = "DE89 3704 0044 0532 0130 00", "DE89370400440532013000"
@@ -242,6 +281,25 @@ def test_quality_rules():
     assert quality_rules.clean_text("Home | News | About | Shop\nA line that stays here.") == "A line that stays here."
 
 
+def test_quality_measures_equal_brute_force(spark):
+    pick = random.Random(4)
+    lines = ["one two three four five", "a#b $ 5% | <x>", "", " \t", "é🙂 über", "one two three four five ", "Home | News"]
+    texts = [*ODD, *("\n".join(pick.choices(lines, k=pick.randint(1, 9))) for _ in range(80)), prose(2, 400)]
+    got = {r["doc_id"]: r for r in quality_rules.apply_quality_rules(make(spark, texts)).collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(t or "" for t in texts):
+        words = re.findall(r"[^ \t-\r]+", text)
+        windows = [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+        often = Counter(windows)
+        repeated = {k + j for k, w in enumerate(windows) if often[w] > 1 for j in range(5)}
+        full = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
+        want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(full) - len(set(full)), len(repeated))
+        r = got[i]
+        assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == want
+        assert r["base_failed"] == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
+        assert not (r["base_failed"] and r["kept"])
+
+
 def test_near_duplicates(spark):
     base = prose(5, 200).split()
     copies = [" ".join(base[:k] + ["new%d" % k] + base[k + 1:]) for k in range(0, 200, 9)]

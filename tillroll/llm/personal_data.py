@@ -25,6 +25,8 @@ CONTEXT = {
     "phone": ("phone", "call", "tel", "mobile", "fax", "llame", "appel", "anruf"),
     "iban": ("iban", "account", "bank", "transfer", "cuenta", "compte", "konto"),
 }
+_CONTEXT = {kind: re.compile(rf"\b(?:{'|'.join(words)})\b", re.IGNORECASE) for kind, words in CONTEXT.items()}
+_LONGEST = max(len(w) for words in CONTEXT.values() for w in words)
 #: Score of a confirmed span without context; a context word adds CONTEXT_SCORE.
 SCORE = {"email": 0.8, "ip": 0.5, "card": 0.7, "phone": 0.5, "iban": 0.7}
 CONTEXT_SCORE = 0.2
@@ -103,8 +105,11 @@ def _is_phone(found: str) -> bool:
 
 
 def _score(text: str, kind: str, start: int, end: int) -> float:
-    near = text[max(0, start - REACH):start].lower() + " " + text[end:end + REACH].lower()
-    return round(SCORE[kind] + CONTEXT_SCORE * any(w in near for w in CONTEXT[kind]), 2)
+    """Score of a span; only whole words count as context, so "hotel" is no "tel"."""
+    words = _CONTEXT[kind]
+    after = words.search(text, end, end + REACH + _LONGEST + 1)
+    near = after and after.start() < end + REACH or words.search(text, max(0, start - REACH), start)
+    return round(SCORE[kind] + CONTEXT_SCORE * bool(near), 2)
 
 
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
