@@ -26,10 +26,14 @@ from tillroll.plans import customers, maintenance
 from tillroll.sources import sinks
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files of ``path`` as a stream, ``files_per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+#: Parquet bytes that one micro-batch takes. A batch rewrites every partition that it touches, so
+#: its fixed cost is paid per volume, not per file: many small files go into one batch.
+BATCH_BYTES = 1 << 30
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """New Parquet files of ``path`` as a stream of micro-batches of up to ``BATCH_BYTES``, or one larger file."""
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(path))
 
 
@@ -212,8 +216,7 @@ def store_sales_facts(facts: DataFrame, path: str) -> None:
 
 def stream_refresh_daily_sales(spark: SparkSession, source: str, checkpoint: str,
                                facts_path: str, target: str, dates: DataFrame,
-                               stores: DataFrame, products: DataFrame,
-                               files_per_batch: int = 1) -> DataFrame:
+                               stores: DataFrame, products: DataFrame) -> DataFrame:
     """Keep the stored daily sales current from a stream of sales row changes.
 
     ``facts_path`` holds the sales facts as written by ``store_sales_facts``.
@@ -246,5 +249,5 @@ def stream_refresh_daily_sales(spark: SparkSession, source: str, checkpoint: str
         current = spark.read.parquet(facts_path).where(months).select(*cols)
         maintenance.refresh_daily_sales(spark, target, current, changes, dates, stores, products)
 
-    drain(file_stream(spark, source, schema, files_per_batch), checkpoint, write)
+    drain(file_stream(spark, source, schema), checkpoint, write)
     return maintenance.read_daily_sales(spark, target)
