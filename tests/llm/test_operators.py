@@ -281,6 +281,17 @@ def test_quality_rules():
     assert quality_rules.clean_text("Home | News | About | Shop\nA line that stays here.") == "A line that stays here."
 
 
+def test_quality_rules_judge_the_cleaned_text():
+    # Made-up pages: a menu or a noisy line pads a text that is too short or repeats itself.
+    short = "Only these nine words of real text are left."
+    assert quality_rules.measure(f"Home | News | About\n{short}")[-2:] == (False, False)
+    twice = "This passage of six words repeats.\n"
+    rest = " ".join(f"word{k}" for k in range(40)) + ".\n"
+    noise = " ".join(f"item{k}" for k in range(30))
+    assert quality_rules.measure(twice * 2 + rest + noise)[-2:] == (False, False)
+    assert quality_rules.measure(twice + rest + noise)[-2:] == (False, True)
+
+
 def test_quality_measures_equal_brute_force(spark):
     pick = random.Random(4)
     lines = ["one two three four five", "a#b $ 5% | <x>", "", " \t", "é🙂 über", "one two three four five ", "Home | News"]
