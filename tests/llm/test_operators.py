@@ -353,6 +353,14 @@ def test_connected_components(spark):
     assert {r["node"]: r["component"] for r in rows} == {x: y for x, y in label.items() if any(a != b and x in (a, b) for a, b in edges)}
 
 
+def test_shingles_are_counted_in_all_documents(spark):
+    docs = make(spark, ["one two three four", None, *["x one two three"] * 60])
+    bench = spark.createDataFrame([(1, "one two three four")], "item_id bigint, text string")
+    wanted = common.staged(decontaminate.item_shingles(bench, 10, 3).select("size", "shingle").distinct(), "wanted")
+    words = docs.select("doc_id", decontaminate.words_of(docs["text"]).alias("words"))
+    assert sorted(r["seen"] for r in decontaminate.shingle_counts(words, wanted).collect()) == [1, 61]
+
+
 def test_contamination(spark):
     items = [(1, prose(70, 14)), (2, "only three words"), (3, None), (4, "!!"), (5, prose(71, 30)), (5, prose(71, 30)), (6, "solo")]
     bench = spark.createDataFrame(items, "item_id bigint, text string")

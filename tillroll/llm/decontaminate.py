@@ -17,9 +17,6 @@ from tillroll.sources.tables import scan_table
 
 #: Consecutive words that make a window, and words per shingle.
 WINDOW_WORDS, SHINGLE_WORDS = 10, 3
-#: One in so many documents tells which shingles are rare. Any order of rarity gives the same
-#: result; a good one gives fewer candidates.
-RARITY_SAMPLE = 20
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -66,6 +63,15 @@ def occurrences(words: DataFrame, wanted: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, hits)
 
 
+def shingle_counts(words: DataFrame, wanted: DataFrame) -> DataFrame:
+    """How often each shingle of ``wanted`` that occurs does so in all documents: size, shingle, seen."""
+    counts = [words.select(F.explode(shingles_of(F.col("words"), size)).alias("shingle"))
+              .join(small(wanted.where(F.col("size") == size)), "shingle")
+              .groupBy("size", "shingle").agg(F.count("*").alias("seen"))
+              for size in sorted(r["size"] for r in wanted.select("size").distinct().collect())]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def rarest_shingles(items: DataFrame, seen: DataFrame) -> DataFrame:
     """The shingle of every window of the items that ``seen`` (size, shingle, seen) counts least."""
     need = F.col("width") - F.col("size") + 1
@@ -92,9 +98,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     if shingles.isEmpty():
         return _result(counts, None)
 
-    sampled = words.where(F.pmod(F.xxhash64("doc_id"), F.lit(RARITY_SAMPLE)) == 0)
-    seen = occurrences(sampled, shingles).groupBy("size", "shingle").agg(F.count("*").alias("seen"))
-    rare = staged(rarest_shingles(items, seen), "rare")
+    rare = staged(rarest_shingles(items, shingle_counts(words, shingles)), "rare")
     prefixes = staged(rare.select("size", "shingle").distinct(), "prefixes")
 
     aligned = F.col("at") - F.col("place")
