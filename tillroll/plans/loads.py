@@ -45,15 +45,18 @@ def _lines(df: DataFrame) -> DataFrame:
 BROADCAST_LINES = 500_000
 
 
+def _sent_if_few(lines: DataFrame) -> DataFrame:
+    """``lines``, to be sent to every executor if there are few."""
+    return F.broadcast(lines) if lines.count() <= BROADCAST_LINES else lines
+
+
 def facts_of_lines(facts: DataFrame, lines: DataFrame) -> DataFrame:
     """The fact rows of the order lines in ``lines`` (a stored DataFrame).
 
     A batch has few lines against the fact table, so they are sent to every executor and drop
     all other facts before anything is shuffled. Only a very large batch shuffles both sides.
     """
-    wanted = _lines(lines).distinct()
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
+    wanted = _sent_if_few(_lines(lines).distinct())
     return facts.join(wanted, _line_match(facts, wanted), "left_semi")
 
 
@@ -139,7 +142,7 @@ def replace_order_lines(spark: SparkSession, path: str, lines: DataFrame,
     """
     sinks.finish_partitions(spark, path)
     stored = spark.read.schema(_STORED_BY_MONTH).parquet(path)
-    gone = lines.distinct()
+    gone = _sent_if_few(lines.distinct().checkpoint(eager=True))
     touched = stored.join(gone, _line_match(stored, gone), "left_semi").select(MONTH)
     added = _with_month(rows.select(*SALES_COLUMNS)) if rows is not None else None
     if added is not None:
