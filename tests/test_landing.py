@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.json_text import json_object
+from tillroll.operators.conform import clean_text
 from tillroll.plans import landing
 from tillroll.sources.landing import is_csv_line, load_lines, load_parquet
 
@@ -92,3 +93,10 @@ def test_empty_folder(spark, scratch, kind):
     rows = (load_parquet(spark, f"{scratch}/none", landing.COUNT_FILE) if kind == "parquet"
             else load_lines(spark, f"{scratch}/none", ["x"], LOADED_AT, kind))
     assert rows.count() == 0
+
+
+def test_text_is_trimmed_without_a_regular_expression(spark):
+    rows = spark.createDataFrame([(" \t\n\x0b\f\r a  b \r\n",), ("\u00a0c",), (" \n",), ("",), (None,)], "t string")
+    trimmed = rows.select(clean_text(F.col("t")))
+    assert [r[0] for r in trimmed.collect()] == ["a  b", "\u00a0c", None, None, None]
+    assert "regexp" not in trimmed._jdf.queryExecution().analyzed().toString()

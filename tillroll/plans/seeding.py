@@ -61,7 +61,7 @@ def run_seed_environment(spark: SparkSession, folder: str, as_of: str = "2025-12
     staff = stored("dim_employee", built, schemas.DIM_EMPLOYEE)
     stored("dim_employee_rejected", rejected)
 
-    conformed = landing.conform_landed_sales(t["landed_sales"])
+    conformed = stored("landed_sales_checked", landing.conform_landed_sales(t["landed_sales"]))
     loaded, unresolved = loads.load_sales_batch(landing.dedupe_landed_sales(conformed), empty(schemas.FACT_SALES),
                                                 products, people, t["dim_store"], staff)
     sales = stored("fact_sales", loaded, schemas.FACT_SALES)
