@@ -18,3 +18,16 @@ def test_small_files_share_a_micro_batch(spark, scratch):
     spark.range(2).coalesce(1).write.mode("append").parquet(f"{scratch}/arriving")
     run()
     assert batches == [(0, 5), (1, 2)]
+
+
+def test_facts_are_matched_once_with_a_batch_of_changes(spark):
+    columns = "sale_key bigint, quantity bigint, payment_method string"
+    stored = spark.createDataFrame([(1, 1, None), (1, 2, None), (2, 1, "CARD"), (3, 1, "CARD"), (None, 1, None),
+                                    (None, 2, None)], columns)
+    changes = spark.createDataFrame(
+        [(1, 1, None, "DELETE"), (2, 5, "CASH", "INSERT"), (3, 9, "CARD", "DELETE"), (None, 1, None, "DELETE"),
+         (None, 7, None, "INSERT")], f"{columns}, action string")
+    left = jobs.facts_left(stored, changes)
+    assert {tuple(r) for r in left.collect()} == {(1, 2, None), (3, 1, "CARD"), (None, 2, None)}
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1

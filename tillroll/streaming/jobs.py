@@ -214,6 +214,20 @@ def store_sales_facts(facts: DataFrame, path: str) -> None:
     sinks.write_table(facts.withColumn(SALE_MONTH, sale_month()), path, [SALE_MONTH])
 
 
+def facts_left(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored facts that ``changes`` neither delete (equal in all columns) nor replace (by an insert of their key).
+
+    The changes are gathered by key first, so the facts are matched once, on a narrow key.
+    """
+    image = F.struct(*stored.columns)
+    by_key = changes.groupBy(F.col("sale_key").alias("_key")).agg(
+        F.collect_set(F.when(F.col("action") == "DELETE", image)).alias("_deleted"),
+        (F.bool_or(F.col("action") == "INSERT") & F.col("sale_key").isNotNull()).alias("_replaced"))
+    gone = F.col("_replaced") | F.array_contains("_deleted", image)
+    return (stored.join(by_key, stored["sale_key"].eqNullSafe(by_key["_key"]), "left")
+            .where(~F.coalesce(gone, F.lit(False))).select(*stored.columns))
+
+
 def stream_refresh_daily_sales(spark: SparkSession, source: str, checkpoint: str,
                                facts_path: str, target: str, dates: DataFrame,
                                stores: DataFrame, products: DataFrame) -> DataFrame:
@@ -236,14 +250,8 @@ def stream_refresh_daily_sales(spark: SparkSession, source: str, checkpoint: str
         # At most one value per calendar month; as literals they prune the partitions read.
         months = F.col(SALE_MONTH).isin([r[0] for r in keys.collect()])
         stored = spark.read.parquet(facts_path).where(months).select(*cols)
-        deletes = changes.where(F.col("action") == "DELETE").select(*cols)
         inserts = changes.where(F.col("action") == "INSERT").select(*cols)
-        inserted_keys = inserts.select("sale_key").distinct()
-        d = deletes.distinct().select(F.struct(*cols).alias("_image"))
-        kept = (stored.join(d, F.struct(*[stored[c] for c in cols]).eqNullSafe(d["_image"]),
-                            "left_anti")
-                .join(inserted_keys, "sale_key", "left_anti"))
-        facts = kept.select(*cols).unionByName(inserts.dropDuplicates(["sale_key"]))
+        facts = facts_left(stored, changes).unionByName(inserts.dropDuplicates(["sale_key"]))
         sinks.write_partitions(spark, facts.withColumn(SALE_MONTH, sale_month()), facts_path,
                                SALE_MONTH, keys)
         current = spark.read.parquet(facts_path).where(months).select(*cols)
