@@ -422,3 +422,19 @@ def test_quality_model_on_held_out_rows(spark):
     held = [r for r in rows if r["held_out"] and r["doc_id"] < 400]
     assert len(rows) == 400 + len(ODD) and all(0 <= r["score"] <= 1 for r in rows)
     assert sum(r["predicted"] == (r["doc_id"] % 3 > 0) for r in held) >= 0.98 * len(held) > 40
+
+
+def test_quality_model_learns_from_every_label_in_blocks(spark):
+    texts = [prose(k, 40) + "." if k % 3 else " ".join(w + "###" for w in prose(k, 40).split()) for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(400)], "doc_id bigint, quality int")
+    rows = quality_model.score_quality(make(spark, texts), labels, block_rows=80).collect()
+    held = [r for r in rows if r["held_out"]]
+    assert sum(r["predicted"] == (r["doc_id"] % 3 > 0) for r in held) >= 0.98 * len(held) > 40
+
+    width = len(quality_model.FEATURES)
+    bases = set()
+    for turned in (None, 0, 7, 19):
+        known = spark.createDataFrame([(k, [float(k % 5)] * width, int(k % 2 == 0) if k != turned else k % 2)
+                                       for k in range(20)], "doc_id bigint, features array<double>, quality int")
+        bases.add(round(quality_model.learn(known, block_rows=5).base, 9))
+    assert len(bases) >= 3 and quality_model.learn(known.limit(0)).base == 0

@@ -4,10 +4,14 @@ Every feature has a lookup table of scores by bin, learned by shallow trees that
 on one feature after the other, in turn. Pairs of features that explain what is left get
 tables of their own. A document's score is the sum of its bins' entries, so each decision
 can be read off the tables.
+
+All labelled documents are learned from. They are dealt into blocks that one task can fit; the
+blocks share their bins, and the model is the average of the blocks' tables.
 """
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from dataclasses import dataclass, field
 
@@ -23,8 +27,8 @@ from tillroll.sources.tables import scan_table
 FEATURES = ("log_words", "word_length", "symbols", "capitals", "digits", "shouts", "separators", "stops",
             "repeated_lines", "repeated_triples", "distinct_words", "line_words", "sentence_words", "commas",
             "odd_characters")
-#: Labelled rows that are brought to the driver for fitting at most, taken by hash of doc_id.
-FIT_ROWS = 50_000
+#: Labelled rows that one task fits, on average.
+BLOCK_ROWS = 50_000
 BINS, PAIR_BINS, PAIRS = 32, 8, 5
 ROUNDS, RATE = 150, 0.1
 #: Documents that score less are rejected.
@@ -71,10 +75,11 @@ class AdditiveModel:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def _edges(values: np.ndarray, bins: int) -> np.ndarray:
+def cuts_of(x: np.ndarray, bins: int) -> np.ndarray:
+    """Where to cut each feature (a row each) into bins; equal cuts are kept, so that cuts can be averaged."""
     cuts = np.linspace(0, 1, bins // 2 + 1)[1:-1]
     # Cuts by rows and by distinct values: many features are 0 in nearly all texts.
-    return np.unique(np.concatenate([np.quantile(values, cuts), np.quantile(np.unique(values), cuts)]))
+    return np.array([np.concatenate([np.quantile(v, cuts), np.quantile(np.unique(v), cuts)]) for v in x.T])
 
 
 def _leaf(gradient, weight):
@@ -113,7 +118,7 @@ def _quadrants(gradient: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndar
     return best
 
 
-def fit(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
+def fit(x: np.ndarray, y: np.ndarray, cuts: np.ndarray, pair_cuts: np.ndarray) -> AdditiveModel:
     """Learn the tables from features and labels 0 or 1; without both labels, every score is their share."""
     share = (y.sum() + 1) / (len(y) + 2)
     model = AdditiveModel(float(np.log(share / (1 - share))))
@@ -125,7 +130,7 @@ def fit(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
         p = 1 / (1 + np.exp(-total))
         return np.bincount(cells, y - p, size), np.bincount(cells, p * (1 - p), size)
 
-    model.edges = [_edges(x[:, k], BINS) for k in range(x.shape[1])]
+    model.edges = [np.unique(c) for c in cuts]
     model.tables = [np.zeros(len(e) + 1) for e in model.edges]
     cells = [np.searchsorted(e, x[:, k], side="right") for k, e in enumerate(model.edges)]
     for _ in range(ROUNDS):
@@ -134,7 +139,7 @@ def fit(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
             table += step
             total += step[cells[k]]
 
-    edges = [_edges(x[:, k], PAIR_BINS) for k in range(x.shape[1])]
+    edges = [np.unique(c) for c in pair_cuts]
     coarse = [np.searchsorted(e, x[:, k], side="right") for k, e in enumerate(edges)]
 
     def grid(a, b):
@@ -152,7 +157,49 @@ def fit(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
     return model
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+def average(models: list[AdditiveModel]) -> AdditiveModel:
+    """The model whose log-odds are the mean of those of ``models``, which share their bins."""
+    out, n, pairs = AdditiveModel(sum(m.base for m in models) / max(len(models), 1)), len(models), {}
+    for model in models:
+        if model.tables and not out.tables:
+            out.edges, out.tables = model.edges, [np.zeros(len(t)) for t in model.tables]
+        for total, table in zip(out.tables, model.tables):
+            total += table / n
+        for a, b, edges_a, edges_b, table in model.pairs:
+            pairs.setdefault((a, b), (a, b, edges_a, edges_b, np.zeros_like(table)))[-1][:] += table / n
+    out.pairs = list(pairs.values())
+    return out
+
+
+def learn(known: DataFrame, block_rows: int = BLOCK_ROWS) -> AdditiveModel:
+    """The model of all rows of ``known`` (doc_id, features, quality), a stored table."""
+    order = ["place", "doc_id", "quality"]
+    blocks = max(1, -(-known.count() // block_rows))
+    dealt = (known.withColumn("place", F.xxhash64("doc_id")).withColumn("block", F.pmod("place", F.lit(blocks)))
+             .groupBy("block"))
+
+    def arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        rows = rows.sort_values(order)
+        return np.stack(rows["features"].to_list()), rows["quality"].to_numpy(dtype=float)
+
+    def cut(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        x, _ = arrays(rows)
+        return pd.DataFrame({"block": key, "found": [pickle.dumps([cuts_of(x, BINS), cuts_of(x, PAIR_BINS)])]})
+
+    def found(function) -> list:
+        rows = dealt.applyInPandas(function, "block bigint, found binary").collect()
+        return [pickle.loads(r["found"]) for r in sorted(rows, key=lambda r: r["block"])]
+
+    # A block gives a few thousand numbers, whatever its texts.
+    cuts = [sum(c) / len(c) for c in zip(*found(cut))]
+
+    def fit_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"block": key, "found": [pickle.dumps(fit(*arrays(rows), *cuts))]})
+
+    return average(found(fit_block)) if cuts else AdditiveModel()
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Score every document: doc_id, held_out, score (0 to 1) and predicted (1 from 0.3 on).
 
     Only the text makes the features. Labelled rows whose id's checksum is a multiple of 5
@@ -162,12 +209,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     described = staged(map_documents(
         docs, [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("features", pa.list_(pa.float64()))],
         lambda doc_id, text: [(doc_id, held_out(doc_id), features_of(text or ""))]), "features")
-    known = (labels.select("doc_id", "quality").where("quality is not null").distinct()
-             .join(described.where(~F.col("held_out")), "doc_id")
-             .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(fit_rows)
-             .select("features", "quality").toPandas())
-    x = np.array(known["features"].tolist(), dtype=float).reshape(-1, len(FEATURES))
-    model = docs.sparkSession.sparkContext.broadcast(fit(x, known["quality"].to_numpy(dtype=float)))
+    known = staged(labels.select("doc_id", "quality").where("quality is not null").distinct()
+                   .join(described.where(~F.col("held_out")), "doc_id").select("doc_id", "features", "quality"), "known")
+    model = docs.sparkSession.sparkContext.broadcast(learn(known, block_rows))
 
     @pandas_udf("double")
     def score(features: pd.Series) -> pd.Series:
