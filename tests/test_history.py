@@ -180,3 +180,19 @@ def test_stored_merge_rewrites_only_touched_buckets(spark, small_dir, scratch):
     after = files()
     assert {d for d in before if before[d] != after.get(d)} <= touched
     assert rows_of(customers.merge_stored_customer_history(spark, path, batch)) == merged
+
+
+def test_versions_are_built_once_when_they_are_keyed(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    start = dt.datetime(2026, 1, 1)
+    versions = spark.createDataFrame([(k, start) for k in range(10)], "id bigint, effective_from timestamp_ntz")
+    known = spark.createDataFrame([(1, start, 7)], "id bigint, effective_from timestamp_ntz, k bigint")
+    keyed = history.reuse_keys(versions.mapInArrow(count, versions.schema), known, "id", "k", 7)
+    assert sorted(r["k"] for r in keyed.collect()) == list(range(7, 17))
+    assert built.value == 10

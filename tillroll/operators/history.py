@@ -132,6 +132,8 @@ def reuse_keys(versions: DataFrame, existing: DataFrame, key: str, surrogate: st
              .withColumnRenamed(key, "_k").withColumnRenamed(FROM, "_f"))
     matched = versions.join(known, (versions[key] == known["_k"])
                             & versions[FROM].eqNullSafe(known["_f"]), "left").drop("_k", "_f")
+    # Counted, numbered and returned below: the history is built once for all of them.
+    matched = matched.checkpoint(eager=True)
     reused = matched.where(F.col("_old").isNotNull()).withColumnRenamed("_old", surrogate)
     fresh = assign_keys(matched.where(F.col("_old").isNull()).drop("_old"), [key, FROM], surrogate,
                         start_after)
