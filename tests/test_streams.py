@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tillroll.streaming import jobs
 
 
@@ -31,3 +33,15 @@ def test_facts_are_matched_once_with_a_batch_of_changes(spark):
     assert {tuple(r) for r in left.collect()} == {(1, 2, None), (3, 1, "CARD"), (None, 2, None)}
     plan = left._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
+
+
+def test_redeliveries_are_told_in_one_pass(spark):
+    at = dt.datetime(2026, 1, 1, 12)
+    schema = ", ".join(["record_no bigint", "loaded_at timestamp_ntz", *[f"{c} string" for c in jobs.VALUE_COLUMNS]])
+    rows = [(0, 0, "a"), (1, 0, "a"), (2, 120, "a"), (3, 241, "a"), (4, 0, None), (5, 1, None), (6, 1, "b"), (7, None, "b")]
+    records = spark.createDataFrame(
+        [(no, None if minute is None else at + dt.timedelta(minutes=minute), *[value] * len(jobs.VALUE_COLUMNS))
+         for no, minute, value in rows], schema)
+    marked = jobs.mark_redelivered(records, dt.timedelta(hours=2))
+    assert {r["record_no"] for r in marked.where("_again").collect()} == {2, 5}
+    assert "Join " not in marked._jdf.queryExecution().optimizedPlan().toString()

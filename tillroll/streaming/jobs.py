@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
@@ -153,6 +153,16 @@ VALUE_COLUMNS = list(LANDED_SALES.order)
 LOAD_DAY = "load_day"
 
 
+def mark_redelivered(records: DataFrame, delay: dt.timedelta) -> DataFrame:
+    """Add ``_again``: whether a record with equal values was loaded earlier, at most ``delay`` before."""
+    moment = F.unix_micros(F.col("loaded_at").cast("timestamp"))
+    # Order lines come first, as they tell most records apart when rows are sorted.
+    values = sorted(VALUE_COLUMNS, key=lambda c: c not in ("order_id", "order_line_number"))
+    before = (Window.partitionBy(*values).orderBy(moment)
+              .rangeBetween(-(delay // dt.timedelta(microseconds=1)), -1))
+    return records.withColumn("_again", F.col("loaded_at").isNotNull() & (F.count(F.lit(1)).over(before) > 0))
+
+
 def stream_ingest_sales(spark: SparkSession, source: str, checkpoint: str, target: str,
                         quarantine: str, delay_hours: int = 2) -> DataFrame:
     """Accepted landed records, redeliveries within ``delay_hours`` of an earlier one dropped.
@@ -173,26 +183,22 @@ def stream_ingest_sales(spark: SparkSession, source: str, checkpoint: str, targe
     delay = dt.timedelta(hours=delay_hours)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        checked = conform(batch, LANDED_SALES, ["source_file", "record_no", "loaded_at"])
+        checked = conform(batch, LANDED_SALES, ["source_file", "record_no", "loaded_at"]).checkpoint(eager=True)
         sinks.write_batch(checked.where(~F.col("accepted")), quarantine, epoch)
-        accepted = checked.where("accepted").select(*LANDED_COLUMNS).checkpoint(eager=True)
+        accepted = checked.where("accepted").select(*LANDED_COLUMNS)
         first, last = accepted.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-        earlier = accepted
+        records = accepted.withColumn("_new", F.lit(True))
         for path in (target, repeats):
             if first is not None and sinks.path_exists(spark, path):
                 since = F.lit(str(first - delay)).cast("timestamp_ntz")
                 past = spark.read.schema(stored).parquet(path).where(
                     F.col(LOAD_DAY).between((first - delay).date(), last.date())
                     & (F.col("loaded_at") >= since) & (F.col("batch_id") < epoch))
-                earlier = earlier.unionByName(past.select(*LANDED_COLUMNS))
-        e = earlier.select(*[F.col(c).alias(f"_e_{c}") for c in ["loaded_at", *VALUE_COLUMNS]])
-        again = (F.col("_e_loaded_at") < F.col("loaded_at")) & (
-            F.col("_e_loaded_at") >= F.col("loaded_at") - F.lit(delay))
-        for c in VALUE_COLUMNS:
-            again = again & F.col(c).eqNullSafe(F.col(f"_e_{c}"))
-        for how, path in (("left_anti", target), ("left_semi", repeats)):
-            rows = accepted.join(e, again, how).withColumn(LOAD_DAY, F.to_date("loaded_at"))
-            sinks.write_batch(rows, path, epoch, [LOAD_DAY])
+                records = records.unionByName(past.select(*LANDED_COLUMNS, F.lit(False).alias("_new")))
+        judged = (mark_redelivered(records, delay).where("_new").drop("_new")
+                  .withColumn(LOAD_DAY, F.to_date("loaded_at")).checkpoint(eager=True))
+        for again, path in ((False, target), (True, repeats)):
+            sinks.write_batch(judged.where(F.col("_again") == again).drop("_again"), path, epoch, [LOAD_DAY])
 
     drain(file_stream(spark, source, schema), checkpoint, write)
     return spark.read.schema(stored).parquet(target).select(*LANDED_COLUMNS)
