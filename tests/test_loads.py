@@ -14,6 +14,7 @@ from decimal import Decimal
 
 from tests.conftest import rows_of
 from tillroll import schemas
+from tillroll.operators.matching import split_by_keys
 from tillroll.plans import audit, landing, loads, recommend
 from tillroll.sources import landing as landing_files, sinks
 from tillroll.sources.tables import scan_table, scan_tables
@@ -208,3 +209,24 @@ def test_returned_line_takes_the_product_of_its_own_sale(spark):
     rows = loads.resolve_returns(returned, sales, nobody, nobody, nobody).collect()
     assert {r["return_id"]: (r["sale_key"], r["product_key"]) for r in rows} == {
         "r1": (5, 20250301), "r2": (5, 20250302), "r3": (None, None)}
+
+
+def test_large_batch_shuffles_only_facts_it_may_replace(spark, monkeypatch):
+    """Order lines made up for the test; a batch of more than two lines counts as large."""
+    monkeypatch.setattr(loads, "BROADCAST_LINES", 2)
+    facts = spark.createDataFrame([_sale(n, f"O{n}", None if n % 7 == 0 else 1, 20250101 + 100 * (n % 3))
+                                   for n in range(600)] + [_sale(7, "O7", None, 20250201)], schemas.FACT_SALES)
+    path = loads.store_by_month(spark, facts)
+    stored = spark.read.parquet(path)
+    lines = spark.createDataFrame([("O7", None), ("O8", 1), ("O9", None), ("O10", 1), ("new", 1)],
+                                  "order_id string, order_line_number bigint").checkpoint()
+    assert sorted(r.sale_key for r in loads.facts_of_lines(stored, lines).collect()) == [7, 7, 8, 10]
+    compared, others = split_by_keys(stored, lines, loads.LINE)
+    assert compared.count() + others.count() == 601 and compared.count() < 100
+    assert "hashpartitioning(order_id" not in others._jdf.queryExecution().executedPlan().toString()
+    added = spark.createDataFrame([_sale(8, "O8", 1, 20250401)], schemas.FACT_SALES)
+    for _ in range(2):
+        after = loads.replace_order_lines(spark, path, lines.toDF("_oid", "_oln"), added)
+        assert sorted((r.sale_key, r.date_key) for r in after.collect() if r.sale_key in (7, 8, 9, 10)) == [
+            (8, 20250401), (9, 20250101)]
+        assert after.count() == 601 - 4 + 1

@@ -13,6 +13,8 @@ line number only matches a NULL line number.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -23,6 +25,7 @@ from tillroll.functions.json_text import json_object
 from tillroll.operators import history
 from tillroll.operators.conform import clean_text, to_money
 from tillroll.operators.latest import latest_per_key
+from tillroll.operators.matching import split_by_keys
 from tillroll.plans import landing
 from tillroll.session import work_root
 from tillroll.sources import sinks
@@ -45,18 +48,18 @@ def _lines(df: DataFrame) -> DataFrame:
 BROADCAST_LINES = 500_000
 
 
-def _sent_if_few(lines: DataFrame) -> DataFrame:
-    """``lines``, to be sent to every executor if there are few."""
-    return F.broadcast(lines) if lines.count() <= BROADCAST_LINES else lines
-
-
 def facts_of_lines(facts: DataFrame, lines: DataFrame) -> DataFrame:
     """The fact rows of the order lines in ``lines`` (a stored DataFrame).
 
     A batch has few lines against the fact table, so they are sent to every executor and drop
-    all other facts before anything is shuffled. Only a very large batch shuffles both sides.
+    all other facts before anything is shuffled. Of a very large batch, bits that stand for its
+    lines are sent, and drop nearly all other facts.
     """
-    wanted = _sent_if_few(_lines(lines).distinct())
+    wanted = _lines(lines)
+    if lines.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted.distinct())
+    else:
+        facts, _ = split_by_keys(facts, wanted, LINE)
     return facts.join(wanted, _line_match(facts, wanted), "left_semi")
 
 
@@ -133,24 +136,47 @@ def store_by_month(spark: SparkSession, facts: DataFrame) -> str:
     return path
 
 
+#: Months with more files than this on average have them merged when they are rewritten.
+FILES_PER_MONTH = 32
+
+
 def replace_order_lines(spark: SparkSession, path: str, lines: DataFrame,
                         rows: DataFrame | None = None) -> DataFrame:
     """Remove every stored row of ``lines``, add ``rows``, and return the stored fact table.
 
     Only months that hold such a row, or get one, are read in full and rewritten. All repeats
     of a removed line go. The months are collected: there are as many as the calendar has.
+    Stored rows that stay are read and written month by month, without a shuffle. Only those that
+    a very large batch may remove are shuffled to be compared with its lines.
     """
     sinks.finish_partitions(spark, path)
     stored = spark.read.schema(_STORED_BY_MONTH).parquet(path)
-    gone = _sent_if_few(lines.distinct().checkpoint(eager=True))
-    touched = stored.join(gone, _line_match(stored, gone), "left_semi").select(MONTH)
+    gone = lines.distinct().checkpoint(eager=True)
+    compared, others = stored, None
+    if gone.count() <= BROADCAST_LINES:
+        gone = F.broadcast(gone)
+    else:
+        compared, others = split_by_keys(stored, gone, LINE)
+    touched = compared.join(gone, _line_match(compared, gone), "left_semi").select(MONTH)
     added = _with_month(rows.select(*SALES_COLUMNS)) if rows is not None else None
     if added is not None:
         touched = touched.unionByName(added.select(MONTH))
     touched = touched.distinct().checkpoint(eager=True)
-    scope = stored.where(F.col(MONTH).isin([r[0] for r in touched.collect()]))
+    months = [r[0] for r in touched.collect()]
+    in_scope = F.col(MONTH).isin(months)
+    scope = compared.where(in_scope)
     kept = scope.join(gone, _line_match(scope, gone), "left_anti")
-    sinks.write_partitions(spark, kept if added is None else kept.unionByName(added), path, MONTH, touched)
+    moved = [] if added is None else [added]
+    if others is None:
+        settled = kept
+    else:
+        settled = others.where(in_scope)
+        moved.append(kept)
+    if len(stored.where(in_scope).inputFiles()) > FILES_PER_MONTH * len(months):
+        moved.append(settled)
+        settled = None
+    rows = reduce(DataFrame.unionByName, moved) if moved else None
+    sinks.write_partitions(spark, rows, path, MONTH, touched, settled)
     return sinks.read_table(spark, path, schemas.FACT_SALES)
 
 
