@@ -55,3 +55,18 @@ def test_products_become_versions_and_keep_their_keys(spark):
     assert {got["S1", 1].product_key, got["S2", 1].product_key} == {51, 52}
     assert sorted((r.record_no, r.reasons) for r in rejected.collect()) == [
         (6, ["null:sku"]), (7, ["cast:unit_cost"]), (8, ["cast:is_active"])]
+
+
+def test_only_sales_that_may_move_are_joined(spark):
+    """Every tenth customer, made up for the test, gets a second version from February on."""
+    first = [(n, f"C{n}", "2025-01-01", None) for n in range(200)]
+    before = _versions(spark, first)
+    after = _versions(spark, [(n, c, a, "2025-02-01" if n % 10 == 0 else None) for n, c, a, _ in first]
+                      + [(1000 + n, c, "2025-02-01", None) for n, c, *_ in first if n % 10 == 0])
+    facts = spark.createDataFrame([(n % 200, day, n) for n in range(400) for day in (20250115, 20250215)]
+                                  + [(None, 20250215, 1), (7000, 20250215, 2), (10, 20250230, 3)],
+                                  "customer_key bigint, date_key int, n int")
+    moved = restatements.move_customer_keys(facts, before, after)
+    want = restatements.restate_customer_keys(facts, before, after).select(*facts.columns)
+    assert sorted(map(str, moved.collect())) == sorted(map(str, want.collect()))
+    assert moved.where("customer_key >= 1000 AND customer_key < 7000").count() == 40

@@ -45,11 +45,9 @@ def run_nightly_warehouse_load(spark, folder: str) -> DataFrame:
     t = scan_tables(spark, folder, "fact_sales", "fact_returns", "landed_sales", "landed_returns", "dim_product",
                     "dim_store", "dim_employee")
     before, customers = restatements.restated_dimension(spark, folder)
-    sales_path = loads.store_by_month(spark, restatements.restate_customer_keys(t["fact_sales"], before, customers)
-                                      .select(*loads.SALES_COLUMNS))
+    sales_path = loads.store_by_month(spark, restatements.move_customer_keys(t["fact_sales"], before, customers))
     returns_path = sinks.new_table(root, "fact_returns")
-    sinks.write_table(restatements.restate_customer_keys(t["fact_returns"], before, customers)
-                      .select(*schemas.FACT_RETURNS.fieldNames()), returns_path)
+    sinks.write_table(restatements.move_customer_keys(t["fact_returns"], before, customers), returns_path)
 
     conformed = landing.conform_landed_sales(t["landed_sales"])
     deduped = landing.dedupe_landed_sales(conformed).checkpoint(eager=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import calendar_day
 from tillroll.operators.latest import dedupe_latest
+from tillroll.operators.matching import split_by_keys
 from tillroll.plans import customers
 from tillroll.session import work_root
 from tillroll.sources import sinks
@@ -87,9 +88,27 @@ def restate_customer_keys(facts: DataFrame, before: DataFrame, after: DataFrame)
     Otherwise it takes the customer's latest version begun by the end of the day, or the
     earliest one. Rows whose key names no customer, or several, and rows without a real day
     keep their key. Adds the version's ``customer_id`` and ``version_from``.
+    """
+    return (facts.join(_versions_by_day(facts, before, after), ["customer_key", "date_key"], "left")
+            .withColumn("customer_key", F.coalesce("_new", "customer_key"))
+            .select(*facts.columns, "customer_id", "version_from"))
+
+
+def move_customer_keys(facts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """``facts`` with the keys that :func:`restate_customer_keys` gives, and no further columns.
 
-    Versions are looked up once per customer key and day, not per row.
+    Most rows keep their key; only those that may change it are shuffled.
     """
+    key = ["customer_key", "date_key"]
+    moved = (_versions_by_day(facts, before, after).where("_new != customer_key").select(*key, "_new")
+             .checkpoint(eager=True))
+    changed, same = split_by_keys(facts, moved.select(*key), key)
+    return same.unionByName(changed.join(moved, key, "left").withColumn("customer_key", F.coalesce("_new", "customer_key"))
+                            .select(*facts.columns))
+
+
+def _versions_by_day(facts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The customer version (``_new``) for each customer key and day of ``facts``, looked up once, not per row."""
     owner = (before.where("customer_key IS NOT NULL").groupBy("customer_key")
              .agg(F.min("customer_id").alias("customer_id"), F.max("customer_id").alias("_other"))
              .where("customer_id = _other").drop("_other"))
@@ -102,17 +121,14 @@ def restate_customer_keys(facts: DataFrame, before: DataFrame, after: DataFrame)
     begun = F.col("_from") < end
     in_force = begun & (F.col("_to").isNull() | (F.col("_to") > start))
     version = F.struct("_from", "_key")
-    found = (asked.join(versions, "customer_id").groupBy("customer_key", "date_key", "customer_id")
-             .agg(F.max(F.when(in_force & (F.col("_key") == F.col("customer_key")), version)).alias("_kept"),
-                  F.max(F.when(begun, version)).alias("_latest"),
-                  F.min(F.struct("_from", (-F.col("_key")).alias("_key"))).alias("_first"))
-             .withColumn("_first", F.struct(F.col("_first._from").alias("_from"), (-F.col("_first._key")).alias("_key")))
-             .withColumn("_version", F.coalesce("_kept", "_latest", "_first"))
-             .select("customer_key", "date_key", "customer_id", F.col("_version._key").alias("_new"),
-                     F.col("_version._from").alias("version_from")))
-    return (facts.join(found, ["customer_key", "date_key"], "left")
-            .withColumn("customer_key", F.coalesce("_new", "customer_key"))
-            .select(*facts.columns, "customer_id", "version_from"))
+    return (asked.join(versions, "customer_id").groupBy("customer_key", "date_key", "customer_id")
+            .agg(F.max(F.when(in_force & (F.col("_key") == F.col("customer_key")), version)).alias("_kept"),
+                 F.max(F.when(begun, version)).alias("_latest"),
+                 F.min(F.struct("_from", (-F.col("_key")).alias("_key"))).alias("_first"))
+            .withColumn("_first", F.struct(F.col("_first._from").alias("_from"), (-F.col("_first._key")).alias("_key")))
+            .withColumn("_version", F.coalesce("_kept", "_latest", "_first"))
+            .select("customer_key", "date_key", "customer_id", F.col("_version._key").alias("_new"),
+                    F.col("_version._from").alias("version_from")))
 
 
 def restated_dimension(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
