@@ -121,3 +121,20 @@ def test_any_order_of_arrival_gives_the_brute_force_result(spark, scratch):
                           for kind in ("sales", "returns"))
         want[k] = (day, qty, sold, returned, qty - sold + returned)
     assert got == want
+
+
+def test_a_batch_and_the_lines_it_corrects_are_shuffled_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(positions, "SMALL_PLACES", 0)
+    land(spark, scratch, "counts", count(20250310, 50), count(20250310, 20, product=2))
+    land(spark, scratch, "sales", line("sale_key", 1, 20250311, 4), line("sale_key", 2, 20250312, 1))
+    land(spark, scratch, "returns", line("return_key", 1, 20250312, 1))
+    day = dt.date(2025, 3, 10)
+    assert run(spark, scratch) == {(1, 1): (day, 50, 5, 1, 46), (2, 1): (day, 20, 0, 0, 20)}
+
+    batch = spark.createDataFrame(
+        [("sale", 1, at(2), 20250313, 2, 1, 3), ("sale", 2, at(0), 20250312, 1, 1, 1), ("sale", 3, at(2), 20250313, 1, 1, 6)],
+        "kind string, key bigint, load_timestamp timestamp_ntz, date_key int, product_key bigint, store_key bigint, quantity bigint")
+    changed = positions._corrected_lines(spark, batch, f"{scratch}/positions_lines", 1)
+    assert changed._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((r.key, r.product_key, r.quantity, r.was_product_key, r.was_quantity) for r in changed.collect()) == [
+        (1, 2, 3, 1, 4), (3, 1, 6, None, None)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.calendar import calendar_day
+from tillroll.functions.calendar import calendar_day, key_of_day
 from tillroll.sources import sinks
 from tillroll.streaming.jobs import drain, file_stream
 
@@ -21,15 +21,17 @@ _STORED = schemas._schema(
     "units_sold bigint, units_returned bigint, batch_id int")
 _LINES = schemas._schema(
     "kind string, key bigint, load_timestamp timestamp_ntz, date_key int, product_key bigint, store_key bigint, "
-    "quantity bigint, key_range bigint, batch_id int")
-_MOVED = schemas._schema(
-    "product_key bigint, store_key bigint, day date, units_sold bigint, units_returned bigint, month date, batch_id int")
+    "quantity bigint, was_date_key int, was_product_key bigint, was_store_key bigint, was_quantity bigint, "
+    "key_range bigint, batch_id int")
 
 #: Of the lines that share a key, the one that is greatest in these columns, taken in turn, counts.
-LINE_ORDER = ["load_timestamp", "date_key", *PLACE, "quantity"]
+MOVE = ["date_key", *PLACE, "quantity"]
+LINE_ORDER = ["load_timestamp", *MOVE]
 #: Sales and returns are stored by ranges of this many keys. Keys are given in order of arrival,
 #: so a batch and the lines that it corrects lie in few ranges.
 KEYS_PER_RANGE = 10_000_000
+#: Up to this many places are sent to every executor, so that the lines they are matched with stay out of a shuffle.
+SMALL_PLACES = 1_000_000
 
 
 def _arrivals(spark: SparkSession, counts: str, sales: str, returns: str) -> DataFrame:
@@ -45,33 +47,31 @@ def _arrivals(spark: SparkSession, counts: str, sales: str, returns: str) -> Dat
 
 
 def _corrected_lines(spark: SparkSession, rows: DataFrame, path: str, epoch: int) -> DataFrame:
-    """Keys whose valid line this batch changes: kind, key, the line ``before`` (NULL if new) and ``after``."""
-    new = (rows.where("kind != 'count'")
-           .withColumn("key_range", F.floor(F.coalesce("key", F.lit(0)) / KEYS_PER_RANGE)))
+    """Lines that this batch makes valid, each with the place, day and quantity that it replaces (NULL if new)."""
+    key_range = F.floor(F.coalesce("key", F.lit(0)) / KEYS_PER_RANGE)
+    new = rows.where("kind != 'count'")
     seen = new.withColumn("stored", F.lit(False))
     if sinks.path_exists(spark, path):
         # One value per ten million keys; as literals they prune the files read.
-        ranges = [r[0] for r in new.select("key_range").distinct().collect()]
-        keys = new.select(F.col("kind").alias("_kind"), F.col("key").alias("_key")).distinct()
+        ranges = [r[0] for r in new.select(key_range).distinct().collect()]
         past = (spark.read.schema(_LINES).parquet(path)
                 .where(F.col("key_range").isin(ranges) & (F.col("batch_id") < epoch)))
-        past = past.join(keys, (past["kind"] == keys["_kind"]) & past["key"].eqNullSafe(keys["_key"]), "left_semi")
-        seen = seen.unionByName(past.drop("batch_id").withColumn("stored", F.lit(True)))
+        seen = seen.unionByName(past.select(*new.columns, F.lit(True).alias("stored")))
     line = F.struct(*LINE_ORDER)
-    return (seen.groupBy("kind", "key", "key_range")
+    # Neighbouring keys go to one task: it finds the valid line of each and writes few files.
+    return (seen.repartitionByRange("key").groupBy("key", "kind")
             .agg(F.max(F.when(F.col("stored"), line)).alias("before"), F.max(line).alias("after"))
-            .where("before IS NULL OR before != after").checkpoint(eager=True))
+            .where("before IS NULL OR before != after")
+            .select("kind", "key", "after.*", *[F.col(f"before.{c}").alias(f"was_{c}") for c in MOVE],
+                    key_range.alias("key_range")))
 
 
-def _moved(changed: DataFrame) -> DataFrame:
-    """Units that the changed lines add per place and day; a line they replace is taken back."""
-    signed = changed.select("kind", F.explode(F.array(
-        F.struct(F.lit(1).alias("sign"), F.col("after").alias("line")),
-        F.struct(F.lit(-1).alias("sign"), F.col("before").alias("line")))).alias("_")).where("_.line IS NOT NULL")
-    units = F.col("_.sign") * F.coalesce("_.line.quantity", F.lit(0))
-    return (signed.groupBy("_.line.product_key", "_.line.store_key", calendar_day("_.line.date_key").alias("day"))
-            .agg(*[F.sum(F.when(F.col("kind") == kind, units).otherwise(0)).alias(name)
-                   for kind, name in (("sale", "units_sold"), ("return", "units_returned"))]))
+def _moves(lines: DataFrame) -> DataFrame:
+    """Units that stored lines add on their day and place; those of a line they replace are taken back."""
+    came = lines.select("kind", *MOVE)
+    gone = lines.where("was_date_key IS NOT NULL").select(
+        "kind", *[F.col(f"was_{c}").alias(c) for c in MOVE]).withColumn("quantity", -F.col("quantity"))
+    return came.unionByName(gone)
 
 
 def stream_stock_positions(spark: SparkSession, counts: str, sales: str, returns: str, checkpoint: str,
@@ -85,24 +85,26 @@ def stream_stock_positions(spark: SparkSession, counts: str, sales: str, returns
     without a quantity are ignored; a missing quantity sold or returned is 0. Lines without a product or
     store belong to no position.
 
-    Beside ``target`` lie the valid lines by range of keys and the units moved per place, day and
-    batch. A batch reads the lines that it may correct and adds its own units to the positions.
-    Units of earlier batches are read only for places with a later count than before, from that
-    day's month on. A replayed batch overwrites its own rows, and is skipped once its positions are stored.
+    Beside ``target`` lie the lines by range of keys and batch, each with what it replaced. A batch reads
+    the lines that it may correct and adds its own units to the positions. Units of earlier batches are
+    read only for places with a later count than before, and only those after the earliest such count.
+    A replayed batch overwrites its own lines, and is skipped once its positions are stored.
     """
-    lines_path, moved_path = f"{target}_lines", f"{target}_moved"
+    lines_path = f"{target}_lines"
 
     def write(batch: DataFrame, epoch: int) -> None:
+        try:
+            store(batch.persist(), epoch)
+        finally:
+            batch.unpersist()
+
+    def store(rows: DataFrame, epoch: int) -> None:
         held = spark.createDataFrame([], _STORED)
         if sinks.table_ready(spark, target, _STORED):
             held = sinks.read_table(spark, target, _STORED)
             if not held.where(F.col("batch_id") >= epoch).isEmpty():
                 return
-        rows = batch.checkpoint(eager=True)
-        changed = _corrected_lines(spark, rows, lines_path, epoch)
-        sinks.write_batch(changed.select("kind", "key", "after.*", "key_range"), lines_path, epoch, ["key_range"])
-        moved = _moved(changed).withColumn("month", F.trunc("day", "month")).checkpoint(eager=True)
-        sinks.write_batch(moved, moved_path, epoch, ["month"])
+        sinks.write_batch(_corrected_lines(spark, rows, lines_path, epoch), lines_path, epoch, ["key_range"], settled=True)
 
         count = ["count_date", "counted_at", "counted_qty"]
         new = rows.where("kind = 'count'").select(
@@ -112,18 +114,22 @@ def stream_stock_positions(spark: SparkSession, counts: str, sales: str, returns
                 .unionByName(new, allowMissingColumns=True).groupBy(*PLACE)
                 .agg(F.max(F.struct(*count)).alias("last"), F.max("held_date").alias("held_date"),
                      F.max("units_sold").alias("sold"), F.max("units_returned").alias("returned"))
-                .select(*PLACE, "last.*", "sold", "returned",
+                .select(*PLACE, "last.*", "sold", "returned", key_of_day("last.count_date").alias("count_key"),
                         (F.col("held_date").isNull() | (F.col("held_date") < F.col("last.count_date"))).alias("recount"))
                 .checkpoint(eager=True))
-        units = moved.withColumn("earlier", F.lit(False))
-        since = last.where("recount").agg(F.trunc(F.min("count_date"), "month")).first()[0]
+
+        places = last.select(*PLACE, "count_key", "recount")
+        n_places, since = places.agg(F.count("*"), F.min(F.when(F.col("recount"), F.col("count_key")))).first()
+        if n_places <= SMALL_PLACES:
+            places = F.broadcast(places)
+        lines = spark.read.schema(_LINES).parquet(lines_path)
+        units = _moves(lines.where(F.col("batch_id") == epoch)).withColumn("earlier", F.lit(False))
         if since is not None:
-            past = spark.read.schema(_MOVED).parquet(moved_path).where(
-                (F.col("month") >= F.lit(since)) & (F.col("batch_id") < epoch))
-            units = units.unionByName(past.drop("batch_id").withColumn("earlier", F.lit(True)))
-        after_count = (units.join(last.select(*PLACE, "count_date", "recount"), PLACE)
-                       .where("day > count_date AND (recount OR NOT earlier)").groupBy(*PLACE)
-                       .agg(F.sum("units_sold").alias("more_sold"), F.sum("units_returned").alias("more_returned")))
+            past = _moves(lines.where(F.col("batch_id") < epoch)).where(F.col("date_key") > since)
+            units = units.unionByName(past.withColumn("earlier", F.lit(True)))
+        after_count = (units.join(places, PLACE).where("date_key > count_key AND (recount OR NOT earlier)").groupBy(*PLACE)
+                       .agg(*[F.sum(F.when(F.col("kind") == kind, F.col("quantity"))).alias(name)
+                              for kind, name in (("sale", "more_sold"), ("return", "more_returned"))]))
 
         def total(before: str, more: str):
             return F.when(F.col("recount"), 0).otherwise(F.col(before)) + F.coalesce(more, F.lit(0))
